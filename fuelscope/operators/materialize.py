@@ -1,0 +1,35 @@
+"""Cutting lineage to reliable storage between jobs that reuse a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of the session, if the cluster names one.
+
+    Uses the context's folder when set, otherwise ``spark.checkpoint.dir`` from
+    the session configuration.  Returns None when neither is set.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back from there.
+
+    Later jobs over the result read the stored copy instead of repeating the
+    scan and shuffles behind it, and lost executors cannot force that work to be
+    redone.  Without a checkpoint folder the plan is returned unchanged and each
+    job recomputes it.
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)

@@ -1,0 +1,62 @@
+"""The global outlier trim: keep values whose percent rank lies strictly inside a band."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fuelscope.operators.quantiles import percent_ranks
+
+
+@dataclass(frozen=True)
+class TrimCutoffs:
+    """Exact bounds of a percent-rank trim: a row is kept when low_cut < value <= high_cut."""
+
+    n_valid: int
+    low_cut: float | None
+    high_cut: float | None
+    n_kept: int
+
+    def keep(self, value: str) -> F.Column:
+        if self.high_cut is None or self.low_cut is None:
+            return F.lit(False)
+        v = F.col(value)
+        return (v > F.lit(self.low_cut)) & (v <= F.lit(self.high_cut))
+
+
+def trim_cutoffs_frame(df: DataFrame, value: str, low: float = 0.05, high: float = 0.95) -> DataFrame:
+    """One row: n_valid, low_cut, high_cut, n_kept of the percent-rank trim of ``value``.
+
+    Ranks are global, ascending and shared by ties; a row is kept when
+    low < rank < high.  low_cut is the largest value ranked at or below ``low``
+    and high_cut the largest kept value.  With fewer than two rows, or nothing
+    kept, both cuts are null and n_kept is 0.
+    """
+    r = percent_ranks(df, value)
+    rank, v = F.col("rank"), F.col(value)
+    kept = (rank > F.lit(low)) & (rank < F.lit(high))
+    agg = r.agg(
+        F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n_valid"),
+        F.max(F.when(rank <= F.lit(low), v)).alias("_low"),
+        F.max(F.when(kept, v)).alias("high_cut"),
+        F.coalesce(F.sum(F.when(kept, F.col("rows"))), F.lit(0)).cast("long").alias("n_kept"),
+    )
+    return agg.select(
+        "n_valid",
+        F.when(F.col("high_cut").isNotNull(), F.col("_low")).alias("low_cut"),
+        "high_cut",
+        "n_kept",
+    )
+
+
+def trim_cutoffs(df: DataFrame, value: str, low: float = 0.05, high: float = 0.95) -> TrimCutoffs:
+    """Compute the trim bounds with one distributed job and return them as numbers."""
+    row = trim_cutoffs_frame(df, value, low, high).first()
+    return TrimCutoffs(int(row["n_valid"]), row["low_cut"], row["high_cut"], int(row["n_kept"]))
+
+
+def trim(df: DataFrame, value: str, cutoffs: TrimCutoffs) -> DataFrame:
+    """Rows of ``df`` kept by the trim; a plain filter on two numbers, no shuffle."""
+    return df.where(cutoffs.keep(value))
