@@ -1,0 +1,236 @@
+"""Reference SQL (DuckDB dialect) stating what the comparison reports return."""
+
+from fuelscope.plans.loads_sql import PREPARED_LOADS_CTES
+from fuelscope.plans.prices_sql import PRICE_SERIES_CTES
+from fuelscope.plans.rates_sql import PREPARED_RATES_CTES
+
+# Shipper schedules of the stored schedule table, one column each.
+SCHEDULE_NAMES = ["flat_linear", "northgate_market", "harbor_beverage", "pinecrest_packaging"]
+
+ALL_CTES = "with " + PREPARED_LOADS_CTES + "," + PREPARED_RATES_CTES + "," + PRICE_SERIES_CTES + """,
+load_medians as (
+    select 'mode' as segment_kind, data_timestamp, mode_type as segment, median(fuel_rpm) as fuel_rpm
+    from segmented_loads group by all
+    union all select 'padd', data_timestamp, PADD_type, median(fuel_rpm) from segmented_loads group by all
+    union all select 'region', data_timestamp, lane_region, median(fuel_rpm) from segmented_loads group by all
+    union all select 'haul', data_timestamp, LOH_type, median(fuel_rpm) from segmented_loads group by all
+),
+rate_medians as (
+    select 'mode' as segment_kind, data_timestamp, mode_type as segment, median(fuel_rpm) as fuel_rpm
+    from segmented_rates group by all
+    union all select 'padd', data_timestamp, PADD_type, median(fuel_rpm) from segmented_rates group by all
+    union all select 'region', data_timestamp, lane_region, median(fuel_rpm) from segmented_rates group by all
+    union all select 'haul', data_timestamp, LOH_type, median(fuel_rpm) from segmented_rates group by all
+),
+load_study as (
+    select k.segment_kind, b.ds, b.y, b.doe_avg, b.doe_rpm, b.rate, b.value,
+        case when k.segment_kind = 'mode' then
+            case m.segment when 'TRUCKLOAD (DRY VAN)' then 'VAN' when 'TRUCKLOAD (TEMP-CONTROLLED)' then 'REEFER' end
+        else m.segment end as segment,
+        m.fuel_rpm
+    from load_band b
+    cross join (values ('mode'), ('padd'), ('region'), ('haul')) k(segment_kind)
+    left join load_medians m on m.segment_kind = k.segment_kind and m.data_timestamp = b.ds
+),
+rate_study as (
+    select k.segment_kind, b.ds, b.y, b.doe_avg, b.doe_rpm, b.rate, b.value, m.segment, m.fuel_rpm
+    from rate_band b
+    cross join (values ('mode'), ('padd'), ('region'), ('haul')) k(segment_kind)
+    left join rate_medians m on m.segment_kind = k.segment_kind and m.data_timestamp = b.ds
+),
+band_avgs as (
+    select avg(value) filter (where rate = 'low_fsc') as low_avg,
+           avg(value) filter (where rate = 'mid_fsc') as mid_avg,
+           avg(value) filter (where rate = 'high_fsc') as high_avg
+    from load_band
+)
+"""
+
+
+def _schedule_columns() -> str:
+    return ", ".join(
+        "(select case when s.round_up_cents then ceil(((c.y - s.base_price) / s.mpg) * 100) / 100 "
+        f"else (c.y - s.base_price) / s.mpg end from fsc_schedules s where s.schedule_name = '{n}') as {n}"
+        for n in SCHEDULE_NAMES
+    )
+
+
+def _compare(study: str, kind: str, column: str, schedules: bool = False, haul: bool = False) -> str:
+    extra = ""
+    if schedules:
+        extra += ", " + _schedule_columns()
+    if haul:
+        extra += (
+            ", cast(case c.segment when 'city' then 1 when 'short' then 2 when 'mid' then 3 "
+            "when 'tweener' then 4 when 'long' then 5 when 'extra-long' then 6 end as integer) as LOH_order"
+        )
+    return (
+        ALL_CTES
+        + f"select c.ds, c.y, c.doe_avg, c.doe_rpm, c.rate, c.value, c.segment as {column}, c.fuel_rpm{extra} "
+        + f"from {study} c where c.segment_kind = '{kind}'"
+    )
+
+
+LOAD_COMPARE_MODE_SQL = _compare("load_study", "mode", "mode_type", schedules=True)
+LOAD_COMPARE_PADD_SQL = _compare("load_study", "padd", "PADD_type")
+LOAD_COMPARE_REGION_SQL = _compare("load_study", "region", "lane_region")
+LOAD_COMPARE_HAUL_SQL = _compare("load_study", "haul", "LOH_type", haul=True)
+RATE_COMPARE_MODE_SQL = _compare("rate_study", "mode", "mode_type", schedules=True)
+RATE_COMPARE_PADD_SQL = _compare("rate_study", "padd", "PADD_type")
+RATE_COMPARE_REGION_SQL = _compare("rate_study", "region", "lane_region")
+RATE_COMPARE_HAUL_SQL = _compare("rate_study", "haul", "LOH_type", haul=True)
+
+LOAD_FUEL_STUDY_SQL = ALL_CTES + "select * from load_study"
+RATE_FUEL_STUDY_SQL = ALL_CTES + "select * from rate_study"
+
+
+def _trends(study: str) -> str:
+    return (
+        ALL_CTES
+        + f"""select distinct * from (
+            select segment_kind, ds, 'projected' as kind, rate as series, value from {study}
+            union all
+            select segment_kind, ds, 'observed', segment, fuel_rpm from {study}
+        ) p where value is not null"""
+    )
+
+
+LOAD_TRENDS_SQL = _trends("load_study")
+RATE_TRENDS_SQL = _trends("rate_study")
+
+
+def _box(rows: str, keys: str) -> str:
+    return f"""box_rows as ({rows}),
+    box_q as (
+        select {keys}, count(*) as n,
+            quantile_cont(v, 0.25) as q1, quantile_cont(v, 0.5) as median, quantile_cont(v, 0.75) as q3
+        from box_rows group by all
+    ),
+    box as (
+        select {', '.join('q.' + k.strip() for k in keys.split(','))}, q.n, q.q1, q.median, q.q3,
+            min(r.v) filter (where r.v >= q.q1 - 1.5 * (q.q3 - q.q1)) as lower_whisker,
+            max(r.v) filter (where r.v <= q.q3 + 1.5 * (q.q3 - q.q1)) as upper_whisker,
+            count(*) filter (where r.v < q.q1 - 1.5 * (q.q3 - q.q1) or r.v > q.q3 + 1.5 * (q.q3 - q.q1)) as outliers
+        from box_q q join box_rows r on {' and '.join(f'q.{k.strip()} is not distinct from r.{k.strip()}' for k in keys.split(','))}
+        group by all
+    )"""
+
+
+LOAD_DISTRIBUTIONS_SQL = (
+    ALL_CTES
+    + ","
+    + _box("select segment_kind, segment, fuel_rpm as v from load_study where fuel_rpm is not null", "segment_kind, segment")
+    + " select box.*, a.low_avg, a.mid_avg, a.high_avg from box, band_avgs a"
+)
+
+LOAD_DISTRIBUTIONS_BY_MODE_SQL = (
+    ALL_CTES
+    + """, mode_medians as (
+        select 'padd' as segment_kind, data_timestamp, mode_short as mode_type, PADD_type as segment, median(fuel_rpm) as fuel_rpm
+        from segmented_loads group by all
+        union all select 'region', data_timestamp, mode_short, lane_region, median(fuel_rpm) from segmented_loads group by all
+        union all select 'haul', data_timestamp, mode_short, LOH_type, median(fuel_rpm) from segmented_loads group by all
+    ),"""
+    + _box(
+        "select m.segment_kind, m.segment, m.mode_type, m.fuel_rpm as v from load_band b "
+        "join mode_medians m on m.data_timestamp = b.ds where m.fuel_rpm is not null",
+        "segment_kind, segment, mode_type",
+    )
+    + " select * from box"
+)
+
+RATE_DISTRIBUTIONS_BY_MODE_SQL = (
+    ALL_CTES
+    + """, padd_mode as (
+        select data_timestamp, PADD_type, mode_type, median(fuel_rpm) as fuel_rpm from segmented_rates group by all
+    ),"""
+    + _box(
+        "select m.PADD_type, m.mode_type, m.fuel_rpm as v from rate_band b "
+        "join padd_mode m on m.data_timestamp = b.ds where m.fuel_rpm is not null",
+        "PADD_type, mode_type",
+    )
+    + " select box.*, a.low_avg, a.mid_avg, a.high_avg from box, band_avgs a"
+)
+
+LOAD_VS_RATE_BY_MODE_SQL = (
+    ALL_CTES
+    + """, l as (
+        select data_timestamp,
+            case segment when 'TRUCKLOAD (DRY VAN)' then 'VAN' when 'TRUCKLOAD (TEMP-CONTROLLED)' then 'REEFER' end as mode_type,
+            fuel_rpm as load_rpm
+        from load_medians where segment_kind = 'mode'
+    ), r as (
+        select data_timestamp, segment as mode_type, fuel_rpm as rate_rpm from rate_medians where segment_kind = 'mode'
+    )
+    select coalesce(l.data_timestamp, r.data_timestamp) as data_timestamp,
+        case when l.data_timestamp is not null then l.mode_type else r.mode_type end as mode_type,
+        l.load_rpm, r.rate_rpm, l.load_rpm - r.rate_rpm as gap
+    from l full outer join r on l.data_timestamp = r.data_timestamp and l.mode_type is not distinct from r.mode_type"""
+)
+
+
+def _positions(study: str, source: str) -> str:
+    return f"""select '{source}' as source, segment_kind, segment, count(*) as dates,
+            count(*) filter (where fuel_rpm < low) as below,
+            count(*) filter (where fuel_rpm >= low and fuel_rpm <= high) as inside,
+            count(*) filter (where fuel_rpm > high) as above,
+            count(*) filter (where fuel_rpm >= low and fuel_rpm <= high) / count(*) as inside_share
+        from (select segment_kind, segment, ds, any_value(fuel_rpm) as fuel_rpm, min(value) as low, max(value) as high
+              from {study} where fuel_rpm is not null group by all) d
+        group by all"""
+
+
+BAND_POSITION_SUMMARY_SQL = ALL_CTES + _positions("load_study", "load") + " union all " + _positions("rate_study", "rate")
+
+SCHEDULE_GAP_BY_MODE_SQL = (
+    ALL_CTES
+    + """select d.ds, d.segment as mode_type, s.schedule_name, d.fuel_rpm,
+        case when s.round_up_cents then ceil(((d.y - s.base_price) / s.mpg) * 100) / 100
+             else (d.y - s.base_price) / s.mpg end as fsc,
+        d.fuel_rpm - (case when s.round_up_cents then ceil(((d.y - s.base_price) / s.mpg) * 100) / 100
+             else (d.y - s.base_price) / s.mpg end) as gap
+    from (select distinct ds, segment, fuel_rpm, y from load_study where segment_kind = 'mode' and segment is not null) d,
+         fsc_schedules s"""
+)
+
+UNMATCHED_LOAD_MEDIANS_SQL = (
+    ALL_CTES
+    + """select segment_kind, data_timestamp, segment, fuel_rpm, cast(isodow(data_timestamp) as integer) as weekday
+    from load_medians m where not exists (select 1 from load_band b where b.ds = m.data_timestamp)"""
+)
+
+IMPLIED_FSC_FIT_SQL = (
+    ALL_CTES
+    + """, pts as (
+        select distinct 'load' as source, segment_kind, segment, ds, doe_avg, fuel_rpm from load_study where fuel_rpm is not null
+        union select distinct 'rate', segment_kind, segment, ds, doe_avg, fuel_rpm from rate_study where fuel_rpm is not null
+    ), fit as (
+        select source, segment_kind, segment, count(*) as n,
+            regr_slope(fuel_rpm, doe_avg) as s, regr_intercept(fuel_rpm, doe_avg) as i, regr_r2(fuel_rpm, doe_avg) as r,
+            var_pop(doe_avg) as vx
+        from pts group by all
+    )
+    select source, segment_kind, segment, n,
+        case when n >= 3 and vx > 0 then s end as slope,
+        case when n >= 3 and vx > 0 then i end as intercept,
+        case when n >= 3 and vx > 0 then r end as r2,
+        case when n >= 3 and vx > 0 and s <> 0 then 1 / s end as implied_mpg,
+        case when n >= 3 and vx > 0 and s <> 0 then -i / s end as implied_base_price
+    from fit"""
+)
+
+LANE_LOAD_VS_RATE_SQL = (
+    ALL_CTES
+    + """, l as (
+        select mode_short as mode_type, origin_zip3, dest_zip3, count(*) as loads, median(fuel_rpm) as load_rpm
+        from segmented_loads where origin_zip3 is not null and dest_zip3 is not null group by all
+    ), r as (
+        select mode_type, origin_zip3, dest_zip3, count(*) as rates, median(fuel_rpm) as rate_rpm
+        from prepared_rates
+        where origin_zip3 is not null and dest_zip3 is not null and mode_type in ('VAN', 'REEFER')
+          and data_timestamp <= date '2022-11-14'
+        group by all
+    )
+    select l.mode_type, l.origin_zip3, l.dest_zip3, l.loads, r.rates, l.load_rpm, r.rate_rpm, l.load_rpm - r.rate_rpm as gap
+    from l join r using (mode_type, origin_zip3, dest_zip3)"""
+)

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # No web UI: jobs run unattended.
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Checkpoint files of a finished job are removed once unreferenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
