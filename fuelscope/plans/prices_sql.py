@@ -3,7 +3,7 @@
 # Usable records per fetch and the clean series, later fetches winning per date.
 PRICE_SERIES_CTES = """
 valid_payloads as (
-    select * from price_payloads where json_valid(payload) and json_type(payload) = 'ARRAY'
+    select * from price_payloads where (case when json_valid(payload) then json_type(payload) end) = 'ARRAY'
 ),
 records as (
     select payload_id, ticker, geography, fetched_at, unnest(cast(payload as json[])) as r from valid_payloads
