@@ -16,6 +16,11 @@ their counts*:
    position range in its group, exactly.
 
 No task ever holds more than one bucket.
+
+When a cheap size check shows that every group fits comfortably in one task
+(at most ``TASK_ROWS_LIMIT`` rows), the same answers come from Spark's own
+exact aggregates in a single shuffle instead; beyond that the bucketed path
+takes over.  Both paths are exact.
 """
 
 from __future__ import annotations
@@ -32,6 +37,23 @@ _OFF = "_qoff"  # a group's rows in earlier buckets
 _N = "_qn"  # a group's non-null rows
 _LO = "_qlo"  # a group's rows strictly below this value
 
+# Largest group (rows) that one task may hold for an exact quantile or rank.
+TASK_ROWS_LIMIT = 1_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the biggest group of ``keys`` (one small aggregation job)."""
+    keys = list(keys)
+    if keys:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows"))
+    else:
+        sizes = df.agg(F.count(F.lit(1)))
+    return int(sizes.first()[0] or 0)
+
+
+def _fits_in_task(df: DataFrame, keys: Sequence[str], limit: int | None) -> bool:
+    return largest_group(df, keys) <= (TASK_ROWS_LIMIT if limit is None else limit)
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -92,6 +114,7 @@ def group_quantiles(
     value: str,
     probabilities: dict[str, float],
     buckets: int | None = None,
+    max_task_rows: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -99,7 +122,25 @@ def group_quantiles(
     (n - 1) * p of the group's sorted non-null values, interpolating between
     neighbours, as ``percentile_cont`` does.  Nulls are ignored; a group whose
     values are all null is kept with null quantiles.  Null keys form groups.
+
+    Groups that all fit in one task go through Spark's exact ``percentile``;
+    otherwise the bucketed path spreads every group over balanced buckets.
     """
+    if _fits_in_task(df, keys, max_task_rows):
+        return df.groupBy(*keys).agg(
+            *[F.percentile(F.col(value), F.lit(float(p))).alias(name) for name, p in probabilities.items()]
+        )
+    return bucketed_group_quantiles(df, keys, value, probabilities, buckets)
+
+
+def bucketed_group_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probabilities: dict[str, float],
+    buckets: int | None = None,
+) -> DataFrame:
+    """:func:`group_quantiles` over balanced buckets; no task holds more than one bucket."""
     keys = list(keys)
     pos = value_positions(df, value, keys, buckets)
     v, lo, c, n = F.col(value), F.col(_LO), F.col(_C), F.col(_N)
@@ -120,18 +161,33 @@ def group_quantiles(
     return agg.select(*out)
 
 
-def group_median(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
+def group_median(
+    df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None, max_task_rows: int | None = None
+) -> DataFrame:
     """Exact median of ``value`` per group: the middle value or the mean of the two."""
-    return group_quantiles(df, keys, value, {alias or value: 0.5})
+    return group_quantiles(df, keys, value, {alias or value: 0.5}, max_task_rows=max_task_rows)
 
 
-def percent_ranks(df: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
+def percent_ranks(df: DataFrame, value: str, buckets: int | None = None, max_task_rows: int | None = None) -> DataFrame:
     """Distinct values of ``value`` with their ascending percent rank over all rows.
 
     rank = (rows with a strictly smaller value) / (n - 1), 0 when n is 1; ties share
-    the rank.  Columns: ``value``, ``rows``, ``rank``, ``n``.
+    the rank.  Columns: ``value``, ``rows``, ``rank``, ``n``.  When all rows fit
+    in one task the running count runs in a single window over the distinct
+    values; otherwise over balanced buckets.
     """
-    pos = value_positions(df.where(F.col(value).isNotNull()), value, (), buckets)
+    rows = df.where(F.col(value).isNotNull())
+    if _fits_in_task(rows, (), max_task_rows):
+        counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias(_C))
+        ordered = Window.orderBy(value)
+        pos = counts.select(
+            value,
+            _C,
+            F.coalesce(F.sum(_C).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_LO),
+            F.sum(_C).over(Window.partitionBy()).alias(_N),
+        )
+    else:
+        pos = value_positions(rows, value, (), buckets)
     n = F.col(_N)
     rank = F.when(n > 1, F.col(_LO).cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
     return pos.select(value, F.col(_C).alias("rows"), rank.alias("rank"), n.alias("n"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelscope.operators.materialize import materialize
+from fuelscope.operators.checkpointing import materialize
 from fuelscope.plans.loads import LoadStudy, valid_loads
 from fuelscope.plans.loads import TRIM_HIGH, TRIM_LOW
 

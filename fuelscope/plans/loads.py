@@ -25,9 +25,9 @@ from fuelscope.functions.dates import iso_weekday, shift_days, utc_date, week_fi
 from fuelscope.functions.money import per_mile
 from fuelscope.functions.segments import haul_class, lane_region, mode_label, padd_class, zip_region
 from fuelscope.functions.zips import zip1_text, zip3_code
-from fuelscope.operators.materialize import materialize
+from fuelscope.operators.checkpointing import materialize
 from fuelscope.operators.quantiles import group_median, percent_ranks
-from fuelscope.operators.trim import TrimCutoffs, trim, trim_cutoffs, trim_cutoffs_frame
+from fuelscope.operators.trimming import TrimCutoffs, trim, trim_cutoffs, trim_cutoffs_frame
 from fuelscope.sources.tables import read_loads
 from fuelscope.sources.versions import current_load_versions as _current_versions
 

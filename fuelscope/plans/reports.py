@@ -10,6 +10,7 @@ from fuelscope.operators.band import band_average_values
 from fuelscope.operators.boxstats import box_stats
 from fuelscope.operators.compare import BAND_COLUMNS, compare_to_band, trend_points
 from fuelscope.operators.fit import implied_surcharge_fit
+from fuelscope.operators.quantiles import group_median
 from fuelscope.plans import loads as L
 from fuelscope.plans import rates as R
 from fuelscope.plans.prices import LOAD_END, LOAD_START, RATE_START, band_for, schedules_from, with_schedule_columns
@@ -45,12 +46,14 @@ class Comparisons:
             self._cache[kind] = cmp
         return self._cache[kind]
 
-    def long_form(self, kinds=KINDS) -> DataFrame:
-        """All comparisons in one table with segment_kind and segment columns."""
+    def long_medians(self, kinds=KINDS) -> DataFrame:
+        """Medians of all segment kinds in one exact pass: (segment_kind, data_timestamp, segment, fuel_rpm)."""
+        if hasattr(self.study, "segmented"):
+            return long_segment_medians(self.study.segmented, {k: self.segment_column(k) for k in kinds})
         parts = [
-            self.comparison(k).select(
+            self.study.medians(k, ordered=False).select(
                 F.lit(k).alias("segment_kind"),
-                *BAND_COLUMNS,
+                "data_timestamp",
                 F.col(self.segment_column(k)).cast("string").alias("segment"),
                 "fuel_rpm",
             )
@@ -59,19 +62,52 @@ class Comparisons:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.select(*STUDY_COLUMNS)
+        return out
+
+    def long_form(self, kinds=KINDS) -> DataFrame:
+        """All comparisons in one table with segment_kind and segment columns.
+
+        The band is repeated once per segment kind (a literal array, no join) and
+        left-joined to the medians of all kinds on kind and date.
+        """
+        band_k = self.band.select(*BAND_COLUMNS, F.explode(F.array(*[F.lit(k) for k in kinds])).alias("segment_kind"))
+        meds = self.long_medians(kinds).select(
+            F.col("segment_kind").alias("_kind"), F.col("data_timestamp").alias("_date"), "segment", "fuel_rpm"
+        )
+        on = (F.col("segment_kind") == F.col("_kind")) & (F.col("ds") == F.col("_date"))
+        joined = band_k.join(meds, on, "left")
+        segment = F.col("segment")
+        if self.relabel_modes:
+            segment = F.when(F.col("segment_kind") == "mode", mode_label(segment)).otherwise(segment)
+        return joined.select(
+            "segment_kind", *BAND_COLUMNS, segment.alias("segment"), "fuel_rpm"
+        ).select(*STUDY_COLUMNS)
 
     def trends(self) -> DataFrame:
-        parts = [
-            trend_points(self.comparison(k), self.segment_column(k)).select(
-                F.lit(k).alias("segment_kind"), "ds", "kind", "series", "value"
-            )
-            for k in KINDS
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """Chart points of all kinds from the long-form comparison."""
+        rows = self.long_form()
+        points = F.array(
+            F.struct(F.lit("projected").alias("kind"), F.col("rate").alias("series"), F.col("value").alias("value")),
+            F.struct(F.lit("observed").alias("kind"), F.col("segment").alias("series"), F.col("fuel_rpm").alias("value")),
+        )
+        return (
+            rows.select("segment_kind", "ds", F.inline(points))
+            .where(F.col("value").isNotNull())
+            .distinct()
+        )
+
+
+def long_segment_medians(segmented: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Exact weekly medians of several segment kinds at once, in long form.
+
+    Each row is repeated once per kind with its class as ``segment``, and one
+    exact median runs over (segment_kind, data_timestamp, segment).
+    """
+    kinds = F.array(
+        *[F.struct(F.lit(k).alias("segment_kind"), F.col(c).cast("string").alias("segment")) for k, c in columns.items()]
+    )
+    rows = segmented.select("data_timestamp", "fuel_rpm", F.inline(kinds))
+    return group_median(rows, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm")
 
 
 def load_comparisons(spark: SparkSession, base_dir: str, study: L.LoadStudy | None = None) -> Comparisons:
@@ -286,18 +322,7 @@ def unmatched_load_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     study = L.LoadStudy.from_path(spark, base_dir)
     band = band_for(price_series(read_payloads(spark, base_dir)), read_scenarios(spark, base_dir), LOAD_START, LOAD_END)
     dates = band.select(F.col("ds").alias("data_timestamp")).distinct()
-    parts = [
-        study.medians(k, ordered=False).select(
-            F.lit(k).alias("segment_kind"),
-            "data_timestamp",
-            F.col(L.SEGMENT_COLUMNS[k]).cast("string").alias("segment"),
-            "fuel_rpm",
-        )
-        for k in KINDS
-    ]
-    meds = parts[0]
-    for p in parts[1:]:
-        meds = meds.unionByName(p)
+    meds = long_segment_medians(study.segmented, L.SEGMENT_COLUMNS)
     return meds.join(dates, "data_timestamp", "left_anti").select(
         "segment_kind", "data_timestamp", "segment", "fuel_rpm", iso_weekday(F.col("data_timestamp")).alias("weekday")
     )

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelscope.operators.boxstats import box_stats
-from fuelscope.operators.materialize import materialize
+from fuelscope.operators.checkpointing import materialize
 from fuelscope.plans import loads as L
 from fuelscope.plans import rates as R
 from fuelscope.plans.prices import LOAD_END, LOAD_START, RATE_START, band_for

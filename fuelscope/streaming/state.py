@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelscope.operators.materialize import checkpoint_dir
+from fuelscope.operators.checkpointing import checkpoint_dir
 
 COMMIT_SCHEMA = T.StructType(
     [
