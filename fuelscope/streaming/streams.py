@@ -24,9 +24,14 @@ from fuelscope.sources.versions import LOAD_KEY, LOAD_ORDER, RATE_KEY, RATE_ORDE
 from fuelscope.streaming.state import VersionedState, new_state_root
 
 
-def stream_table(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, file_glob: str, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A file stream of the Parquet files in ``folder`` whose names match ``file_glob``."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(folder)
 
 
 def _run_batches(
