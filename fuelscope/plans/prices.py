@@ -102,8 +102,7 @@ def custom_series(
     payloads = read_payloads(spark, base_dir).where(
         (F.col("ticker") == ticker) & (F.col("geography") == geography)
     )
-    latest = latest_values(usable_records(payloads, date_field, value_field))
-    return latest.select("ds", "y").orderBy("ds")
+    return price_series(payloads, date_field, value_field).select("ds", "y").orderBy("ds")
 
 
 def projection_band(spark: SparkSession, base_dir: str) -> DataFrame:

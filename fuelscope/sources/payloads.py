@@ -61,16 +61,9 @@ def numeric_value(text: Column) -> Column:
     return F.when(~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf"))), parsed)
 
 
-def usable_records(
-    payloads: DataFrame, date_field: str = DATE_FIELD, value_field: str = VALUE_FIELD
-) -> DataFrame:
-    """Records with a usable date and value, one per fetch and date.
-
-    Columns: payload_id, ticker, geography, fetched_at, ds, y.  A record repeated
-    inside one payload counts once.
-    """
+def _usable(payloads: DataFrame, date_field: str, value_field: str) -> DataFrame:
     recs = price_json_records(payloads, (date_field, value_field))
-    clean = recs.select(
+    return recs.select(
         "payload_id",
         "ticker",
         "geography",
@@ -78,6 +71,17 @@ def usable_records(
         calendar_date(F.col(date_field)).alias("ds"),
         numeric_value(F.col(value_field)).alias("y"),
     ).where(F.col("ds").isNotNull() & F.col("y").isNotNull())
+
+
+def usable_records(
+    payloads: DataFrame, date_field: str = DATE_FIELD, value_field: str = VALUE_FIELD
+) -> DataFrame:
+    """Records with a usable date and value, one per fetch and date.
+
+    Columns: payload_id, ticker, geography, fetched_at, ds, y.  A record repeated
+    inside one payload counts once.
+    """
+    clean = _usable(payloads, date_field, value_field)
     return clean.groupBy("payload_id", "ticker", "geography", "fetched_at", "ds").agg(F.max("y").alias("y"))
 
 
@@ -89,9 +93,15 @@ def latest_values(records: DataFrame) -> DataFrame:
     return best.select(*SERIES_KEY, "ds", F.col("_w.y").alias("y"), F.col("_w.fetched_at").alias("fetched_at"))
 
 
-def price_series(payloads: DataFrame) -> DataFrame:
-    """Clean weekly series of every ticker and geography: (ticker, geography, ds, y, fetched_at)."""
-    return latest_values(usable_records(payloads))
+def price_series(
+    payloads: DataFrame, date_field: str = DATE_FIELD, value_field: str = VALUE_FIELD
+) -> DataFrame:
+    """Clean weekly series of every ticker and geography: (ticker, geography, ds, y, fetched_at).
+
+    One aggregation per (ticker, geography, ds) keeps the value of the latest
+    fetch; repeats of a record inside one fetch fold into the same maximum.
+    """
+    return latest_values(_usable(payloads, date_field, value_field))
 
 
 def select_series(
