@@ -41,8 +41,19 @@ def diesel_series(series: DataFrame, start: str | None, end: str | None) -> Data
 
 
 def band_for(series: DataFrame, scenarios: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Projected surcharge band of the national diesel series cut to the bounds first."""
-    return _projection_band(diesel_series(series, start, end), scenarios_from(scenarios))
+    """Projected surcharge band of the national diesel series cut to the bounds first.
+
+    The forward mean is partitioned by series, so each series is one window
+    partition of at most one row per week.
+    """
+    cond = (F.col("ticker") == DIESEL_TICKER) & (F.col("geography") == NATIONAL)
+    if start is not None:
+        cond = cond & (F.col("ds") >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col("ds") <= F.lit(end).cast("date"))
+    one = series.where(cond).select(*SERIES_KEY, "ds", "y")
+    band = _projection_band(one, scenarios_from(scenarios), partition=SERIES_KEY)
+    return band.drop(*SERIES_KEY)
 
 
 class Schedule:
