@@ -51,8 +51,17 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     return int(sizes.first()[0] or 0)
 
 
-def _fits_in_task(df: DataFrame, keys: Sequence[str], limit: int | None) -> bool:
-    return largest_group(df, keys) <= (TASK_ROWS_LIMIT if limit is None else limit)
+def _fits_in_task(df: DataFrame, keys: Sequence[str], limit: int | None, rows_bound: int | None = None) -> bool:
+    """Whether every group of ``keys`` fits in one task.
+
+    ``rows_bound`` is a proven upper bound on the rows of ``df`` (an exact count
+    taken by an earlier job); when it is already within the limit, no size check
+    runs.
+    """
+    cap = TASK_ROWS_LIMIT if limit is None else limit
+    if rows_bound is not None and rows_bound <= cap:
+        return True
+    return largest_group(df, keys) <= cap
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -115,6 +124,7 @@ def group_quantiles(
     probabilities: dict[str, float],
     buckets: int | None = None,
     max_task_rows: int | None = None,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -125,8 +135,10 @@ def group_quantiles(
 
     Groups that all fit in one task go through Spark's exact ``percentile``;
     otherwise the bucketed path spreads every group over balanced buckets.
+    ``rows_bound``, a known upper bound on the rows of ``df``, spares the size
+    check when it alone proves that every group fits.
     """
-    if _fits_in_task(df, keys, max_task_rows):
+    if _fits_in_task(df, keys, max_task_rows, rows_bound):
         return df.groupBy(*keys).agg(
             *[F.percentile(F.col(value), F.lit(float(p))).alias(name) for name, p in probabilities.items()]
         )
@@ -162,10 +174,15 @@ def bucketed_group_quantiles(
 
 
 def group_median(
-    df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None, max_task_rows: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    alias: str | None = None,
+    max_task_rows: int | None = None,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Exact median of ``value`` per group: the middle value or the mean of the two."""
-    return group_quantiles(df, keys, value, {alias or value: 0.5}, max_task_rows=max_task_rows)
+    return group_quantiles(df, keys, value, {alias or value: 0.5}, max_task_rows=max_task_rows, rows_bound=rows_bound)
 
 
 def percent_ranks(df: DataFrame, value: str, buckets: int | None = None, max_task_rows: int | None = None) -> DataFrame:

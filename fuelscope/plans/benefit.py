@@ -28,10 +28,14 @@ def segment_long_form(segmented: DataFrame, columns: list[str]) -> DataFrame:
 
 def national_rate_benefit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per segment: charge at the segment's weekly rate versus at one national weekly rate."""
-    segmented = LoadStudy.from_path(spark, base_dir).segmented.withColumn("mode_type", F.col("mode_short"))
-    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm")
+    study = LoadStudy.from_path(spark, base_dir)
+    segmented = study.segmented.withColumn("mode_type", F.col("mode_short"))
+    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=study.rows_bound)
     long_form = segment_long_form(segmented, ["data_timestamp", "fuel_rpm", "effective_miles"])
-    seg_rates = group_median(long_form, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", "segment_rpm")
+    # Each (kind, week, class) group holds rows of one kind, so the load count bounds it.
+    seg_rates = group_median(
+        long_form, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", "segment_rpm", rows_bound=study.rows_bound
+    )
     keys = ["segment_kind", "data_timestamp", "segment"]
     with_seg = long_form.join(
         seg_rates.select([F.col(k).alias(f"_{k}") for k in keys] + ["segment_rpm"]),

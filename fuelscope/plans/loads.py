@@ -161,17 +161,23 @@ def with_segments(prepared: DataFrame) -> DataFrame:
     )
 
 
-def segment_medians(segmented: DataFrame, segments: Sequence[str], ordered: bool = True) -> DataFrame:
-    """Exact median fuel_rpm per data_timestamp and the given segment columns."""
-    med = group_median(segmented, ["data_timestamp", *segments], "fuel_rpm")
+def segment_medians(
+    segmented: DataFrame, segments: Sequence[str], ordered: bool = True, rows_bound: int | None = None
+) -> DataFrame:
+    """Exact median fuel_rpm per data_timestamp and the given segment columns.
+
+    ``rows_bound`` is a known upper bound on the rows of ``segmented``, such as
+    the kept count of the trim.
+    """
+    med = group_median(segmented, ["data_timestamp", *segments], "fuel_rpm", rows_bound=rows_bound)
     out = med.select("data_timestamp", *segments, "fuel_rpm")
     return out.orderBy("data_timestamp", *segments) if ordered else out
 
 
-def mode_and_segment_medians(segmented: DataFrame, segment: str) -> DataFrame:
+def mode_and_segment_medians(segmented: DataFrame, segment: str, rows_bound: int | None = None) -> DataFrame:
     """Weekly medians per short mode name (VAN, REEFER) within each class of ``segment``."""
     relabelled = segmented.withColumn("mode_type", F.col("mode_short"))
-    return segment_medians(relabelled, ["mode_type", segment])
+    return segment_medians(relabelled, ["mode_type", segment], rows_bound=rows_bound)
 
 
 class LoadStudy:
@@ -210,9 +216,18 @@ class LoadStudy:
             self._segmented = with_segments(self.prepared)
         return self._segmented
 
+    @property
+    def rows_bound(self) -> int:
+        """Exact number of prepared loads, counted by the trim; it bounds every group of them."""
+        return self.prep.cutoffs.n_kept
+
     def medians(self, kind: str, ordered: bool = True) -> DataFrame:
         """Weekly medians of one segment kind: mode, padd, region or haul."""
-        return segment_medians(self.segmented, [SEGMENT_COLUMNS[kind]], ordered)
+        return segment_medians(self.segmented, [SEGMENT_COLUMNS[kind]], ordered, self.rows_bound)
+
+    def mode_and_medians(self, segment: str) -> DataFrame:
+        """Weekly medians per short mode name within each class of the ``segment`` column."""
+        return mode_and_segment_medians(self.segmented, segment, self.rows_bound)
 
 
 # Queries over a folder of stored tables.
@@ -250,17 +265,17 @@ def load_median_by_haul(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_median_by_mode_and_padd(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly medians per short mode name within each fuel district class."""
-    return mode_and_segment_medians(LoadStudy.from_path(spark, base_dir).segmented, "PADD_type")
+    return LoadStudy.from_path(spark, base_dir).mode_and_medians("PADD_type")
 
 
 def load_median_by_mode_and_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly medians per short mode name within each lane region."""
-    return mode_and_segment_medians(LoadStudy.from_path(spark, base_dir).segmented, "lane_region")
+    return LoadStudy.from_path(spark, base_dir).mode_and_medians("lane_region")
 
 
 def load_median_by_mode_and_haul(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly medians per short mode name within each length-of-haul class."""
-    return mode_and_segment_medians(LoadStudy.from_path(spark, base_dir).segmented, "LOH_type")
+    return LoadStudy.from_path(spark, base_dir).mode_and_medians("LOH_type")
 
 
 def load_segments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -406,9 +421,10 @@ def weekly_group_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def origin_volume_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trimmed loads and exact median fuel_rpm per origin ZIP3 and week, ranked by volume."""
-    prepared = LoadStudy.from_path(spark, base_dir).prepared
+    study = LoadStudy.from_path(spark, base_dir)
+    prepared = study.prepared
     counts = prepared.groupBy("data_timestamp", "origin_zip3").agg(F.count(F.lit(1)).cast("long").alias("loads"))
-    med = group_median(prepared, ["data_timestamp", "origin_zip3"], "fuel_rpm")
+    med = group_median(prepared, ["data_timestamp", "origin_zip3"], "fuel_rpm", rows_bound=study.rows_bound)
     joined = counts.join(
         med, counts["data_timestamp"].eqNullSafe(med["data_timestamp"]) & counts["origin_zip3"].eqNullSafe(med["origin_zip3"])
     ).select(counts["data_timestamp"], counts["origin_zip3"], "loads", "fuel_rpm")

@@ -149,6 +149,16 @@ def rate_median_by_mode_and_padd(spark: SparkSession, base_dir: str) -> DataFram
     return segment_medians(RateStudy.from_path(spark, base_dir).segmented, ["mode_type", "PADD_type"])
 
 
+def rate_median_by_mode_and_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median published fuel cost per mile per date, mode as stored and direction-free lane region."""
+    return segment_medians(RateStudy.from_path(spark, base_dir).segmented, ["mode_type", "lane_region"])
+
+
+def rate_median_by_mode_and_haul(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median published fuel cost per mile per date, mode as stored and length-of-haul class."""
+    return segment_medians(RateStudy.from_path(spark, base_dir).segmented, ["mode_type", "LOH_type"])
+
+
 def lane_latest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest published fuel cost per mile of every lane and mode, with its publication count."""
     prepared = RateStudy.from_path(spark, base_dir).prepared

@@ -49,7 +49,11 @@ class Comparisons:
     def long_medians(self, kinds=KINDS) -> DataFrame:
         """Medians of all segment kinds in one exact pass: (segment_kind, data_timestamp, segment, fuel_rpm)."""
         if hasattr(self.study, "segmented"):
-            return long_segment_medians(self.study.segmented, {k: self.segment_column(k) for k in kinds})
+            return long_segment_medians(
+                self.study.segmented,
+                {k: self.segment_column(k) for k in kinds},
+                getattr(self.study, "rows_bound", None),
+            )
         parts = [
             self.study.medians(k, ordered=False).select(
                 F.lit(k).alias("segment_kind"),
@@ -97,17 +101,19 @@ class Comparisons:
         )
 
 
-def long_segment_medians(segmented: DataFrame, columns: dict[str, str]) -> DataFrame:
+def long_segment_medians(segmented: DataFrame, columns: dict[str, str], rows_bound: int | None = None) -> DataFrame:
     """Exact weekly medians of several segment kinds at once, in long form.
 
     Each row is repeated once per kind with its class as ``segment``, and one
-    exact median runs over (segment_kind, data_timestamp, segment).
+    exact median runs over (segment_kind, data_timestamp, segment).  A group
+    holds rows of one kind only, so a bound on the rows of ``segmented`` bounds
+    every group.
     """
     kinds = F.array(
         *[F.struct(F.lit(k).alias("segment_kind"), F.col(c).cast("string").alias("segment")) for k, c in columns.items()]
     )
     rows = segmented.select("data_timestamp", "fuel_rpm", F.inline(kinds))
-    return group_median(rows, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm")
+    return group_median(rows, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", rows_bound=rows_bound)
 
 
 def load_comparisons(spark: SparkSession, base_dir: str, study: L.LoadStudy | None = None) -> Comparisons:
@@ -211,7 +217,7 @@ def load_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     cmp = load_comparisons(spark, base_dir, study)
     parts = []
     for kind, col in [("padd", "PADD_type"), ("region", "lane_region"), ("haul", "LOH_type")]:
-        med = L.mode_and_segment_medians(study.segmented, col)
+        med = study.mode_and_medians(col)
         joined = cmp.band.select(*BAND_COLUMNS).join(
             med.select(F.col("data_timestamp").alias("_date"), "mode_type", col, "fuel_rpm"),
             F.col("ds") == F.col("_date"),
@@ -322,7 +328,7 @@ def unmatched_load_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     study = L.LoadStudy.from_path(spark, base_dir)
     band = band_for(price_series(read_payloads(spark, base_dir)), read_scenarios(spark, base_dir), LOAD_START, LOAD_END)
     dates = band.select(F.col("ds").alias("data_timestamp")).distinct()
-    meds = long_segment_medians(study.segmented, L.SEGMENT_COLUMNS)
+    meds = long_segment_medians(study.segmented, L.SEGMENT_COLUMNS, study.rows_bound)
     return meds.join(dates, "data_timestamp", "left_anti").select(
         "segment_kind", "data_timestamp", "segment", "fuel_rpm", iso_weekday(F.col("data_timestamp")).alias("weekday")
     )
@@ -347,7 +353,8 @@ def lane_load_vs_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median fuel cost per mile of loads and of published rates on the same directed lane and mode."""
     from fuelscope.operators.quantiles import group_median
 
-    prepared = L.LoadStudy.from_path(spark, base_dir).segmented
+    load_study = L.LoadStudy.from_path(spark, base_dir)
+    prepared = load_study.segmented
     load_rows = prepared.where(F.col("origin_zip3").isNotNull() & F.col("dest_zip3").isNotNull()).select(
         F.col("mode_short").alias("mode_type"), "origin_zip3", "dest_zip3", "fuel_rpm"
     )
@@ -359,10 +366,11 @@ def lane_load_vs_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("mode_type", "origin_zip3", "dest_zip3", "fuel_rpm")
     keys = ["mode_type", "origin_zip3", "dest_zip3"]
 
-    def side(rows: DataFrame, count_name: str, median_name: str) -> DataFrame:
+    def side(rows: DataFrame, count_name: str, median_name: str, rows_bound: int | None = None) -> DataFrame:
         counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias(count_name))
-        med = group_median(rows, keys, "fuel_rpm", median_name)
+        med = group_median(rows, keys, "fuel_rpm", median_name, rows_bound=rows_bound)
         return counts.join(med, keys)
 
-    joined = side(load_rows, "loads", "load_rpm").join(side(rate_rows, "rates", "rate_rpm"), keys)
+    loads_side = side(load_rows, "loads", "load_rpm", load_study.rows_bound)
+    joined = loads_side.join(side(rate_rows, "rates", "rate_rpm"), keys)
     return joined.select(*keys, "loads", "rates", "load_rpm", "rate_rpm", (F.col("load_rpm") - F.col("rate_rpm")).alias("gap"))

@@ -65,7 +65,11 @@ def write_load_study(
     prepared = sink("prepared_loads", study.prepared)
     segmented = L.with_segments(prepared)
     medians = {
-        k: sink(f"load_median_{k}", L.segment_medians(segmented, [L.SEGMENT_COLUMNS[k]], ordered=False)) for k in KINDS
+        k: sink(
+            f"load_median_{k}",
+            L.segment_medians(segmented, [L.SEGMENT_COLUMNS[k]], ordered=False, rows_bound=study.rows_bound),
+        )
+        for k in KINDS
     }
     band = materialize(band_for(series, scenarios, start, end))
     cmp = Comparisons(_StoredStudy(medians), band, relabel_modes=True)

@@ -46,6 +46,8 @@ CASES = {
     "rate_median_by_region": (rates.rate_median_by_region, rates_sql.RATE_MEDIAN_BY_REGION_SQL),
     "rate_median_by_haul": (rates.rate_median_by_haul, rates_sql.RATE_MEDIAN_BY_HAUL_SQL),
     "rate_median_by_mode_and_padd": (rates.rate_median_by_mode_and_padd, rates_sql.RATE_MEDIAN_BY_MODE_AND_PADD_SQL),
+    "rate_median_by_mode_and_region": (rates.rate_median_by_mode_and_region, rates_sql.RATE_MEDIAN_BY_MODE_AND_REGION_SQL),
+    "rate_median_by_mode_and_haul": (rates.rate_median_by_mode_and_haul, rates_sql.RATE_MEDIAN_BY_MODE_AND_HAUL_SQL),
     "lane_latest_rate": (rates.lane_latest_rate, rates_sql.LANE_LATEST_RATE_SQL),
     "rate_quarantine": (rates.rate_quarantine, rates_sql.RATE_QUARANTINE_SQL),
     "price_series_ingest": (prices.price_series_ingest, prices_sql.PRICE_SERIES_INGEST_SQL),
