@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelscope.operators.quantiles import group_median
-from fuelscope.plans.loads import SEGMENT_COLUMNS, LoadStudy
+from fuelscope.plans.loads import MAX_BROADCAST_WEEKS, SEGMENT_COLUMNS, LoadStudy
 
 
 def segment_long_form(segmented: DataFrame, columns: list[str]) -> DataFrame:
@@ -37,8 +37,15 @@ def national_rate_benefit(spark: SparkSession, base_dir: str) -> DataFrame:
         long_form, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", "segment_rpm", rows_bound=study.rows_bound
     )
     keys = ["segment_kind", "data_timestamp", "segment"]
+    seg_side = seg_rates.select([F.col(k).alias(f"_{k}") for k in keys] + ["segment_rpm"])
+    # Both rate tables hold at most one row per study week and segment class (a
+    # few dozen classes), a bound set by the window, so they go to every task
+    # instead of shuffling the loads by week, where one busy week or class would
+    # land in a single task.
+    if study.window.week_bound() <= MAX_BROADCAST_WEEKS:
+        seg_side, national = F.broadcast(seg_side), F.broadcast(national)
     with_seg = long_form.join(
-        seg_rates.select([F.col(k).alias(f"_{k}") for k in keys] + ["segment_rpm"]),
+        seg_side,
         F.col("segment_kind").eqNullSafe(F.col("_segment_kind"))
         & (F.col("data_timestamp") == F.col("_data_timestamp"))
         & F.col("segment").eqNullSafe(F.col("_segment")),
