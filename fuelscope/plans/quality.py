@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelscope.plans.loads import LOAD_CHECKS, LoadWindow, load_check_flags
@@ -24,6 +24,21 @@ def _as_rows(table: str, totals: DataFrame, checks: list[str]) -> DataFrame:
     )
 
 
+def superseded_rows(distinct: DataFrame) -> DataFrame:
+    """One row: distinct shipment rows that are not at the latest recorded_at of their load.
+
+    Distinct rows are counted per (load_id, recorded_at), then per load the count
+    at the latest time is taken from a maximum over (recorded_at, rows).  Both
+    steps are aggregations that combine on the map side, so a load with a great
+    many versions never sits whole in one task.
+    """
+    per_time = distinct.groupBy("load_id", "recorded_at").agg(F.count(F.lit(1)).alias("_rows"))
+    per_load = per_time.groupBy("load_id").agg(
+        F.sum("_rows").alias("_rows"), F.max(F.struct("recorded_at", "_rows")).alias("_latest")
+    )
+    return per_load.agg(F.sum(F.col("_rows") - F.col("_latest._rows")).alias("superseded"))
+
+
 def load_quality(loads: DataFrame, window: LoadWindow = LoadWindow()) -> DataFrame:
     """Check totals of raw shipment rows.
 
@@ -31,15 +46,13 @@ def load_quality(loads: DataFrame, window: LoadWindow = LoadWindow()) -> DataFra
     remaining work runs on distinct rows weighted by their copies.
     """
     distinct = loads.groupBy(*loads.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    latest = F.max("recorded_at").over(Window.partitionBy("load_id"))
     flags = load_check_flags(distinct, window)
     weighted = [F.sum(F.when(flag, F.col("_copies"))).alias(name) for name, flag in flags.items()]
-    totals = distinct.withColumn("_latest", latest).agg(
-        F.sum(F.col("_copies") - 1).alias("exact_repeat"),
-        F.count(F.when(F.col("recorded_at") < F.col("_latest"), F.lit(1))).alias("superseded"),
-        *weighted,
+    totals = distinct.agg(F.sum(F.col("_copies") - 1).alias("exact_repeat"), *weighted)
+    row_checks = [c for c in LOAD_TABLE_CHECKS if c != "superseded"]
+    return _as_rows("freight_loads", totals, row_checks).unionByName(
+        _as_rows("freight_loads", superseded_rows(distinct), ["superseded"])
     )
-    return _as_rows("freight_loads", totals, LOAD_TABLE_CHECKS)
 
 
 def rate_quality(rates: DataFrame) -> DataFrame:
