@@ -235,23 +235,43 @@ def load_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     return box_stats(rows, ["segment_kind", "segment", "mode_type"], "fuel_rpm")
 
 
-def rate_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Box statistics of published-rate medians per mode within each fuel district class."""
+def rate_distributions_within(spark: SparkSession, base_dir: str, segment: str) -> DataFrame:
+    """Box statistics of published-rate medians per mode within each class of the ``segment`` column.
+
+    Medians per date, class and mode as stored enter once per scenario of the
+    rate band they match; the load band averages stand beside them as the
+    reference lines.
+    """
     study = R.RateStudy.from_path(spark, base_dir)
     rcmp = rate_comparisons(spark, base_dir, study)
-    med = R.segment_medians(study.segmented, ["PADD_type", "mode_type"], ordered=False)
+    med = R.segment_medians(study.segmented, [segment, "mode_type"], ordered=False)
     joined = rcmp.band.select(*BAND_COLUMNS).join(
-        med.select(F.col("data_timestamp").alias("_date"), "PADD_type", "mode_type", "fuel_rpm"),
+        med.select(F.col("data_timestamp").alias("_date"), segment, "mode_type", "fuel_rpm"),
         F.col("ds") == F.col("_date"),
         "left",
     )
-    stats = box_stats(joined, ["PADD_type", "mode_type"], "fuel_rpm")
+    stats = box_stats(joined, [segment, "mode_type"], "fuel_rpm")
     load_band = band_for(
         price_series(read_payloads(spark, base_dir)), read_scenarios(spark, base_dir), LOAD_START, LOAD_END
     )
     return stats.select("*", *_band_average_columns(load_band))
 
 
+def rate_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of published-rate medians per mode within each fuel district class."""
+    return rate_distributions_within(spark, base_dir, "PADD_type")
+
+
+def rate_distributions_by_mode_and_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of published-rate medians per mode within each direction-free lane region."""
+    return rate_distributions_within(spark, base_dir, "lane_region")
+
+
+def rate_distributions_by_mode_and_haul(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of published-rate medians per mode within each length-of-haul class."""
+    return rate_distributions_within(spark, base_dir, "LOH_type")
+
+
 def load_vs_rate_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly load medians (short mode names) beside published-rate medians of the same date and mode."""
     load_med = L.LoadStudy.from_path(spark, base_dir).medians("mode", ordered=False)

@@ -139,18 +139,24 @@ LOAD_DISTRIBUTIONS_BY_MODE_SQL = (
     + " select * from box"
 )
 
-RATE_DISTRIBUTIONS_BY_MODE_SQL = (
-    ALL_CTES
-    + """, padd_mode as (
-        select data_timestamp, PADD_type, mode_type, median(fuel_rpm) as fuel_rpm from segmented_rates group by all
-    ),"""
-    + _box(
-        "select m.PADD_type, m.mode_type, m.fuel_rpm as v from rate_band b "
-        "join padd_mode m on m.data_timestamp = b.ds where m.fuel_rpm is not null",
-        "PADD_type, mode_type",
+def _rate_distributions_within(segment: str) -> str:
+    return (
+        ALL_CTES
+        + f""", segment_mode as (
+            select data_timestamp, {segment}, mode_type, median(fuel_rpm) as fuel_rpm from segmented_rates group by all
+        ),"""
+        + _box(
+            f"select m.{segment}, m.mode_type, m.fuel_rpm as v from rate_band b "
+            "join segment_mode m on m.data_timestamp = b.ds where m.fuel_rpm is not null",
+            f"{segment}, mode_type",
+        )
+        + " select box.*, a.low_avg, a.mid_avg, a.high_avg from box, band_avgs a"
     )
-    + " select box.*, a.low_avg, a.mid_avg, a.high_avg from box, band_avgs a"
-)
+
+
+RATE_DISTRIBUTIONS_BY_MODE_SQL = _rate_distributions_within("PADD_type")
+RATE_DISTRIBUTIONS_BY_MODE_AND_REGION_SQL = _rate_distributions_within("lane_region")
+RATE_DISTRIBUTIONS_BY_MODE_AND_HAUL_SQL = _rate_distributions_within("LOH_type")
 
 LOAD_VS_RATE_BY_MODE_SQL = (
     ALL_CTES

@@ -75,6 +75,14 @@ CASES = {
     "load_distributions": (reports.load_distributions, reports_sql.LOAD_DISTRIBUTIONS_SQL),
     "load_distributions_by_mode": (reports.load_distributions_by_mode, reports_sql.LOAD_DISTRIBUTIONS_BY_MODE_SQL),
     "rate_distributions_by_mode": (reports.rate_distributions_by_mode, reports_sql.RATE_DISTRIBUTIONS_BY_MODE_SQL),
+    "rate_distributions_by_mode_and_region": (
+        reports.rate_distributions_by_mode_and_region,
+        reports_sql.RATE_DISTRIBUTIONS_BY_MODE_AND_REGION_SQL,
+    ),
+    "rate_distributions_by_mode_and_haul": (
+        reports.rate_distributions_by_mode_and_haul,
+        reports_sql.RATE_DISTRIBUTIONS_BY_MODE_AND_HAUL_SQL,
+    ),
     "load_vs_rate_by_mode": (reports.load_vs_rate_by_mode, reports_sql.LOAD_VS_RATE_BY_MODE_SQL),
     "band_position_summary": (reports.band_position_summary, reports_sql.BAND_POSITION_SUMMARY_SQL),
     "schedule_gap_by_mode": (reports.schedule_gap_by_mode, reports_sql.SCHEDULE_GAP_BY_MODE_SQL),
