@@ -79,6 +79,32 @@ def test_adaptive_path_switches_on_group_size(spark):
         assert (small[k] is None and big[k] is None) or math.isclose(small[k], big[k], rel_tol=1e-12)
 
 
+def test_row_bound_skips_the_size_check_only_when_it_proves_the_groups_fit(spark, monkeypatch):
+    from fuelscope.operators import quantiles
+
+    rows = _skewed_rows(seed=5, n=300)
+    df = spark.createDataFrame(rows, "g string, v double")
+    checks = []
+    real_check = quantiles.largest_group
+
+    def counting_check(frame, keys):
+        checks.append(list(keys))
+        return real_check(frame, keys)
+
+    monkeypatch.setattr(quantiles, "largest_group", counting_check)
+    bounded = {r["g"]: r["m"] for r in group_quantiles(df, ["g"], "v", {"m": 0.5}, rows_bound=len(rows)).collect()}
+    assert checks == []
+    # A bound above the task limit proves nothing, so the check runs and picks the bucketed path.
+    unproven = {
+        r["g"]: r["m"]
+        for r in group_quantiles(df, ["g"], "v", {"m": 0.5}, max_task_rows=10, rows_bound=len(rows)).collect()
+    }
+    assert checks == [["g"]]
+    assert bounded.keys() == unproven.keys()
+    for k in bounded:
+        assert (bounded[k] is None and unproven[k] is None) or math.isclose(bounded[k], unproven[k], rel_tol=1e-12)
+
+
 @pytest.mark.parametrize("limit", [0, 10**9])
 def test_percent_ranks_match_brute_force(spark, limit):
     rnd = random.Random(11)
