@@ -65,3 +65,39 @@ def national_rate_benefit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("fuel_rpm") - F.col("national_rpm"))).alias("mean_abs_error_national"),
     )
     return out.orderBy("segment_kind", "segment")
+
+
+def segment_spread(study: LoadStudy) -> DataFrame:
+    """Per segment kind and week: how far apart the segment medians lie, and from the national median.
+
+    Only known classes count (a load whose class is unknown belongs to no
+    segment a rate would be set for).  Columns: segment_kind, data_timestamp,
+    segments, min_rpm, max_rpm, spread, national_rpm, max_gap_to_national.
+    """
+    from fuelscope.plans.reports import long_segment_medians
+
+    segmented = study.segmented
+    medians = long_segment_medians(segmented, SEGMENT_COLUMNS, study.rows_bound)
+    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=study.rows_bound)
+    # One row per study week, a bound set by the window.
+    if study.window.week_bound() <= MAX_BROADCAST_WEEKS:
+        national = F.broadcast(national)
+    known = medians.where(F.col("segment").isNotNull() & F.col("fuel_rpm").isNotNull())
+    rpm = F.col("fuel_rpm")
+    return (
+        known.join(national, "data_timestamp")
+        .groupBy("segment_kind", "data_timestamp")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("segments"),
+            F.min(rpm).alias("min_rpm"),
+            F.max(rpm).alias("max_rpm"),
+            (F.max(rpm) - F.min(rpm)).alias("spread"),
+            F.max("national_rpm").alias("national_rpm"),
+            F.max(F.abs(rpm - F.col("national_rpm"))).alias("max_gap_to_national"),
+        )
+    )
+
+
+def segment_spread_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly spread of the segment medians of each kind beside the national weekly median."""
+    return segment_spread(LoadStudy.from_path(spark, base_dir)).orderBy("segment_kind", "data_timestamp")

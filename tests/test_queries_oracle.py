@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from fuelscope.plans import (
+    benefit,
+    benefit_sql,
     loads,
     loads_sql,
     prices,
@@ -90,6 +92,7 @@ CASES = {
     "implied_fsc_fit": (reports.implied_fsc_fit, reports_sql.IMPLIED_FSC_FIT_SQL),
     "lane_load_vs_rate": (reports.lane_load_vs_rate, reports_sql.LANE_LOAD_VS_RATE_SQL),
     "data_quality_report": (quality.data_quality_report, quality_sql.DATA_QUALITY_REPORT_SQL),
+    "segment_spread_by_week": (benefit.segment_spread_by_week, benefit_sql.SEGMENT_SPREAD_BY_WEEK_SQL),
     "load_study_incremental": (incremental.load_study_incremental, reports_sql.LOAD_FUEL_STUDY_SQL),
     "load_weekly_median_stream": (streams.load_weekly_median_stream, loads_sql.LOAD_MEDIAN_BY_MODE_SQL),
     "rate_median_stream": (streams.rate_median_stream, rates_sql.RATE_MEDIAN_BY_MODE_SQL),
@@ -106,6 +109,7 @@ ODD_CASES = [
     "rate_fuel_study",
     "load_quarantine",
     "rate_quarantine",
+    "segment_spread_by_week",
 ]
 
 
