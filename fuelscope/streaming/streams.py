@@ -91,28 +91,59 @@ def load_weekly_median_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Rates: a median depends only on its own date and mode, so only touched groups are recomputed.
 
+RATE_LOG = "rate_log"
+# A batch touching more publication dates than this reads the whole log
+# instead of naming each date's folder.
+MAX_TOUCHED_DATES = 10_000
+
+
+def _touched_rate_log(spark: SparkSession, log_root: str, schema, dates, version: int) -> DataFrame:
+    """Every logged publication of the given dates from batches up to ``version``."""
+    reader = spark.read.schema(schema).option("basePath", log_root)
+    if len(dates) <= MAX_TOUCHED_DATES:
+        log = reader.parquet(*[f"{log_root}/data_timestamp={d.isoformat()}" for d in dates])
+    else:
+        log = reader.parquet(log_root)
+    return log.where(F.col("batch") <= F.lit(version)).drop("batch")
+
 
 def maintain_rate_medians(
     spark: SparkSession, source: DataFrame, state_root: str, after: str = R.RATE_AFTER, trigger=None
 ) -> StreamingQuery:
-    """Keep ``current_rates`` and ``median_by_mode`` current from a stream of rate publications."""
+    """Keep ``median_by_mode`` current from a stream of rate publications.
+
+    Each batch's publications are appended to a log partitioned by publication
+    date and batch (a replayed batch overwrites only its own folders).  The
+    (date, mode) groups a batch touches are recomputed from the log folders of
+    those dates alone, so the cost of a batch follows the dates it touches, not
+    the length of the history.  The dates of one batch are a calendar's worth
+    at most, so their list is small.
+    """
+    log_root = f"{state_root.rstrip('/')}/{RATE_LOG}"
 
     def handle(state: VersionedState, batch: DataFrame, version: int) -> None:
-        merged = _merge(_previous(state, "current_rates", version), batch, RATE_KEY, RATE_ORDER)
-        current = state.stage("current_rates", merged, version)
-        touched = (
-            batch.where(F.col("data_timestamp") > F.lit(after).cast("date"))
-            .select(F.col("data_timestamp").alias("_d"), F.col("mode").alias("_m"))
-            .distinct()
-        )
-        on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode").eqNullSafe(F.col("_m"))
-        affected = current.join(touched, on, "left_semi")
-        fresh = R.segment_medians(R.with_segments(R.prepare_rates(affected, after)), ["mode_type"], ordered=False)
+        rows = batch.where(F.col("data_timestamp") > F.lit(after).cast("date"))
+        logged = rows.withColumn("batch", F.lit(version).cast("long"))
+        logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "data_timestamp", "batch"
+        ).parquet(log_root)
+        touched = rows.select(F.col("data_timestamp").alias("_d"), F.col("mode").alias("_m")).distinct()
+        dates = [r["_d"] for r in touched.select("_d").distinct().collect()]
         previous = _previous(state, "median_by_mode", version)
-        if previous is not None:
-            shifted = touched.select(F.date_add(F.col("_d"), R.RATE_SHIFT_DAYS).alias("_d"), "_m")
-            keep_on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode_type").eqNullSafe(F.col("_m"))
-            fresh = previous.join(shifted, keep_on, "left_anti").unionByName(fresh)
+        if dates:
+            history = _touched_rate_log(spark, log_root, logged.schema, dates, version)
+            on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode").eqNullSafe(F.col("_m"))
+            current = latest_rows(history.join(touched, on, "left_semi"), RATE_KEY, RATE_ORDER)
+            fresh = R.segment_medians(R.with_segments(R.prepare_rates(current, after)), ["mode_type"], ordered=False)
+            if previous is not None:
+                shifted = touched.select(F.date_add(F.col("_d"), R.RATE_SHIFT_DAYS).alias("_d"), "_m")
+                keep_on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode_type").eqNullSafe(F.col("_m"))
+                fresh = previous.join(shifted, keep_on, "left_anti").unionByName(fresh)
+        elif previous is not None:
+            fresh = previous
+        else:
+            schema = "data_timestamp date, mode_type string, fuel_rpm double"
+            fresh = spark.createDataFrame([], schema)
         state.stage("median_by_mode", fresh, version)
 
     return _run_batches(spark, source, state_root, handle, trigger)

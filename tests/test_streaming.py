@@ -81,6 +81,27 @@ def test_rate_median_stream_updates_only_touched_groups(spark, sf0001, scratch_d
     _same(final, R.rate_median_by_mode(spark, sf0001), 2)
 
 
+def test_rate_median_stream_resumes_and_reads_only_its_log(spark, sf0001, scratch_dir):
+    raw = read_rates(spark, sf0001)
+    batches = _split_by_time(raw, "published_at", 3, os.path.join(scratch_dir, "parts"))
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    root = os.path.join(scratch_dir, "state")
+    for i, b in enumerate(batches[:2]):
+        _move_part_files(b, feed, f"b{i}")
+    streams.maintain_rate_medians(spark, streams.stream_table(spark, feed, "*.parquet", raw.schema, 1), root).awaitTermination()
+    assert VersionedState(spark, root).last_commit()["version"] == 2
+    _move_part_files(batches[2], feed, "b2")
+    streams.maintain_rate_medians(spark, streams.stream_table(spark, feed, "*.parquet", raw.schema, 1), root).awaitTermination()
+    assert VersionedState(spark, root).last_commit()["version"] == 3
+    _same(VersionedState(spark, root).read("median_by_mode"), R.rate_median_by_mode(spark, sf0001), 2)
+    # The log holds each publication after the study start once, under its date and batch.
+    log = spark.read.parquet(os.path.join(root, streams.RATE_LOG))
+    after = raw.where(F.col("data_timestamp") > F.lit(R.RATE_AFTER).cast("date"))
+    assert log.count() == after.count()
+    assert {r["batch"] for r in log.select("batch").distinct().collect()} == {1, 2, 3}
+
+
 def test_price_stream_later_fetch_wins_in_any_arrival_order(spark, sf0001, scratch_dir):
     raw = read_payloads(spark, sf0001)
     # Newest fetches arrive first.
