@@ -97,13 +97,13 @@ RATE_LOG = "rate_log"
 MAX_TOUCHED_DATES = 10_000
 
 
-def _touched_rate_log(spark: SparkSession, log_root: str, schema, dates, version: int) -> DataFrame:
-    """Every logged publication of the given dates from batches up to ``version``."""
+def _touched_rate_log(spark: SparkSession, log_root: str, schema, dates: list | None, version: int) -> DataFrame:
+    """Logged publications from batches up to ``version``: of the given dates, or all when ``dates`` is None."""
     reader = spark.read.schema(schema).option("basePath", log_root)
-    if len(dates) <= MAX_TOUCHED_DATES:
-        log = reader.parquet(*[f"{log_root}/data_timestamp={d.isoformat()}" for d in dates])
-    else:
+    if dates is None:
         log = reader.parquet(log_root)
+    else:
+        log = reader.parquet(*[f"{log_root}/data_timestamp={d.isoformat()}" for d in dates])
     return log.where(F.col("batch") <= F.lit(version)).drop("batch")
 
 
@@ -128,10 +128,11 @@ def maintain_rate_medians(
             "data_timestamp", "batch"
         ).parquet(log_root)
         touched = rows.select(F.col("data_timestamp").alias("_d"), F.col("mode").alias("_m")).distinct()
-        dates = [r["_d"] for r in touched.select("_d").distinct().collect()]
+        dates = [r["_d"] for r in touched.select("_d").distinct().limit(MAX_TOUCHED_DATES + 1).collect()]
         previous = _previous(state, "median_by_mode", version)
         if dates:
-            history = _touched_rate_log(spark, log_root, logged.schema, dates, version)
+            named = dates if len(dates) <= MAX_TOUCHED_DATES else None
+            history = _touched_rate_log(spark, log_root, logged.schema, named, version)
             on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode").eqNullSafe(F.col("_m"))
             current = latest_rows(history.join(touched, on, "left_semi"), RATE_KEY, RATE_ORDER)
             fresh = R.segment_medians(R.with_segments(R.prepare_rates(current, after)), ["mode_type"], ordered=False)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -67,7 +68,11 @@ def test_load_median_stream_survives_restart(spark, sf0001, scratch_dir):
     _same(final.select("data_timestamp", "mode_type", "fuel_rpm"), L.load_median_by_mode(spark, sf0001), 2)
 
 
-def test_rate_median_stream_updates_only_touched_groups(spark, sf0001, scratch_dir):
+@pytest.mark.parametrize("named_dates", [True, False])
+def test_rate_median_stream_updates_only_touched_groups(spark, sf0001, scratch_dir, monkeypatch, named_dates):
+    if not named_dates:
+        # Every batch then reads the whole log instead of its dates' folders.
+        monkeypatch.setattr(streams, "MAX_TOUCHED_DATES", 0)
     raw = read_rates(spark, sf0001)
     batches = _split_by_time(raw, "published_at", 3, os.path.join(scratch_dir, "parts"))
     feed = os.path.join(scratch_dir, "feed")
