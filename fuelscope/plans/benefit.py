@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from fuelscope.operators.quantiles import group_median
 from fuelscope.plans.loads import MAX_BROADCAST_WEEKS, SEGMENT_COLUMNS, LoadStudy
+from fuelscope.plans.rates import SEGMENT_COLUMNS as RATE_SEGMENT_COLUMNS
+from fuelscope.plans.rates import RateStudy
 
 
 def segment_long_form(segmented: DataFrame, columns: list[str]) -> DataFrame:
@@ -67,21 +69,15 @@ def national_rate_benefit(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.orderBy("segment_kind", "segment")
 
 
-def segment_spread(study: LoadStudy) -> DataFrame:
-    """Per segment kind and week: how far apart the segment medians lie, and from the national median.
+def spread_around_national(medians: DataFrame, national: DataFrame) -> DataFrame:
+    """Per segment kind and date: how far apart the segment medians lie, and from the national median.
 
-    Only known classes count (a load whose class is unknown belongs to no
-    segment a rate would be set for).  Columns: segment_kind, data_timestamp,
-    segments, min_rpm, max_rpm, spread, national_rpm, max_gap_to_national.
+    ``medians`` holds (segment_kind, data_timestamp, segment, fuel_rpm) and
+    ``national`` (data_timestamp, national_rpm).  Only known classes with a
+    median count (an unknown class is no segment a rate would be set for).
+    Columns: segment_kind, data_timestamp, segments, min_rpm, max_rpm, spread,
+    national_rpm, max_gap_to_national.
     """
-    from fuelscope.plans.reports import long_segment_medians
-
-    segmented = study.segmented
-    medians = long_segment_medians(segmented, SEGMENT_COLUMNS, study.rows_bound)
-    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=study.rows_bound)
-    # One row per study week, a bound set by the window.
-    if study.window.week_bound() <= MAX_BROADCAST_WEEKS:
-        national = F.broadcast(national)
     known = medians.where(F.col("segment").isNotNull() & F.col("fuel_rpm").isNotNull())
     rpm = F.col("fuel_rpm")
     return (
@@ -98,6 +94,38 @@ def segment_spread(study: LoadStudy) -> DataFrame:
     )
 
 
+def segment_spread(study: LoadStudy) -> DataFrame:
+    """Weekly spread of the load segment medians of each kind around the national weekly median."""
+    from fuelscope.plans.reports import long_segment_medians
+
+    segmented = study.segmented
+    medians = long_segment_medians(segmented, SEGMENT_COLUMNS, study.rows_bound)
+    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=study.rows_bound)
+    # One row per study week, a bound set by the window.
+    if study.window.week_bound() <= MAX_BROADCAST_WEEKS:
+        national = F.broadcast(national)
+    return spread_around_national(medians, national)
+
+
+def rate_segment_spread(study: RateStudy) -> DataFrame:
+    """Spread of the published-rate segment medians of each kind around the national median of each date.
+
+    Publication dates have no end, so the per-date national table is left to
+    the planner's runtime size check rather than broadcast by hint.
+    """
+    from fuelscope.plans.reports import long_segment_medians
+
+    segmented = study.segmented
+    medians = long_segment_medians(segmented, RATE_SEGMENT_COLUMNS)
+    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm")
+    return spread_around_national(medians, national)
+
+
 def segment_spread_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly spread of the segment medians of each kind beside the national weekly median."""
     return segment_spread(LoadStudy.from_path(spark, base_dir)).orderBy("segment_kind", "data_timestamp")
+
+
+def rate_segment_spread_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per publication date, the spread of published-rate segment medians around the national median."""
+    return rate_segment_spread(RateStudy.from_path(spark, base_dir)).orderBy("segment_kind", "data_timestamp")

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the national rate reports return."""
 
 from fuelscope.plans.loads_sql import PREPARED_LOADS_CTES
+from fuelscope.plans.rates_sql import PREPARED_RATES_CTES
 
 SEGMENT_SPREAD_BY_WEEK_SQL = (
     "with " + PREPARED_LOADS_CTES + """,
@@ -21,3 +22,23 @@ from load_medians m join national n on m.data_timestamp = n.data_timestamp
 where m.segment is not null and m.fuel_rpm is not null
 group by m.segment_kind, m.data_timestamp"""
 )
+
+RATE_SEGMENT_SPREAD_BY_DATE_SQL = (
+    "with " + PREPARED_RATES_CTES + """,
+rate_medians as (
+    select 'mode' as segment_kind, data_timestamp, mode_type as segment, median(fuel_rpm) as fuel_rpm
+    from segmented_rates group by all
+    union all select 'padd', data_timestamp, PADD_type, median(fuel_rpm) from segmented_rates group by all
+    union all select 'region', data_timestamp, lane_region, median(fuel_rpm) from segmented_rates group by all
+    union all select 'haul', data_timestamp, LOH_type, median(fuel_rpm) from segmented_rates group by all
+),
+national as (
+    select data_timestamp, median(fuel_rpm) as national_rpm from segmented_rates group by all
+)
+select m.segment_kind, m.data_timestamp, count(*) as segments,
+    min(m.fuel_rpm) as min_rpm, max(m.fuel_rpm) as max_rpm, max(m.fuel_rpm) - min(m.fuel_rpm) as spread,
+    max(n.national_rpm) as national_rpm, max(abs(m.fuel_rpm - n.national_rpm)) as max_gap_to_national
+from rate_medians m join national n on m.data_timestamp = n.data_timestamp
+where m.segment is not null and m.fuel_rpm is not null
+group by m.segment_kind, m.data_timestamp"""
+)

@@ -93,6 +93,7 @@ CASES = {
     "lane_load_vs_rate": (reports.lane_load_vs_rate, reports_sql.LANE_LOAD_VS_RATE_SQL),
     "data_quality_report": (quality.data_quality_report, quality_sql.DATA_QUALITY_REPORT_SQL),
     "segment_spread_by_week": (benefit.segment_spread_by_week, benefit_sql.SEGMENT_SPREAD_BY_WEEK_SQL),
+    "rate_segment_spread_by_date": (benefit.rate_segment_spread_by_date, benefit_sql.RATE_SEGMENT_SPREAD_BY_DATE_SQL),
     "load_study_incremental": (incremental.load_study_incremental, reports_sql.LOAD_FUEL_STUDY_SQL),
     "load_weekly_median_stream": (streams.load_weekly_median_stream, loads_sql.LOAD_MEDIAN_BY_MODE_SQL),
     "rate_median_stream": (streams.rate_median_stream, rates_sql.RATE_MEDIAN_BY_MODE_SQL),
@@ -110,6 +111,7 @@ ODD_CASES = [
     "load_quarantine",
     "rate_quarantine",
     "segment_spread_by_week",
+    "rate_segment_spread_by_date",
 ]
 
 
