@@ -125,3 +125,26 @@ def test_report_matches_reference_sql(spark, sf0001, name):
 def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, odd_dir), odd_dir, sql)
+
+
+# Reports whose exact ranks and medians take the bucketed path once groups
+# outgrow one task; run here with that limit at zero so every group is bucketed.
+BUCKETED_CASES = [
+    "load_prepare",
+    "load_percent_rank",
+    "load_trim_cutoffs",
+    "load_median_by_mode",
+    "load_median_by_region",
+    "rate_median_by_mode_and_padd",
+    "origin_volume_by_week",
+    "load_distributions",
+]
+
+
+@pytest.mark.parametrize("name", BUCKETED_CASES)
+def test_bucketed_path_matches_reference_sql(spark, sf0001, monkeypatch, name):
+    from fuelscope.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "TASK_ROWS_LIMIT", 0)
+    fn, sql = CASES[name]
+    assert_same_rows(fn(spark, sf0001), sf0001, sql)
