@@ -35,3 +35,29 @@ def test_bucketed_quantiles_never_use_a_single_partition_window(spark):
 def test_week_labels_join_is_broadcast(spark, sf0001):
     text = _plan(L.load_prepare(spark, sf0001))
     assert "BroadcastHashJoin" in text
+
+
+def test_superseded_rows_with_a_hot_load_match_brute_force(spark):
+    import datetime as dt
+
+    from fuelscope.plans.quality import superseded_rows
+
+    base = dt.datetime(2021, 3, 1)
+    rows = []
+    # Load 1 holds most rows: many versions, repeated copies and two distinct rows at its latest time.
+    for i in range(300):
+        rows.append((1, base + dt.timedelta(hours=i % 40), float(i % 7)))
+    rows.append((1, base + dt.timedelta(hours=39), 99.0))
+    for load in range(2, 20):
+        for v in range(load % 4 + 1):
+            rows.append((load, base + dt.timedelta(days=v), 1.0))
+            rows.append((load, base + dt.timedelta(days=v), 1.0))
+    df = spark.createDataFrame(rows, "load_id long, recorded_at timestamp, fuel_charge_amount double")
+    distinct = df.groupBy(*df.columns).count()
+    got = superseded_rows(distinct).first()["superseded"]
+    unique = set(rows)
+    latest = {}
+    for load, at, _ in unique:
+        latest[load] = max(latest.get(load, at), at)
+    expected = sum(1 for load, at, _ in unique if at < latest[load])
+    assert got == expected
