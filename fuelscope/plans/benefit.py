@@ -7,6 +7,10 @@ sums the fuel charge each rate implies over the segment's miles and measures
 how closely each rate tracks the loads' actual cost per mile.  A positive
 benefit means the segment's own rates would have charged more than the
 national rate.
+
+The spread reports look at the same question week by week: how far apart the
+segment medians of each kind lie, and how far the furthest one sits from the
+national median, for loads and for published rates.
 """
 
 from __future__ import annotations
