@@ -54,9 +54,9 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
 def _fits_in_task(df: DataFrame, keys: Sequence[str], limit: int | None, rows_bound: int | None = None) -> bool:
     """Whether every group of ``keys`` fits in one task.
 
-    ``rows_bound`` is a proven upper bound on the rows of ``df`` (an exact count
-    taken by an earlier job); when it is already within the limit, no size check
-    runs.
+    ``rows_bound`` is a proven upper bound on the rows of any one group (the
+    exact row count of ``df`` taken by an earlier job is one); when it is
+    already within the limit, no size check runs.
     """
     cap = TASK_ROWS_LIMIT if limit is None else limit
     if rows_bound is not None and rows_bound <= cap:
@@ -135,8 +135,8 @@ def group_quantiles(
 
     Groups that all fit in one task go through Spark's exact ``percentile``;
     otherwise the bucketed path spreads every group over balanced buckets.
-    ``rows_bound``, a known upper bound on the rows of ``df``, spares the size
-    check when it alone proves that every group fits.
+    ``rows_bound``, a known upper bound on the rows of any one group, spares
+    the size check when it alone proves that every group fits.
     """
     if _fits_in_task(df, keys, max_task_rows, rows_bound):
         return df.groupBy(*keys).agg(

@@ -37,11 +37,12 @@ def national_rate_benefit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per segment: charge at the segment's weekly rate versus at one national weekly rate."""
     study = LoadStudy.from_path(spark, base_dir)
     segmented = study.segmented.withColumn("mode_type", F.col("mode_short"))
-    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=study.rows_bound)
+    bound = study.weekly_rows_bound
+    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=bound)
     long_form = segment_long_form(segmented, ["data_timestamp", "fuel_rpm", "effective_miles"])
-    # Each (kind, week, class) group holds rows of one kind, so the load count bounds it.
+    # Each (kind, week, class) group holds loads of one week, so the weekly bound holds for it.
     seg_rates = group_median(
-        long_form, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", "segment_rpm", rows_bound=study.rows_bound
+        long_form, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", "segment_rpm", rows_bound=bound
     )
     keys = ["segment_kind", "data_timestamp", "segment"]
     seg_side = seg_rates.select([F.col(k).alias(f"_{k}") for k in keys] + ["segment_rpm"])
@@ -102,8 +103,9 @@ def spread_around_national(medians: DataFrame, national: DataFrame) -> DataFrame
 def segment_spread(study: LoadStudy) -> DataFrame:
     """Weekly spread of the load segment medians of each kind around the national weekly median."""
     segmented = study.segmented
-    medians = long_segment_medians(segmented, SEGMENT_COLUMNS, study.rows_bound)
-    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=study.rows_bound)
+    bound = study.weekly_rows_bound
+    medians = long_segment_medians(segmented, SEGMENT_COLUMNS, bound)
+    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=bound)
     # One row per study week, a bound set by the window.
     if study.window.week_bound() <= MAX_BROADCAST_WEEKS:
         national = F.broadcast(national)

@@ -26,6 +26,7 @@ from fuelscope.functions.money import per_mile
 from fuelscope.functions.segments import haul_class, lane_region, mode_label, padd_class, zip_region
 from fuelscope.functions.zips import zip1_text, zip3_code
 from fuelscope.operators.checkpointing import materialize
+from fuelscope.operators import quantiles
 from fuelscope.operators.quantiles import group_median, percent_ranks
 from fuelscope.operators.trimming import TrimCutoffs, trim, trim_cutoffs, trim_cutoffs_frame
 from fuelscope.sources.tables import read_loads
@@ -166,8 +167,8 @@ def segment_medians(
 ) -> DataFrame:
     """Exact median fuel_rpm per data_timestamp and the given segment columns.
 
-    ``rows_bound`` is a known upper bound on the rows of ``segmented``, such as
-    the kept count of the trim.
+    ``rows_bound`` is a known upper bound on the rows of any one group, such as
+    the kept count of the trim or the most loads of any week.
     """
     med = group_median(segmented, ["data_timestamp", *segments], "fuel_rpm", rows_bound=rows_bound)
     out = med.select("data_timestamp", *segments, "fuel_rpm")
@@ -189,6 +190,7 @@ class LoadStudy:
         self._current = current
         self._prep: PreparedLoads | None = None
         self._segmented: DataFrame | None = None
+        self._week_max: int | None = None
 
     @classmethod
     def from_path(cls, spark: SparkSession, base_dir: str, window: LoadWindow = LoadWindow()) -> LoadStudy:
@@ -221,13 +223,29 @@ class LoadStudy:
         """Exact number of prepared loads, counted by the trim; it bounds every group of them."""
         return self.prep.cutoffs.n_kept
 
+    @property
+    def weekly_rows_bound(self) -> int:
+        """A bound on the prepared loads of any group keyed by the week label.
+
+        Each data_timestamp labels exactly one week, so the most valid loads of
+        any week bounds such a group.  That figure comes from the small label
+        table and is only looked up when the kept count alone does not show
+        that every group fits in one task.
+        """
+        kept = self.rows_bound
+        if kept <= quantiles.TASK_ROWS_LIMIT:
+            return kept
+        if self._week_max is None:
+            self._week_max = int(self.prep.labels.agg(F.max("loads")).first()[0] or 0)
+        return min(kept, self._week_max)
+
     def medians(self, kind: str, ordered: bool = True) -> DataFrame:
         """Weekly medians of one segment kind: mode, padd, region or haul."""
-        return segment_medians(self.segmented, [SEGMENT_COLUMNS[kind]], ordered, self.rows_bound)
+        return segment_medians(self.segmented, [SEGMENT_COLUMNS[kind]], ordered, self.weekly_rows_bound)
 
     def mode_and_medians(self, segment: str) -> DataFrame:
         """Weekly medians per short mode name within each class of the ``segment`` column."""
-        return mode_and_segment_medians(self.segmented, segment, self.rows_bound)
+        return mode_and_segment_medians(self.segmented, segment, self.weekly_rows_bound)
 
 
 # Queries over a folder of stored tables.
@@ -424,7 +442,7 @@ def origin_volume_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     study = LoadStudy.from_path(spark, base_dir)
     prepared = study.prepared
     counts = prepared.groupBy("data_timestamp", "origin_zip3").agg(F.count(F.lit(1)).cast("long").alias("loads"))
-    med = group_median(prepared, ["data_timestamp", "origin_zip3"], "fuel_rpm", rows_bound=study.rows_bound)
+    med = group_median(prepared, ["data_timestamp", "origin_zip3"], "fuel_rpm", rows_bound=study.weekly_rows_bound)
     joined = counts.join(
         med, counts["data_timestamp"].eqNullSafe(med["data_timestamp"]) & counts["origin_zip3"].eqNullSafe(med["origin_zip3"])
     ).select(counts["data_timestamp"], counts["origin_zip3"], "loads", "fuel_rpm")

@@ -53,7 +53,7 @@ class Comparisons:
             return long_segment_medians(
                 self.study.segmented,
                 {k: self.segment_column(k) for k in kinds},
-                getattr(self.study, "rows_bound", None),
+                getattr(self.study, "weekly_rows_bound", None),
             )
         parts = [
             self.study.medians(k, ordered=False).select(
@@ -107,8 +107,8 @@ def long_segment_medians(segmented: DataFrame, columns: dict[str, str], rows_bou
 
     Each row is repeated once per kind with its class as ``segment``, and one
     exact median runs over (segment_kind, data_timestamp, segment).  A group
-    holds rows of one kind only, so a bound on the rows of ``segmented`` bounds
-    every group.
+    holds rows of one kind and one date only, so a bound on the rows of any
+    date of ``segmented`` bounds every group.
     """
     kinds = F.array(
         *[F.struct(F.lit(k).alias("segment_kind"), F.col(c).cast("string").alias("segment")) for k, c in columns.items()]
@@ -347,7 +347,7 @@ def unmatched_load_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     study = L.LoadStudy.from_path(spark, base_dir)
     band = band_for(price_series(read_payloads(spark, base_dir)), read_scenarios(spark, base_dir), LOAD_START, LOAD_END)
     dates = band.select(F.col("ds").alias("data_timestamp")).distinct()
-    meds = long_segment_medians(study.segmented, L.SEGMENT_COLUMNS, study.rows_bound)
+    meds = long_segment_medians(study.segmented, L.SEGMENT_COLUMNS, study.weekly_rows_bound)
     return meds.join(dates, "data_timestamp", "left_anti").select(
         "segment_kind", "data_timestamp", "segment", "fuel_rpm", iso_weekday(F.col("data_timestamp")).alias("weekday")
     )

@@ -67,7 +67,7 @@ def write_load_study(
     medians = {
         k: sink(
             f"load_median_{k}",
-            L.segment_medians(segmented, [L.SEGMENT_COLUMNS[k]], ordered=False, rows_bound=study.rows_bound),
+            L.segment_medians(segmented, [L.SEGMENT_COLUMNS[k]], ordered=False, rows_bound=study.weekly_rows_bound),
         )
         for k in KINDS
     }

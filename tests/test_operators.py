@@ -219,3 +219,22 @@ def test_log_histogram_median_within_one_percent(spark):
         xs = [float(v) for i, v in enumerate(vals) if (g == "g") == bool(i % 4)]
         exact = _quantile(xs, 0.5)
         assert abs(got[g] - exact) <= 0.01 * exact
+
+
+def test_weekly_bound_spares_the_check_when_every_week_fits(spark, sf0001, monkeypatch):
+    from fuelscope.operators import quantiles
+    from fuelscope.plans import loads as L
+
+    expected = {(r["data_timestamp"], r["mode_type"]): r["fuel_rpm"] for r in L.load_median_by_mode(spark, sf0001).collect()}
+    study = L.LoadStudy.from_path(spark, sf0001)
+    weeks = study.prep.labels.collect()
+    most = max(r["loads"] for r in weeks)
+    # A limit between the largest week and the kept count: only the weekly bound proves the groups fit.
+    monkeypatch.setattr(quantiles, "TASK_ROWS_LIMIT", most)
+    assert study.rows_bound > most
+    checks = []
+    monkeypatch.setattr(quantiles, "largest_group", lambda frame, keys: checks.append(keys) or 0)
+    assert study.weekly_rows_bound == most
+    got = {(r["data_timestamp"], r["mode_type"]): r["fuel_rpm"] for r in study.medians("mode").collect()}
+    assert checks == []
+    assert got == expected
