@@ -37,6 +37,27 @@ def test_week_labels_join_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in text
 
 
+def test_bounded_weekly_tables_are_broadcast_by_the_reports_themselves(spark, sf0001):
+    from fuelscope.plans import benefit
+
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        # With automatic broadcasts off, only the reports' own bounded broadcasts remain.
+        for k in keys:
+            spark.conf.set(k, "-1")
+        # Week labels, segment medians and national medians.
+        assert _plan(benefit.national_rate_benefit(spark, sf0001)).count("BroadcastHashJoin") >= 3
+        # Week labels and national medians.
+        assert _plan(benefit.segment_spread_by_week(spark, sf0001)).count("BroadcastHashJoin") >= 2
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def test_superseded_rows_with_a_hot_load_match_brute_force(spark):
     import datetime as dt
 
