@@ -1,35 +1,32 @@
-"""Cutting lineage to reliable storage between jobs that reuse a table."""
+"""Storing intermediate tables that several jobs read."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, if the cluster names one.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables, which every executor can reach.
 
-    Uses the context's folder when set, otherwise ``spark.checkpoint.dir`` from
-    the session configuration.  Returns None when neither is set.
+    It is the context's checkpoint folder, named by ``spark.checkpoint.dir``.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back from there.
+    """Write ``df`` once as Parquet to the shared folder and read it back from there.
 
-    Later jobs over the result read the stored copy instead of repeating the
-    scan and shuffles behind it, and lost executors cannot force that work to be
-    redone.  Without a checkpoint folder the plan is returned unchanged and each
-    job recomputes it.
+    Later jobs read only the columns they need, and a lost executor never forces
+    the work behind the table to be redone.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
+    path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

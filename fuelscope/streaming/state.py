@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelscope.operators.checkpointing import checkpoint_dir
+from fuelscope.operators.checkpointing import shared_folder
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -31,10 +31,7 @@ COMMIT_SCHEMA = T.StructType(
 
 def new_state_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's state inside the session's shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder to keep job state")
-    return f"{base.rstrip('/')}/fuelscope-state/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/fuelscope-state/{name}-{uuid.uuid4().hex}"
 
 
 class VersionedState:
@@ -54,7 +51,9 @@ class VersionedState:
         """The newest commit (version, committed_at, watermark), or None before the first."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_path())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return log.orderBy(F.col("version").desc()).limit(1).first()
 
