@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelscope.llm.texts import documents
+from fuelscope.operators.checkpointing import materialize
 
 SAMPLES = 16
+DRAWS_AT_ONCE = 4
 BLOCK_BITS = 8  # ids that differ only in so many low bits share a block
 SUPER_BITS = 12
 NO_ID = -(2**63)  # stands for a null id
@@ -34,26 +36,27 @@ def _uniform(bits: Column, part: int) -> Column:
 
 
 def sample_ranks(terms: DataFrame, term: str, weight: str) -> DataFrame:
-    """``terms`` with ``rank_0`` to ``rank_n``, the log rank of the term in every draw."""
-    draws = range(SAMPLES)
+    """``terms`` once for each ``turn``, with ``rank_0`` to ``rank_n``, the term's log ranks in the draws of the turn.
+
+    A turn takes few draws at once, so that Spark compiles their expressions to machine code.
+    """
+    draws = range(DRAWS_AT_ONCE)
+    turns = F.explode(F.array(*[F.lit(i) for i in range(SAMPLES // DRAWS_AT_ONCE)])).alias("turn")
     log_weight = F.log(F.col(weight).cast("double")).alias("_log")
-    hashed = terms.select(
-        "*", log_weight, *[F.xxhash64(F.col(term), F.lit(i)).alias(f"_a{i}") for i in draws], *[F.xxhash64(F.col(term), F.lit(-1 - i)).alias(f"_b{i}") for i in draws]
-    )
-    drawn = hashed.select(
-        *terms.columns,
-        "_log",
-        *[(-F.log(_uniform(F.col(f"_a{i}"), 0) * _uniform(F.col(f"_a{i}"), 2))).alias(f"_r{i}") for i in draws],
-        *[F.log(-F.log(_uniform(F.col(f"_b{i}"), 0) * _uniform(F.col(f"_b{i}"), 2))).alias(f"_c{i}") for i in draws],
-        *[_uniform(F.xxhash64(F.col(f"_a{i}")), 1).alias(f"_s{i}") for i in draws],
+    hashed = terms.select("*", log_weight, turns).select(
+        "*", *[F.xxhash64(F.col(term), F.col("turn"), F.lit(i)).alias(f"_a{i}") for i in draws]
     )
+    rehashed = hashed.select("*", *[F.xxhash64(f"_a{i}").alias(f"_b{i}") for i in draws])
+    # The product of two uniform numbers gives a gamma variate of shape 2.
+    drawn = rehashed.select("*", *[(-F.log(_uniform(F.col(f"_a{i}"), 0) * _uniform(F.col(f"_a{i}"), 2))).alias(f"_r{i}") for i in draws])
 
     def rank(i: int) -> Column:
-        r, shift = F.col(f"_r{i}"), F.col(f"_s{i}")
+        r, bits = F.col(f"_r{i}"), F.col(f"_b{i}")
+        shift = _uniform(F.xxhash64(bits), 1)
         level = F.floor(F.col("_log") / r + shift)
-        return F.col(f"_c{i}") - r * (level - shift + 1)
+        return F.log(-F.log(_uniform(bits, 0) * _uniform(bits, 2))) - r * (level - shift + 1)
 
-    return drawn.select(*terms.columns, *[rank(i).alias(f"rank_{i}") for i in draws])
+    return drawn.select(*terms.columns, "turn", *[rank(i).alias(f"rank_{i}") for i in draws])
 
 
 def word_terms(text: Column) -> Column:
@@ -68,8 +71,10 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     """
     terms = texts.select(*keys, F.explode(word_terms(F.col(text))).alias("_term"))
     counted = terms.groupBy(*keys, "_term").agg(F.count("*").alias("_weight"))
-    least = sample_ranks(counted, "_term", "_weight").groupBy(*keys).agg(*[F.min(f"rank_{i}").alias(f"m{i}") for i in range(SAMPLES)])
-    return least.select(*keys, F.array(*[f"m{i}" for i in range(SAMPLES)]).alias("samples"))
+    draws = range(DRAWS_AT_ONCE)
+    least = sample_ranks(counted, "_term", "_weight").groupBy(*keys, "turn").agg(*[F.min(f"rank_{i}").alias(f"m{i}") for i in draws])
+    every = [F.min(F.when(F.col("turn") == turn, F.col(f"m{i}"))) for turn in range(SAMPLES // DRAWS_AT_ONCE) for i in draws]
+    return least.groupBy(*keys).agg(*[m.alias(f"m{i}") for i, m in enumerate(every)]).select(*keys, F.array(*[f"m{i}" for i in range(SAMPLES)]).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -82,28 +87,23 @@ def as_text(samples: Column) -> Column:
     return F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(F.xxhash64(x).bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
 
 
-def in_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text) in blocks of neighbouring ids, each followed by the first document of the next block.
+def with_next(rows: DataFrame, value: str) -> DataFrame:
+    """``rows`` (block, nth, ...) with ``next``, the ``value`` of the row that follows; the first follows the last.
 
-    Rows get ``block``, ``guest`` (whether the row belongs to the next block) and
-    ``nth`` (its place in the block).  After the last block comes the first one.  The next
-    block is looked up in two steps, so no task orders all blocks.
+    Inside a block a window looks ahead.  Only the first row of each block travels, to
+    the block before it, which is found in two steps so that no task orders all blocks.
     """
-    block = F.shiftright("id", BLOCK_BITS)
-    blocks = docs.groupBy(block.alias("block")).agg(F.min("id").alias("first")).withColumn("_super", F.shiftright("block", SUPER_BITS))
-    supers = blocks.groupBy("_super").agg(F.min("first").alias("_first"))
+    firsts = rows.where("nth = 1").select("block", F.col(value).alias("_value"))
+    blocks = firsts.select("block", F.shiftright("block", SUPER_BITS).alias("_super"))
     ordered = Window.orderBy("_super")
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    supers = blocks.groupBy("_super").agg(F.min("block").alias("_first"))
     after = supers.select("_super", F.coalesce(F.lead("_first").over(ordered), F.first("_first").over(everything)).alias("_after"))
-    following = F.lead("first").over(Window.partitionBy("_super").orderBy("block"))
-    guests = blocks.join(after, "_super").select("block", F.coalesce(following, F.col("_after")).alias("id"))
-    own = docs.select(block.alias("block"), F.lit(False).alias("guest"), "id", "text")
-    both = own.unionByName(docs.join(guests, "id").select("block", F.lit(True).alias("guest"), "id", "text"))
-    return both.repartition("block").withColumn("nth", F.row_number().over(_in_block()))
-
-
-def _in_block():
-    return Window.partitionBy("block").orderBy("guest", "id", F.xxhash64("text"))
+    following = F.coalesce(F.lead("block").over(Window.partitionBy("_super").orderBy("block")), F.col("_after"))
+    chain = blocks.join(after, "_super").select(F.col("block").alias("_from"), following.alias("block"))
+    guests = chain.join(firsts, "block").select(F.col("_from").alias("block"), "_value")
+    ahead = rows.withColumn("_ahead", F.lead(value).over(Window.partitionBy("block").orderBy("nth")))
+    return ahead.join(guests, "block").withColumn("next", F.coalesce("_ahead", "_value")).drop("_ahead", "_value")
 
 
 def edited_fingerprints(df: DataFrame) -> DataFrame:
@@ -113,27 +113,27 @@ def edited_fingerprints(df: DataFrame) -> DataFrame:
     by doc_id and from the last to the first.  A null text counts as empty; empty
     texts are alike.  Other columns are left out.
     """
-    docs = df.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    key = F.coalesce("doc_id", F.lit(NO_ID))
+    docs = df.select(F.shiftright(key, BLOCK_BITS).alias("block"), key.alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    in_block = Window.partitionBy("block").orderBy("id", F.xxhash64("text"))
+    placed = docs.repartition("block").withColumn("nth", F.row_number().over(in_block))
     half = F.floor(F.length("text") / 2).cast("int")
-    following = F.coalesce(F.lead("text").over(_in_block()), F.lit(""))
-    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr(following, F.lit(1), half))
-    rows = in_blocks(docs).withColumn("edited", edited)
-    versions = rows.select("block", "nth", F.explode(F.array(F.struct(F.lit(0).alias("v"), "text"), F.struct(F.lit(1).alias("v"), F.col("edited").alias("text")))).alias("_v"))
-    prints = fingerprints(versions.select("block", "nth", "_v.v", "_v.text"), ["block", "nth", "v"], "text")
-    both = prints.groupBy("block", "nth").agg(
-        F.max(F.when(F.col("v") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("v") == 1, F.col("samples"))).alias("changed")
-    )
-    facts = rows.select("block", "nth", "guest", "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    near = F.lead("own").over(Window.partitionBy("block").orderBy("nth"))
-    joined = facts.join(both, ["block", "nth"]).withColumn("next", near)
-    return joined.where(~F.col("guest")).select(
+    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next", F.lit(1), half))
+    rows = with_next(placed, "text").select("block", "nth", "id", "text", edited.alias("edited"))
+    both = F.array(F.struct(F.lit(0).alias("v"), "text"), F.struct(F.lit(1).alias("v"), F.col("edited").alias("text")))
+    versions = rows.select("block", "nth", F.explode(both).alias("_v")).select("block", "nth", "_v.v", "_v.text")
+    prints = materialize(fingerprints(versions, ["block", "nth", "v"], "text"))
+    own = with_next(prints.where("v = 0").drop("v"), "samples")
+    changed = prints.where("v = 1").select("block", "nth", F.col("samples").alias("changed"))
+    facts = rows.select("block", "nth", "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    return facts.join(own, ["block", "nth"]).join(changed, ["block", "nth"]).select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         "n_chars",
         "edited_sha256",
-        as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("samples")).alias("fingerprint"),
         as_text(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
+        likeness(F.col("samples"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("samples"), F.col("next")).alias("near_next"),
     )
 
 
