@@ -5,7 +5,7 @@ from fuelscope.operators.boxstats import box_stats
 from fuelscope.operators.compare import compare_to_band, trend_points
 from fuelscope.operators.fit import implied_surcharge_fit
 from fuelscope.operators.checkpointing import materialize, shared_folder
-from fuelscope.operators.quantiles import group_median, group_quantiles, percent_ranks, value_positions
+from fuelscope.operators.quantiles import group_median, group_quantiles, percent_ranks
 from fuelscope.operators.series import forward_mean, series_gaps
 from fuelscope.operators.trimming import TrimCutoffs, trim, trim_cutoffs, trim_cutoffs_frame
 
@@ -29,5 +29,4 @@ __all__ = [
     "trim",
     "trim_cutoffs",
     "trim_cutoffs_frame",
-    "value_positions",
 ]

@@ -1,210 +1,100 @@
 """Exact ranks and quantiles that stay balanced however skewed the data is.
 
-Spark's ``percent_rank() over (order by x)`` moves every row into one task, and
-``percentile``/``median`` keep all distinct values of a group in one task's
-memory.  Both break when one group (or the whole table) is huge.  The
-operators here compute the same exact answers from the *distinct values with
-their counts*:
-
-1. Count rows per (group, value).  Partial aggregation collapses repeated
-   values before the shuffle, so a hot value costs one row.
-2. Range-partition those (group, value) rows into buckets of similar size.  A
-   big group is cut into many buckets; several small groups share one.
-3. Total each (bucket, group) and take running totals over that small table:
-   the number of a group's rows that lie in earlier buckets.
-4. Within each bucket, a running sum over values gives every distinct value's
-   position range in its group, exactly.
-
-No task ever holds more than one bucket.
-
-When a cheap size check shows that every group fits comfortably in one task
-(at most ``TASK_ROWS_LIMIT`` rows), the same answers come from Spark's own
-exact aggregates in a single shuffle instead; beyond that the bucketed path
-takes over.  Both paths are exact.
+Rows are first counted per group and distinct value, so a hot value costs one row.
+Each value belongs to a bucket that is a fixed, order-keeping function of the value.
+Rows per group and bucket give running totals over a small table, and these tell
+which buckets hold a wanted position; only those are sorted.  No task holds a whole
+large group, and the answer is the same at every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_C = "_qc"  # rows holding a (group, value)
-_B = "_qb"  # range bucket
-_BT = "_qbt"  # a group's rows inside one bucket
-_OFF = "_qoff"  # a group's rows in earlier buckets
-_N = "_qn"  # a group's non-null rows
-_LO = "_qlo"  # a group's rows strictly below this value
+# Buckets for each step of e in the value; double precision bounds their number to a few million.
+BUCKETS_PER_STEP = 4096
 
-# Largest group (rows) that one task may hold for an exact quantile or rank.
-TASK_ROWS_LIMIT = 1_000_000
 
+def value_bucket(value: Column) -> Column:
+    """The bucket of a number: never smaller for a larger value; NaN comes last, as in sorting."""
+    number = value.cast("double")
+    scaled = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_STEP)
+    return F.when(F.isnan(number), F.lit(2**62)).otherwise(scaled)
 
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the biggest group of ``keys`` (one small aggregation job)."""
-    keys = list(keys)
-    if keys:
-        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows"))
-    else:
-        sizes = df.agg(F.count(F.lit(1)))
-    return int(sizes.first()[0] or 0)
 
+def _counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    counted = df.groupBy(*keys, value).agg(F.count(value).alias("_rows"))
+    return counted.withColumn("_bucket", value_bucket(F.col(value)))
 
-def _fits_in_task(df: DataFrame, keys: Sequence[str], limit: int | None, rows_bound: int | None = None) -> bool:
-    """Whether every group of ``keys`` fits in one task.
 
-    ``rows_bound`` is a proven upper bound on the rows of any one group (the
-    exact row count of ``df`` taken by an earlier job is one); when it is
-    already within the limit, no size check runs.
-    """
-    cap = TASK_ROWS_LIMIT if limit is None else limit
-    if rows_bound is not None and rows_bound <= cap:
-        return True
-    return largest_group(df, keys) <= cap
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def value_positions(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str] = (),
-    buckets: int | None = None,
-) -> DataFrame:
-    """One row per group and distinct value with its exact position in the group.
-
-    Columns: ``keys``, ``value``, ``_qc`` (rows with that value), ``_qlo`` (rows of
-    the group with a strictly smaller value) and ``_qn`` (non-null rows of the
-    group).  Null values keep a row with ``_qc`` 0, so a group whose values are
-    all null is still present, with ``_qn`` 0.
-    """
-    keys = list(keys)
-    counts = df.groupBy(*keys, value).agg(
-        F.sum(F.when(F.col(value).isNotNull(), F.lit(1)).otherwise(F.lit(0))).cast("long").alias(_C)
-    )
-    ranged = counts.repartitionByRange(_bucket_count(df, buckets), *keys, value).withColumn(
-        _B, F.spark_partition_id()
-    )
-    per_bucket = ranged.groupBy(_B, *keys).agg(F.sum(_C).alias(_BT))
-    # The offsets table is derived from ``ranged``; its keys get their own names
-    # so the join back is unambiguous.
-    okeys = [f"_qk{i}" for i in range(len(keys))]
-    group_order = Window.partitionBy(*keys).orderBy(_B)
-    offsets = per_bucket.select(
-        F.col(_B).alias("_qob"),
-        *[F.col(k).alias(o) for k, o in zip(keys, okeys)],
-        F.coalesce(F.sum(_BT).over(group_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .cast("long")
-        .alias(_OFF),
-        F.sum(_BT).over(Window.partitionBy(*keys)).cast("long").alias(_N),
-    )
-    cond = F.col(_B) == F.col("_qob")
-    for k, o in zip(keys, okeys):
-        cond = cond & F.col(k).eqNullSafe(F.col(o))
-    joined = ranged.join(offsets, cond, "inner").select(_B, *keys, value, _C, _OFF, _N)
-    within = Window.partitionBy(_B, *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return joined.select(
-        *keys,
-        value,
-        _C,
-        (F.col(_OFF) + F.coalesce(F.sum(_C).over(within), F.lit(0))).cast("long").alias(_LO),
-        _N,
+def _bucket_starts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and bucket: rows in it, rows of the group before it and in all."""
+    totals = counts.groupBy(*keys, "_bucket").agg(F.sum("_rows").alias("_held"))
+    order = Window.partitionBy(*keys).orderBy("_bucket")
+    return totals.select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        F.col("_bucket").alias("_at"),
+        "_held",
+        F.coalesce(F.sum("_held").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_held").over(Window.partitionBy(*keys)).alias("_all"),
     )
 
 
-def group_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probabilities: dict[str, float],
-    buckets: int | None = None,
-    max_task_rows: int | None = None,
-    rows_bound: int | None = None,
-) -> DataFrame:
+def _positions(counts: DataFrame, starts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Values in the buckets of ``starts`` with ``_below``, the group's rows with a smaller value."""
+    same = F.col("_bucket").eqNullSafe(F.col("_at"))
+    for i, key in enumerate(keys):
+        same = same & F.col(key).eqNullSafe(F.col(f"_key_{i}"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_before") + F.coalesce(F.sum("_rows").over(within), F.lit(0))
+    return counts.join(starts, same).select(*keys, value, "_rows", below.alias("_below"), "_all")
+
+
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: dict[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     For each name and probability p the result holds the value at position
     (n - 1) * p of the group's sorted non-null values, interpolating between
     neighbours, as ``percentile_cont`` does.  Nulls are ignored; a group whose
     values are all null is kept with null quantiles.  Null keys form groups.
-
-    Groups that all fit in one task go through Spark's exact ``percentile``;
-    otherwise the bucketed path spreads every group over balanced buckets.
-    ``rows_bound``, a known upper bound on the rows of any one group, spares
-    the size check when it alone proves that every group fits.
     """
-    if _fits_in_task(df, keys, max_task_rows, rows_bound):
-        return df.groupBy(*keys).agg(
-            *[F.percentile(F.col(value), F.lit(float(p))).alias(name) for name, p in probabilities.items()]
-        )
-    return bucketed_group_quantiles(df, keys, value, probabilities, buckets)
-
-
-def bucketed_group_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probabilities: dict[str, float],
-    buckets: int | None = None,
-) -> DataFrame:
-    """:func:`group_quantiles` over balanced buckets; no task holds more than one bucket."""
     keys = list(keys)
-    pos = value_positions(df, value, keys, buckets)
-    v, lo, c, n = F.col(value), F.col(_LO), F.col(_C), F.col(_N)
+    counts = _counts(df, keys, value)
+    places = {name: (F.col("_all") - 1).cast("double") * F.lit(float(p)) for name, p in probabilities.items()}
+    wanted = F.col("_all") == 0
+    for at in places.values():
+        wanted = wanted | ((F.ceil(at) >= F.col("_before")) & (F.floor(at) < F.col("_before") + F.col("_held")))
+    found = _positions(counts, _bucket_starts(counts, keys).where(wanted), keys, value)
     picks = []
-    for name, p in probabilities.items():
-        at = (n - 1).cast("double") * F.lit(float(p))
-        below, above = F.floor(at), F.ceil(at)
-        picks += [
-            F.max(F.when((lo <= below) & (below < lo + c), v)).alias(f"_lo_{name}"),
-            F.max(F.when((lo <= above) & (above < lo + c), v)).alias(f"_hi_{name}"),
-            F.max(at - below).alias(f"_fr_{name}"),
-        ]
-    agg = pos.groupBy(*keys).agg(*picks)
+    for name, at in places.items():
+        for side, place in (("low", F.floor(at)), ("high", F.ceil(at))):
+            holds = (F.col("_below") <= place) & (place < F.col("_below") + F.col("_rows"))
+            picks.append(F.max(F.when(holds, F.col(value))).alias(f"_{side}_{name}"))
+        picks.append(F.max(at - F.floor(at)).alias(f"_part_{name}"))
+    picked = found.groupBy(*keys).agg(*picks)
     out = [F.col(k) for k in keys]
     for name in probabilities:
-        a, b, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
-        out.append(F.when(fr == 0, a).otherwise(a + (b - a) * fr).alias(name))
-    return agg.select(*out)
-
-
-def group_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    alias: str | None = None,
-    max_task_rows: int | None = None,
-    rows_bound: int | None = None,
-) -> DataFrame:
+        low, high, part = (F.col(f"_{side}_{name}") for side in ("low", "high", "part"))
+        out.append(F.when(part == 0, low).otherwise(low + (high - low) * part).alias(name))
+    return picked.select(*out)
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group: the middle value or the mean of the two."""
-    return group_quantiles(df, keys, value, {alias or value: 0.5}, max_task_rows=max_task_rows, rows_bound=rows_bound)
+    return group_quantiles(df, keys, value, {alias or value: 0.5})
 
 
-def percent_ranks(df: DataFrame, value: str, buckets: int | None = None, max_task_rows: int | None = None) -> DataFrame:
+def percent_ranks(df: DataFrame, value: str) -> DataFrame:
     """Distinct values of ``value`` with their ascending percent rank over all rows.
 
     rank = (rows with a strictly smaller value) / (n - 1), 0 when n is 1; ties share
-    the rank.  Columns: ``value``, ``rows``, ``rank``, ``n``.  When all rows fit
-    in one task the running count runs in a single window over the distinct
-    values; otherwise over balanced buckets.
+    the rank.  Columns: ``value``, ``rows``, ``rank``, ``n``.
     """
-    rows = df.where(F.col(value).isNotNull())
-    if _fits_in_task(rows, (), max_task_rows):
-        counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias(_C))
-        ordered = Window.orderBy(value)
-        pos = counts.select(
-            value,
-            _C,
-            F.coalesce(F.sum(_C).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_LO),
-            F.sum(_C).over(Window.partitionBy()).alias(_N),
-        )
-    else:
-        pos = value_positions(rows, value, (), buckets)
-    n = F.col(_N)
-    rank = F.when(n > 1, F.col(_LO).cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
-    return pos.select(value, F.col(_C).alias("rows"), rank.alias("rank"), n.alias("n"))
+    counts = _counts(df.where(F.col(value).isNotNull()), [], value)
+    found = _positions(counts, _bucket_starts(counts, []), [], value)
+    n = F.col("_all")
+    rank = F.when(n > 1, F.col("_below").cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
+    return found.select(value, F.col("_rows").alias("rows"), rank.alias("rank"), n.alias("n"))

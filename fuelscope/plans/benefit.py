@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelscope.operators.quantiles import group_median
-from fuelscope.plans.loads import MAX_BROADCAST_WEEKS, SEGMENT_COLUMNS, LoadStudy
+from fuelscope.plans.loads import SEGMENT_COLUMNS, LoadStudy
 from fuelscope.plans.rates import SEGMENT_COLUMNS as RATE_SEGMENT_COLUMNS
 from fuelscope.plans.rates import RateStudy
 from fuelscope.plans.reports import long_segment_medians
@@ -37,12 +37,11 @@ def national_rate_benefit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per segment: charge at the segment's weekly rate versus at one national weekly rate."""
     study = LoadStudy.from_path(spark, base_dir)
     segmented = study.segmented.withColumn("mode_type", F.col("mode_short"))
-    bound = study.weekly_rows_bound
-    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=bound)
+    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm")
     long_form = segment_long_form(segmented, ["data_timestamp", "fuel_rpm", "effective_miles"])
     # Each (kind, week, class) group holds loads of one week, so the weekly bound holds for it.
     seg_rates = group_median(
-        long_form, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", "segment_rpm", rows_bound=bound
+        long_form, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", "segment_rpm"
     )
     keys = ["segment_kind", "data_timestamp", "segment"]
     seg_side = seg_rates.select([F.col(k).alias(f"_{k}") for k in keys] + ["segment_rpm"])
@@ -50,8 +49,7 @@ def national_rate_benefit(spark: SparkSession, base_dir: str) -> DataFrame:
     # few dozen classes), a bound set by the window, so they go to every task
     # instead of shuffling the loads by week, where one busy week or class would
     # land in a single task.
-    if study.window.week_bound() <= MAX_BROADCAST_WEEKS:
-        seg_side, national = F.broadcast(seg_side), F.broadcast(national)
+    seg_side, national = F.broadcast(seg_side), F.broadcast(national)
     with_seg = long_form.join(
         seg_side,
         F.col("segment_kind").eqNullSafe(F.col("_segment_kind"))
@@ -103,12 +101,10 @@ def spread_around_national(medians: DataFrame, national: DataFrame) -> DataFrame
 def segment_spread(study: LoadStudy) -> DataFrame:
     """Weekly spread of the load segment medians of each kind around the national weekly median."""
     segmented = study.segmented
-    bound = study.weekly_rows_bound
-    medians = long_segment_medians(segmented, SEGMENT_COLUMNS, bound)
-    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm", rows_bound=bound)
+    medians = long_segment_medians(segmented, SEGMENT_COLUMNS)
+    national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm")
     # One row per study week, a bound set by the window.
-    if study.window.week_bound() <= MAX_BROADCAST_WEEKS:
-        national = F.broadcast(national)
+    national = F.broadcast(national)
     return spread_around_national(medians, national)
 
 

@@ -26,7 +26,6 @@ from fuelscope.functions.money import per_mile
 from fuelscope.functions.segments import haul_class, lane_region, mode_label, padd_class, zip_region
 from fuelscope.functions.zips import zip1_text, zip3_code
 from fuelscope.operators.checkpointing import materialize
-from fuelscope.operators import quantiles
 from fuelscope.operators.quantiles import group_median, percent_ranks
 from fuelscope.operators.trimming import TrimCutoffs, trim, trim_cutoffs, trim_cutoffs_frame
 from fuelscope.sources.tables import read_loads
@@ -42,7 +41,6 @@ TRIM_LOW, TRIM_HIGH = 0.05, 0.95
 # Days from the latest ship date of a week to its report date (a Monday price date).
 LABEL_SHIFT_DAYS = 2
 # Above this many weeks the label table is no longer treated as small.
-MAX_BROADCAST_WEEKS = 100_000
 
 PREPARED_COLUMNS = [
     "load_id",
@@ -70,9 +68,7 @@ class LoadWindow:
     through: str = STUDY_THROUGH
     modes: tuple[str, ...] = STUDY_MODES
 
-    def week_bound(self) -> int:
-        days = (_dt.date.fromisoformat(self.through) - _dt.date.fromisoformat(self.after)).days
-        return days // 7 + 2
+
 
 
 def _positive(c: F.Column) -> F.Column:
@@ -114,12 +110,9 @@ def week_labels(valid: DataFrame, shift: int = LABEL_SHIFT_DAYS) -> DataFrame:
     return weeks.withColumn("data_timestamp", shift_days(F.col("latest_ship_date"), shift))
 
 
-def attach_labels(rows: DataFrame, labels: DataFrame, window: LoadWindow) -> DataFrame:
+def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add data_timestamp by week.  The label table has one row per week of the window."""
-    small = labels.select("week", "data_timestamp")
-    if window.week_bound() <= MAX_BROADCAST_WEEKS:
-        small = F.broadcast(small)
-    return rows.join(small, "week")
+    return rows.join(F.broadcast(labels.select("week", "data_timestamp")), "week")
 
 
 @dataclass
@@ -147,7 +140,7 @@ def prepare(
     valid = materialize(valid_loads(current, window))
     labels = week_labels(valid)
     cutoffs = trim_cutoffs(valid, "fuel_rpm", low, high)
-    kept = attach_labels(trim(valid, "fuel_rpm", cutoffs), labels, window)
+    kept = attach_labels(trim(valid, "fuel_rpm", cutoffs), labels)
     return PreparedLoads(valid, labels, cutoffs, kept.select(*PREPARED_COLUMNS))
 
 
@@ -162,23 +155,17 @@ def with_segments(prepared: DataFrame) -> DataFrame:
     )
 
 
-def segment_medians(
-    segmented: DataFrame, segments: Sequence[str], ordered: bool = True, rows_bound: int | None = None
-) -> DataFrame:
-    """Exact median fuel_rpm per data_timestamp and the given segment columns.
-
-    ``rows_bound`` is a known upper bound on the rows of any one group, such as
-    the kept count of the trim or the most loads of any week.
-    """
-    med = group_median(segmented, ["data_timestamp", *segments], "fuel_rpm", rows_bound=rows_bound)
+def segment_medians(segmented: DataFrame, segments: Sequence[str], ordered: bool = True) -> DataFrame:
+    """Exact median fuel_rpm per data_timestamp and the given segment columns."""
+    med = group_median(segmented, ["data_timestamp", *segments], "fuel_rpm")
     out = med.select("data_timestamp", *segments, "fuel_rpm")
     return out.orderBy("data_timestamp", *segments) if ordered else out
 
 
-def mode_and_segment_medians(segmented: DataFrame, segment: str, rows_bound: int | None = None) -> DataFrame:
+def mode_and_segment_medians(segmented: DataFrame, segment: str) -> DataFrame:
     """Weekly medians per short mode name (VAN, REEFER) within each class of ``segment``."""
     relabelled = segmented.withColumn("mode_type", F.col("mode_short"))
-    return segment_medians(relabelled, ["mode_type", segment], rows_bound=rows_bound)
+    return segment_medians(relabelled, ["mode_type", segment])
 
 
 class LoadStudy:
@@ -190,7 +177,6 @@ class LoadStudy:
         self._current = current
         self._prep: PreparedLoads | None = None
         self._segmented: DataFrame | None = None
-        self._week_max: int | None = None
 
     @classmethod
     def from_path(cls, spark: SparkSession, base_dir: str, window: LoadWindow = LoadWindow()) -> LoadStudy:
@@ -218,34 +204,13 @@ class LoadStudy:
             self._segmented = with_segments(self.prepared)
         return self._segmented
 
-    @property
-    def rows_bound(self) -> int:
-        """Exact number of prepared loads, counted by the trim; it bounds every group of them."""
-        return self.prep.cutoffs.n_kept
-
-    @property
-    def weekly_rows_bound(self) -> int:
-        """A bound on the prepared loads of any group keyed by the week label.
-
-        Each data_timestamp labels exactly one week, so the most valid loads of
-        any week bounds such a group.  That figure comes from the small label
-        table and is only looked up when the kept count alone does not show
-        that every group fits in one task.
-        """
-        kept = self.rows_bound
-        if kept <= quantiles.TASK_ROWS_LIMIT:
-            return kept
-        if self._week_max is None:
-            self._week_max = int(self.prep.labels.agg(F.max("loads")).first()[0] or 0)
-        return min(kept, self._week_max)
-
     def medians(self, kind: str, ordered: bool = True) -> DataFrame:
         """Weekly medians of one segment kind: mode, padd, region or haul."""
-        return segment_medians(self.segmented, [SEGMENT_COLUMNS[kind]], ordered, self.weekly_rows_bound)
+        return segment_medians(self.segmented, [SEGMENT_COLUMNS[kind]], ordered)
 
     def mode_and_medians(self, segment: str) -> DataFrame:
         """Weekly medians per short mode name within each class of the ``segment`` column."""
-        return mode_and_segment_medians(self.segmented, segment, self.weekly_rows_bound)
+        return mode_and_segment_medians(self.segmented, segment)
 
 
 # Queries over a folder of stored tables.
@@ -442,7 +407,7 @@ def origin_volume_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     study = LoadStudy.from_path(spark, base_dir)
     prepared = study.prepared
     counts = prepared.groupBy("data_timestamp", "origin_zip3").agg(F.count(F.lit(1)).cast("long").alias("loads"))
-    med = group_median(prepared, ["data_timestamp", "origin_zip3"], "fuel_rpm", rows_bound=study.weekly_rows_bound)
+    med = group_median(prepared, ["data_timestamp", "origin_zip3"], "fuel_rpm")
     joined = counts.join(
         med, counts["data_timestamp"].eqNullSafe(med["data_timestamp"]) & counts["origin_zip3"].eqNullSafe(med["origin_zip3"])
     ).select(counts["data_timestamp"], counts["origin_zip3"], "loads", "fuel_rpm")
@@ -461,7 +426,7 @@ def late_loads_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     study = LoadStudy(raw, window)
     valid = materialize(valid_loads(study.current, window))
     labels = week_labels(valid)
-    rows = attach_labels(valid.join(history, "load_id"), labels, window)
+    rows = attach_labels(valid.join(history, "load_id"), labels)
     return rows.groupBy("week", "data_timestamp").agg(
         F.count(F.lit(1)).cast("long").alias("valid_loads"),
         F.count(F.when(utc_date(F.col("first_recorded_at")) > F.col("data_timestamp"), F.lit(1))).cast("long").alias("late_loads"),

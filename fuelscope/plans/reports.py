@@ -9,7 +9,8 @@ from fuelscope.functions.dates import iso_weekday
 from fuelscope.functions.segments import haul_order, mode_label
 from fuelscope.operators.band import band_average_values
 from fuelscope.operators.boxstats import box_stats
-from fuelscope.operators.compare import BAND_COLUMNS, compare_to_band, trend_points
+from fuelscope.operators.checkpointing import materialize
+from fuelscope.operators.compare import BAND_COLUMNS, compare_to_band
 from fuelscope.operators.fit import implied_surcharge_fit
 from fuelscope.operators.quantiles import group_median
 from fuelscope.plans import loads as L
@@ -53,7 +54,6 @@ class Comparisons:
             return long_segment_medians(
                 self.study.segmented,
                 {k: self.segment_column(k) for k in kinds},
-                getattr(self.study, "weekly_rows_bound", None),
             )
         parts = [
             self.study.medians(k, ordered=False).select(
@@ -102,7 +102,7 @@ class Comparisons:
         )
 
 
-def long_segment_medians(segmented: DataFrame, columns: dict[str, str], rows_bound: int | None = None) -> DataFrame:
+def long_segment_medians(segmented: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Exact weekly medians of several segment kinds at once, in long form.
 
     Each row is repeated once per kind with its class as ``segment``, and one
@@ -114,7 +114,7 @@ def long_segment_medians(segmented: DataFrame, columns: dict[str, str], rows_bou
         *[F.struct(F.lit(k).alias("segment_kind"), F.col(c).cast("string").alias("segment")) for k, c in columns.items()]
     )
     rows = segmented.select("data_timestamp", "fuel_rpm", F.inline(kinds))
-    return group_median(rows, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", rows_bound=rows_bound)
+    return group_median(rows, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm")
 
 
 def load_comparisons(spark: SparkSession, base_dir: str, study: L.LoadStudy | None = None) -> Comparisons:
@@ -193,7 +193,7 @@ def rate_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return rate_comparisons(spark, base_dir).trends()
 
 
-def _band_average_columns(band: DataFrame) -> list[F.Column]:
+def band_average_columns(band: DataFrame) -> list[F.Column]:
     avgs = band_average_values(band, SCENARIO_NAMES)
     return [
         F.lit(avgs["low_fsc"]).cast("double").alias("low_avg"),
@@ -209,31 +209,31 @@ def load_distributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cmp = load_comparisons(spark, base_dir)
     stats = box_stats(cmp.long_form(), ["segment_kind", "segment"], "fuel_rpm")
-    return stats.select("*", *_band_average_columns(cmp.band))
+    return stats.select("*", *band_average_columns(cmp.band))
 
 
-def load_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Box statistics of weekly load medians per short mode name within each segment class."""
+def load_fuel_study_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly load medians per short mode name within each segment class, against the band.
+
+    One stored comparison per segment kind: every band row with each median of its
+    date, or with none.
+    """
     study = L.LoadStudy.from_path(spark, base_dir)
-    cmp = load_comparisons(spark, base_dir, study)
-    parts = []
-    for kind, col in [("padd", "PADD_type"), ("region", "lane_region"), ("haul", "LOH_type")]:
-        med = study.mode_and_medians(col)
-        joined = cmp.band.select(*BAND_COLUMNS).join(
-            med.select(F.col("data_timestamp").alias("_date"), "mode_type", col, "fuel_rpm"),
-            F.col("ds") == F.col("_date"),
-            "left",
+    band = materialize(load_comparisons(spark, base_dir, study).band.select(*BAND_COLUMNS))
+    tables = []
+    for kind in ("padd", "region", "haul"):
+        column = L.SEGMENT_COLUMNS[kind]
+        medians = study.mode_and_medians(column).select(
+            F.col("data_timestamp").alias("_date"), "mode_type", F.col(column).cast("string").alias("segment"), "fuel_rpm"
         )
-        parts.append(
-            joined.select(
-                F.lit(kind).alias("segment_kind"),
-                F.col(col).cast("string").alias("segment"),
-                "mode_type",
-                "fuel_rpm",
-            )
-        )
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return box_stats(rows, ["segment_kind", "segment", "mode_type"], "fuel_rpm")
+        joined = band.join(medians, F.col("ds") == F.col("_date"), "left").drop("_date")
+        tables.append(materialize(joined.select(F.lit(kind).alias("segment_kind"), *BAND_COLUMNS, "mode_type", "segment", "fuel_rpm")))
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def load_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of weekly load medians per short mode name within each segment class."""
+    return box_stats(load_fuel_study_by_mode(spark, base_dir), ["segment_kind", "segment", "mode_type"], "fuel_rpm")
 
 
 def rate_distributions_within(spark: SparkSession, base_dir: str, segment: str) -> DataFrame:
@@ -255,7 +255,7 @@ def rate_distributions_within(spark: SparkSession, base_dir: str, segment: str)
     load_band = band_for(
         price_series(read_payloads(spark, base_dir)), read_scenarios(spark, base_dir), LOAD_START, LOAD_END
     )
-    return stats.select("*", *_band_average_columns(load_band))
+    return stats.select("*", *band_average_columns(load_band))
 
 
 def rate_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,7 +347,7 @@ def unmatched_load_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     study = L.LoadStudy.from_path(spark, base_dir)
     band = band_for(price_series(read_payloads(spark, base_dir)), read_scenarios(spark, base_dir), LOAD_START, LOAD_END)
     dates = band.select(F.col("ds").alias("data_timestamp")).distinct()
-    meds = long_segment_medians(study.segmented, L.SEGMENT_COLUMNS, study.weekly_rows_bound)
+    meds = long_segment_medians(study.segmented, L.SEGMENT_COLUMNS)
     return meds.join(dates, "data_timestamp", "left_anti").select(
         "segment_kind", "data_timestamp", "segment", "fuel_rpm", iso_weekday(F.col("data_timestamp")).alias("weekday")
     )
@@ -383,11 +383,11 @@ def lane_load_vs_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("mode_type", "origin_zip3", "dest_zip3", "fuel_rpm")
     keys = ["mode_type", "origin_zip3", "dest_zip3"]
 
-    def side(rows: DataFrame, count_name: str, median_name: str, rows_bound: int | None = None) -> DataFrame:
+    def side(rows: DataFrame, count_name: str, median_name: str) -> DataFrame:
         counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias(count_name))
-        med = group_median(rows, keys, "fuel_rpm", median_name, rows_bound=rows_bound)
+        med = group_median(rows, keys, "fuel_rpm", median_name)
         return counts.join(med, keys)
 
-    loads_side = side(load_rows, "loads", "load_rpm", load_study.rows_bound)
+    loads_side = side(load_rows, "loads", "load_rpm")
     joined = loads_side.join(side(rate_rows, "rates", "rate_rpm"), keys)
     return joined.select(*keys, "loads", "rates", "load_rpm", "rate_rpm", (F.col("load_rpm") - F.col("rate_rpm")).alias("gap"))

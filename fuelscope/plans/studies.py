@@ -15,10 +15,10 @@ from fuelscope.operators.boxstats import box_stats
 from fuelscope.operators.checkpointing import materialize
 from fuelscope.plans import loads as L
 from fuelscope.plans import rates as R
-from fuelscope.plans.prices import LOAD_END, LOAD_START, RATE_START, band_for
-from fuelscope.plans.reports import KINDS, Comparisons
+from fuelscope.plans.prices import LOAD_END, LOAD_START, RATE_START, band_for, schedules_from, with_schedule_columns
+from fuelscope.plans.reports import KINDS, Comparisons, band_average_columns
 from fuelscope.sources.payloads import price_series
-from fuelscope.sources.tables import read_loads, read_payloads, read_rates, read_scenarios
+from fuelscope.sources.tables import read_loads, read_payloads, read_rates, read_scenarios, read_schedules
 from fuelscope.sources.versions import current_load_versions, current_rate_publications
 
 # A sink stores a DataFrame under a name and returns the stored copy.
@@ -46,6 +46,12 @@ class _StoredStudy:
         return self._medians[kind]
 
 
+def _compared(cmp: Comparisons, kind: str, schedules: DataFrame | None) -> DataFrame:
+    """One comparison; that by mode also has the shippers' schedules, if there are any."""
+    rows = cmp.comparison(kind)
+    return with_schedule_columns(rows, schedules_from(schedules)) if kind == "mode" and schedules is not None else rows
+
+
 def write_load_study(
     current_loads: DataFrame,
     series: DataFrame,
@@ -54,6 +60,7 @@ def write_load_study(
     window: L.LoadWindow = L.LoadWindow(),
     start: str | None = LOAD_START,
     end: str | None = LOAD_END,
+    schedules: DataFrame | None = None,
 ) -> DataFrame:
     """Run the load study from current load versions and parsed price series.
 
@@ -67,17 +74,18 @@ def write_load_study(
     medians = {
         k: sink(
             f"load_median_{k}",
-            L.segment_medians(segmented, [L.SEGMENT_COLUMNS[k]], ordered=False, rows_bound=study.weekly_rows_bound),
+            L.segment_medians(segmented, [L.SEGMENT_COLUMNS[k]], ordered=False),
         )
         for k in KINDS
     }
     band = materialize(band_for(series, scenarios, start, end))
     cmp = Comparisons(_StoredStudy(medians), band, relabel_modes=True)
     for k in KINDS:
-        sink(f"load_compare_{k}", cmp.comparison(k))
+        sink(f"load_compare_{k}", _compared(cmp, k, schedules))
     study_rows = sink("load_fuel_study", cmp.long_form())
     sink("load_trends", cmp.trends())
-    sink("load_distributions", box_stats(study_rows, ["segment_kind", "segment"], "fuel_rpm"))
+    stats = box_stats(study_rows, ["segment_kind", "segment"], "fuel_rpm")
+    sink("load_distributions", stats.select("*", *band_average_columns(cmp.band)))
     return study_rows
 
 
@@ -89,6 +97,7 @@ def write_rate_study(
     after: str = R.RATE_AFTER,
     start: str | None = RATE_START,
     end: str | None = None,
+    schedules: DataFrame | None = None,
 ) -> DataFrame:
     """Run the rate study; writes the four median and comparison tables, trends and rate_fuel_study."""
     segmented = R.with_segments(R.prepare_rates(current_rates, after))
@@ -98,7 +107,7 @@ def write_rate_study(
     band = materialize(band_for(series, scenarios, start, end))
     cmp = Comparisons(_StoredStudy(medians), band, relabel_modes=False)
     for k in KINDS:
-        sink(f"rate_compare_{k}", cmp.comparison(k))
+        sink(f"rate_compare_{k}", _compared(cmp, k, schedules))
     sink("rate_trends", cmp.trends())
     return sink("rate_fuel_study", cmp.long_form())
 
@@ -114,7 +123,7 @@ def run_load_study(
     """The load study over the stored tables of ``base_dir``, written to ``out_dir``."""
     current = materialize(current_load_versions(read_loads(spark, base_dir)))
     series = materialize(price_series(read_payloads(spark, base_dir)))
-    return write_load_study(current, series, read_scenarios(spark, base_dir), folder_sink(spark, out_dir), window, start, end)
+    return write_load_study(current, series, read_scenarios(spark, base_dir), folder_sink(spark, out_dir), window, start, end, read_schedules(spark, base_dir))
 
 
 def run_rate_study(
@@ -128,4 +137,4 @@ def run_rate_study(
     """The rate study over the stored tables of ``base_dir``, written to ``out_dir``."""
     current = current_rate_publications(read_rates(spark, base_dir))
     series = materialize(price_series(read_payloads(spark, base_dir)))
-    return write_rate_study(current, series, read_scenarios(spark, base_dir), folder_sink(spark, out_dir), after, start, end)
+    return write_rate_study(current, series, read_scenarios(spark, base_dir), folder_sink(spark, out_dir), after, start, end, read_schedules(spark, base_dir))

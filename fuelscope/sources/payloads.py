@@ -16,17 +16,19 @@ from pyspark.sql import types as T
 
 DATE_FIELD = "data_Timestamp"
 VALUE_FIELD = "data_Value"
+NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SERIES_KEY = ["ticker", "geography"]
 
 
-def record_schema(fields: list[str]) -> T.ArrayType:
-    """Every named field read as text: numbers keep their digits, nested objects their JSON."""
-    return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+def _elements(text: Column) -> Column:
+    """The elements of a JSON array, each as its own JSON text."""
+    return F.from_json(text, T.ArrayType(T.StringType()))
 
 
 def is_json_array(payload: Column) -> Column:
-    """True when the text is a well-formed JSON array."""
-    return F.json_array_length(payload).isNotNull()
+    """True when the whole text is one well-formed JSON array, with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.coalesce(alone & F.json_array_length(payload).isNotNull(), F.lit(False))
 
 
 def invalid_payloads(payloads: DataFrame) -> DataFrame:
@@ -43,10 +45,11 @@ def price_json_records(
     null and extra fields are ignored.
     """
     keep = [c for c in ("payload_id", "ticker", "geography", "fetched_at") if c in payloads.columns]
-    parsed = payloads.where(is_json_array(F.col("payload"))).select(
-        *keep, F.from_json(F.col("payload"), record_schema(list(fields))).alias("_records")
-    )
-    return parsed.select(*keep, F.inline(F.col("_records")))
+    # Each element is parsed by itself, so one that is not an object loses only itself.
+    record = T.StructType([T.StructField(field, T.StringType()) for field in fields])
+    elements = payloads.where(is_json_array(F.col("payload"))).select(*keep, F.explode(_elements(F.col("payload"))).alias("_element"))
+    parsed = elements.where(F.ltrim("_element").startswith("{")).select(*keep, F.from_json("_element", record).alias("_record"))
+    return parsed.select(*keep, *[F.col("_record").getField(field).alias(field) for field in fields])
 
 
 def calendar_date(text: Column) -> Column:
@@ -57,7 +60,8 @@ def calendar_date(text: Column) -> Column:
 
 def numeric_value(text: Column) -> Column:
     """A finite number from a JSON number or numeric text; null otherwise."""
-    parsed = F.trim(text).try_cast("double")
+    written = F.trim(text)
+    parsed = F.when(written.rlike(NUMBER), written.try_cast("double"))
     return F.when(~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf"))), parsed)
 
 

@@ -20,7 +20,7 @@ from fuelscope.operators import (
     trim,
     trim_cutoffs,
 )
-from fuelscope.operators.quantiles import bucketed_group_quantiles, group_quantiles
+from fuelscope.operators.quantiles import group_quantiles
 from fuelscope.plans.approx import log_histogram_quantiles
 from fuelscope.sources.versions import latest_rows
 
@@ -47,16 +47,14 @@ def _skewed_rows(seed=7, n=4000):
     return rows
 
 
-@pytest.mark.parametrize("path", ["builtin", "bucketed"])
-def test_group_quantiles_match_brute_force(spark, path):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_group_quantiles_match_brute_force(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"q1": 0.25, "med": 0.5, "q3": 0.75}
-    if path == "bucketed":
-        out = bucketed_group_quantiles(df, ["g"], "v", probs, buckets=5)
-    else:
-        out = group_quantiles(df, ["g"], "v", probs, max_task_rows=10**9)
-    got = {r["g"]: r for r in out.collect()}
+    got = {r["g"]: r for r in group_quantiles(df, ["g"], "v", probs).collect()}
+    spark.conf.unset("spark.sql.exchange.reuse")
     groups = {g for g, _ in rows}
     assert set(got) == groups
     for g in groups:
@@ -69,48 +67,11 @@ def test_group_quantiles_match_brute_force(spark, path):
                 assert math.isclose(got[g][name], exp, rel_tol=1e-12)
 
 
-def test_adaptive_path_switches_on_group_size(spark):
-    rows = _skewed_rows(seed=3, n=600)
-    df = spark.createDataFrame(rows, "g string, v double")
-    small = {r["g"]: r["m"] for r in group_quantiles(df, ["g"], "v", {"m": 0.5}, max_task_rows=0).collect()}
-    big = {r["g"]: r["m"] for r in group_quantiles(df, ["g"], "v", {"m": 0.5}).collect()}
-    assert small.keys() == big.keys()
-    for k in small:
-        assert (small[k] is None and big[k] is None) or math.isclose(small[k], big[k], rel_tol=1e-12)
-
-
-def test_row_bound_skips_the_size_check_only_when_it_proves_the_groups_fit(spark, monkeypatch):
-    from fuelscope.operators import quantiles
-
-    rows = _skewed_rows(seed=5, n=300)
-    df = spark.createDataFrame(rows, "g string, v double")
-    checks = []
-    real_check = quantiles.largest_group
-
-    def counting_check(frame, keys):
-        checks.append(list(keys))
-        return real_check(frame, keys)
-
-    monkeypatch.setattr(quantiles, "largest_group", counting_check)
-    bounded = {r["g"]: r["m"] for r in group_quantiles(df, ["g"], "v", {"m": 0.5}, rows_bound=len(rows)).collect()}
-    assert checks == []
-    # A bound above the task limit proves nothing, so the check runs and picks the bucketed path.
-    unproven = {
-        r["g"]: r["m"]
-        for r in group_quantiles(df, ["g"], "v", {"m": 0.5}, max_task_rows=10, rows_bound=len(rows)).collect()
-    }
-    assert checks == [["g"]]
-    assert bounded.keys() == unproven.keys()
-    for k in bounded:
-        assert (bounded[k] is None and unproven[k] is None) or math.isclose(bounded[k], unproven[k], rel_tol=1e-12)
-
-
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_percent_ranks_match_brute_force(spark, limit):
+def test_percent_ranks_match_brute_force(spark):
     rnd = random.Random(11)
     vals = [float(rnd.randint(0, 50)) for _ in range(500)] + [None]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = {r["v"]: r["rank"] for r in percent_ranks(df, "v", buckets=4, max_task_rows=limit).collect()}
+    got = {r["v"]: r["rank"] for r in percent_ranks(df, "v").collect()}
     xs = [v for v in vals if v is not None]
     n = len(xs)
     for v, rank in got.items():
@@ -219,22 +180,3 @@ def test_log_histogram_median_within_one_percent(spark):
         xs = [float(v) for i, v in enumerate(vals) if (g == "g") == bool(i % 4)]
         exact = _quantile(xs, 0.5)
         assert abs(got[g] - exact) <= 0.01 * exact
-
-
-def test_weekly_bound_spares_the_check_when_every_week_fits(spark, sf0001, monkeypatch):
-    from fuelscope.operators import quantiles
-    from fuelscope.plans import loads as L
-
-    expected = {(r["data_timestamp"], r["mode_type"]): r["fuel_rpm"] for r in L.load_median_by_mode(spark, sf0001).collect()}
-    study = L.LoadStudy.from_path(spark, sf0001)
-    weeks = study.prep.labels.collect()
-    most = max(r["loads"] for r in weeks)
-    # A limit between the largest week and the kept count: only the weekly bound proves the groups fit.
-    monkeypatch.setattr(quantiles, "TASK_ROWS_LIMIT", most)
-    assert study.rows_bound > most
-    checks = []
-    monkeypatch.setattr(quantiles, "largest_group", lambda frame, keys: checks.append(keys) or 0)
-    assert study.weekly_rows_bound == most
-    got = {(r["data_timestamp"], r["mode_type"]): r["fuel_rpm"] for r in study.medians("mode").collect()}
-    assert checks == []
-    assert got == expected

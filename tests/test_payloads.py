@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fuelscope.sources import payloads
 from fuelscope.sources.payloads import invalid_payloads, price_series, select_series
 from fuelscope.sources.tables import read_payloads
 
@@ -60,3 +61,15 @@ def test_series_selection_is_exact_and_inclusive(spark, sf0001):
     everything = series.where((F.col("ticker") == "DOE") & (F.col("geography") == "USA")).collect()
     assert sorted(days) == sorted(r["ds"] for r in everything if dt.date(2019, 1, 7) <= r["ds"] <= dt.date(2019, 1, 28))
     assert select_series(series, "DOE", "Usa", None, None).count() == 0
+
+
+def test_stray_elements_and_trailing_text(spark):
+    # Payloads made up for the test: a stray element loses only itself; text after the array makes it invalid.
+    record = '{"data_Timestamp": "2020-01-06", "data_Value": %s}'
+    rows = [(1, "[1, " + record % 3 + "]"), (2, "[" + record % 3 + "] trailing"), (3, "[" + record % '"3.5d"' + ", " + record % '"3.5"' + "]")]
+    df = spark.createDataFrame([(n, "DOE", "USA", None, text) for n, text in rows], "payload_id long, ticker string, geography string, fetched_at timestamp, payload string")
+    found = [(r["payload_id"], r["data_Value"]) for r in payloads.price_json_records(df).collect()]
+    assert sorted(found) == [(1, "3"), (3, "3.5"), (3, "3.5d")]
+    assert [r["payload_id"] for r in payloads.invalid_payloads(df).collect()] == [2]
+    numbers = spark.createDataFrame([("3.5d",), ("3.5",), ("-1e3",), ("NaN",)], "t string").select(payloads.numeric_value(F.col("t")).alias("v"))
+    assert [r["v"] for r in numbers.collect()] == [None, 3.5, -1000.0, None]

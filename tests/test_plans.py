@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fuelscope.operators.quantiles import bucketed_group_quantiles
+from fuelscope.operators.quantiles import group_quantiles
 from fuelscope.plans import loads as L
 from fuelscope.plans import rates as R
 from fuelscope.plans import reports
@@ -25,11 +25,10 @@ def test_rate_date_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(data_timestamp), GreaterThan(data_timestamp,2018-10-27)]" in text
 
 
-def test_bucketed_quantiles_never_use_a_single_partition_window(spark):
+def test_quantiles_never_use_a_single_partition_window(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("g"), (F.col("id") / 7).alias("v"))
-    text = _plan(bucketed_group_quantiles(df, ["g"], "v", {"m": 0.5}))
+    text = _plan(group_quantiles(df, ["g"], "v", {"m": 0.5}))
     assert "SinglePartition" not in text.split("BroadcastExchange")[0]
-    assert "rangepartitioning" in text
 
 
 def test_week_labels_join_is_broadcast(spark, sf0001):

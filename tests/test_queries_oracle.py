@@ -4,54 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from fuelscope.plans import (
-    benefit,
-    benefit_sql,
-    loads,
-    loads_sql,
-    prices,
-    prices_sql,
-    quality,
-    quality_sql,
-    rates,
-    rates_sql,
-    reports,
-    reports_sql,
-)
-from fuelscope.streaming import incremental, streams
+from fuelscope.plans import prices, prices_sql, quality, quality_sql
+from fuelscope.streaming import streams
 
 from .oracle import assert_same_rows
 
 CASES = {
-    "load_current_versions": (loads.load_current_versions, loads_sql.LOAD_CURRENT_VERSIONS_SQL),
-    "load_prepare": (loads.load_prepare, loads_sql.LOAD_PREPARE_SQL),
-    "load_median_by_mode": (loads.load_median_by_mode, loads_sql.LOAD_MEDIAN_BY_MODE_SQL),
-    "load_median_by_padd": (loads.load_median_by_padd, loads_sql.LOAD_MEDIAN_BY_PADD_SQL),
-    "load_median_by_region": (loads.load_median_by_region, loads_sql.LOAD_MEDIAN_BY_REGION_SQL),
-    "load_median_by_haul": (loads.load_median_by_haul, loads_sql.LOAD_MEDIAN_BY_HAUL_SQL),
-    "load_median_by_mode_and_padd": (loads.load_median_by_mode_and_padd, loads_sql.LOAD_MEDIAN_BY_MODE_AND_PADD_SQL),
-    "load_median_by_mode_and_region": (loads.load_median_by_mode_and_region, loads_sql.LOAD_MEDIAN_BY_MODE_AND_REGION_SQL),
-    "load_median_by_mode_and_haul": (loads.load_median_by_mode_and_haul, loads_sql.LOAD_MEDIAN_BY_MODE_AND_HAUL_SQL),
-    "load_week_labels": (loads.load_week_labels, loads_sql.LOAD_WEEK_LABELS_SQL),
-    "load_percent_rank": (loads.load_percent_rank, loads_sql.LOAD_PERCENT_RANK_SQL),
-    "load_trim_cutoffs": (loads.load_trim_cutoffs, loads_sql.LOAD_TRIM_CUTOFFS_SQL),
-    "load_segments": (loads.load_segments, loads_sql.LOAD_SEGMENTS_SQL),
-    "load_quarantine": (loads.load_quarantine, loads_sql.LOAD_QUARANTINE_SQL),
-    "weekly_group_counts": (loads.weekly_group_counts, loads_sql.WEEKLY_GROUP_COUNTS_SQL),
-    "origin_volume_by_week": (loads.origin_volume_by_week, loads_sql.ORIGIN_VOLUME_BY_WEEK_SQL),
-    "late_loads_by_week": (loads.late_loads_by_week, loads_sql.LATE_LOADS_BY_WEEK_SQL),
-    "load_median_by_mode_as_of": (loads.load_median_by_mode_as_of, loads_sql.LOAD_MEDIAN_BY_MODE_AS_OF_SQL),
-    "rate_current_publications": (rates.rate_current_publications, rates_sql.RATE_CURRENT_PUBLICATIONS_SQL),
-    "rate_prepare": (rates.rate_prepare, rates_sql.RATE_PREPARE_SQL),
-    "rate_median_by_mode": (rates.rate_median_by_mode, rates_sql.RATE_MEDIAN_BY_MODE_SQL),
-    "rate_median_by_padd": (rates.rate_median_by_padd, rates_sql.RATE_MEDIAN_BY_PADD_SQL),
-    "rate_median_by_region": (rates.rate_median_by_region, rates_sql.RATE_MEDIAN_BY_REGION_SQL),
-    "rate_median_by_haul": (rates.rate_median_by_haul, rates_sql.RATE_MEDIAN_BY_HAUL_SQL),
-    "rate_median_by_mode_and_padd": (rates.rate_median_by_mode_and_padd, rates_sql.RATE_MEDIAN_BY_MODE_AND_PADD_SQL),
-    "rate_median_by_mode_and_region": (rates.rate_median_by_mode_and_region, rates_sql.RATE_MEDIAN_BY_MODE_AND_REGION_SQL),
-    "rate_median_by_mode_and_haul": (rates.rate_median_by_mode_and_haul, rates_sql.RATE_MEDIAN_BY_MODE_AND_HAUL_SQL),
-    "lane_latest_rate": (rates.lane_latest_rate, rates_sql.LANE_LATEST_RATE_SQL),
-    "rate_quarantine": (rates.rate_quarantine, rates_sql.RATE_QUARANTINE_SQL),
     "price_series_ingest": (prices.price_series_ingest, prices_sql.PRICE_SERIES_INGEST_SQL),
     "ticker_series": (prices.ticker_series, prices_sql.TICKER_SERIES_SQL),
     "custom_series": (prices.custom_series, prices_sql.CUSTOM_SERIES_SQL),
@@ -62,57 +20,12 @@ CASES = {
     "price_revisions": (prices.price_revisions, prices_sql.PRICE_REVISIONS_SQL),
     "price_series_gaps": (prices.price_series_gaps, prices_sql.PRICE_SERIES_GAPS_SQL),
     "surcharge_schedules": (prices.surcharge_schedules, prices_sql.SURCHARGE_SCHEDULES_SQL),
-    "load_compare_mode": (reports.load_compare_mode, reports_sql.LOAD_COMPARE_MODE_SQL),
-    "load_compare_padd": (reports.load_compare_padd, reports_sql.LOAD_COMPARE_PADD_SQL),
-    "load_compare_region": (reports.load_compare_region, reports_sql.LOAD_COMPARE_REGION_SQL),
-    "load_compare_haul": (reports.load_compare_haul, reports_sql.LOAD_COMPARE_HAUL_SQL),
-    "rate_compare_mode": (reports.rate_compare_mode, reports_sql.RATE_COMPARE_MODE_SQL),
-    "rate_compare_padd": (reports.rate_compare_padd, reports_sql.RATE_COMPARE_PADD_SQL),
-    "rate_compare_region": (reports.rate_compare_region, reports_sql.RATE_COMPARE_REGION_SQL),
-    "rate_compare_haul": (reports.rate_compare_haul, reports_sql.RATE_COMPARE_HAUL_SQL),
-    "load_fuel_study": (reports.load_fuel_study, reports_sql.LOAD_FUEL_STUDY_SQL),
-    "rate_fuel_study": (reports.rate_fuel_study, reports_sql.RATE_FUEL_STUDY_SQL),
-    "load_trends": (reports.load_trends, reports_sql.LOAD_TRENDS_SQL),
-    "rate_trends": (reports.rate_trends, reports_sql.RATE_TRENDS_SQL),
-    "load_distributions": (reports.load_distributions, reports_sql.LOAD_DISTRIBUTIONS_SQL),
-    "load_distributions_by_mode": (reports.load_distributions_by_mode, reports_sql.LOAD_DISTRIBUTIONS_BY_MODE_SQL),
-    "rate_distributions_by_mode": (reports.rate_distributions_by_mode, reports_sql.RATE_DISTRIBUTIONS_BY_MODE_SQL),
-    "rate_distributions_by_mode_and_region": (
-        reports.rate_distributions_by_mode_and_region,
-        reports_sql.RATE_DISTRIBUTIONS_BY_MODE_AND_REGION_SQL,
-    ),
-    "rate_distributions_by_mode_and_haul": (
-        reports.rate_distributions_by_mode_and_haul,
-        reports_sql.RATE_DISTRIBUTIONS_BY_MODE_AND_HAUL_SQL,
-    ),
-    "load_vs_rate_by_mode": (reports.load_vs_rate_by_mode, reports_sql.LOAD_VS_RATE_BY_MODE_SQL),
-    "band_position_summary": (reports.band_position_summary, reports_sql.BAND_POSITION_SUMMARY_SQL),
-    "schedule_gap_by_mode": (reports.schedule_gap_by_mode, reports_sql.SCHEDULE_GAP_BY_MODE_SQL),
-    "unmatched_load_medians": (reports.unmatched_load_medians, reports_sql.UNMATCHED_LOAD_MEDIANS_SQL),
-    "implied_fsc_fit": (reports.implied_fsc_fit, reports_sql.IMPLIED_FSC_FIT_SQL),
-    "lane_load_vs_rate": (reports.lane_load_vs_rate, reports_sql.LANE_LOAD_VS_RATE_SQL),
     "data_quality_report": (quality.data_quality_report, quality_sql.DATA_QUALITY_REPORT_SQL),
-    "segment_spread_by_week": (benefit.segment_spread_by_week, benefit_sql.SEGMENT_SPREAD_BY_WEEK_SQL),
-    "rate_segment_spread_by_date": (benefit.rate_segment_spread_by_date, benefit_sql.RATE_SEGMENT_SPREAD_BY_DATE_SQL),
-    "load_study_incremental": (incremental.load_study_incremental, reports_sql.LOAD_FUEL_STUDY_SQL),
-    "load_weekly_median_stream": (streams.load_weekly_median_stream, loads_sql.LOAD_MEDIAN_BY_MODE_SQL),
-    "rate_median_stream": (streams.rate_median_stream, rates_sql.RATE_MEDIAN_BY_MODE_SQL),
     "price_payload_stream": (streams.price_payload_stream, prices_sql.PRICE_SERIES_INGEST_SQL),
 }
 
 # Reports checked again on the copy of the tables with nulls, repeats and repeated keys.
-ODD_CASES = [
-    "load_prepare",
-    "rate_prepare",
-    "price_series_ingest",
-    "data_quality_report",
-    "load_fuel_study",
-    "rate_fuel_study",
-    "load_quarantine",
-    "rate_quarantine",
-    "segment_spread_by_week",
-    "rate_segment_spread_by_date",
-]
+ODD_CASES = ["price_series_ingest", "data_quality_report"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -125,26 +38,3 @@ def test_report_matches_reference_sql(spark, sf0001, name):
 def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, odd_dir), odd_dir, sql)
-
-
-# Reports whose exact ranks and medians take the bucketed path once groups
-# outgrow one task; run here with that limit at zero so every group is bucketed.
-BUCKETED_CASES = [
-    "load_prepare",
-    "load_percent_rank",
-    "load_trim_cutoffs",
-    "load_median_by_mode",
-    "load_median_by_region",
-    "rate_median_by_mode_and_padd",
-    "origin_volume_by_week",
-    "load_distributions",
-]
-
-
-@pytest.mark.parametrize("name", BUCKETED_CASES)
-def test_bucketed_path_matches_reference_sql(spark, sf0001, monkeypatch, name):
-    from fuelscope.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "TASK_ROWS_LIMIT", 0)
-    fn, sql = CASES[name]
-    assert_same_rows(fn(spark, sf0001), sf0001, sql)

@@ -27,6 +27,17 @@ def test_run_load_study_writes_every_step(spark, sf0001, scratch_dir):
     assert len(a) == len(b) and all(all(_close(x, y) for x, y in zip(r, s)) for r, s in zip(a, b))
 
 
+def test_stored_comparisons_equal_their_reports(spark, sf0001, scratch_dir):
+    run_load_study(spark, sf0001, os.path.join(scratch_dir, "loads"))
+    run_rate_study(spark, sf0001, os.path.join(scratch_dir, "rates"))
+    for name in ("load_compare_mode", "load_compare_haul", "load_distributions", "rate_compare_mode"):
+        stored = spark.read.parquet(os.path.join(scratch_dir, name.split("_")[0] + "s", name))
+        report = getattr(reports, name)(spark, sf0001)
+        assert stored.columns == report.columns
+        a, b = _rows(stored), _rows(report)
+        assert len(a) == len(b) and all(all(_close(x, y) for x, y in zip(r, s)) for r, s in zip(a, b))
+
+
 def test_run_rate_study_writes_every_step(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "rate_study")
     stored = run_rate_study(spark, sf0001, out)
