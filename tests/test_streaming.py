@@ -144,5 +144,5 @@ def test_incremental_load_study_resumes_after_a_stop(spark, sf0001, scratch_dir)
             state.stage("load_fuel_study", spark.createDataFrame([], "x int"), 3)
             assert state.last_commit()["version"] == 1
         incremental.refresh_load_study(spark, received, payloads, scenarios, root)
-        _same(incremental.published_load_study(spark, root), _study(spark, received, sf0001), 4)
-    _same(incremental.published_load_study(spark, root), _study(spark, raw, sf0001), 4)
+        _same(incremental.published_load_study(spark, root), _study(spark, received, sf0001), 8)
+    _same(incremental.published_load_study(spark, root), _study(spark, raw, sf0001), 8)
