@@ -9,13 +9,15 @@ Texts that share a sketch are candidates, and a banded alignment of their
 shingles decides.  A bucket of candidates is never paired off in full: all its
 members are aligned with its most central member first, and only those that it
 does not match go on to further members, four times as many in each round, until
-each has a match or has been aligned with every member.
+each has a match or has met every member.  Shingles that no other candidate holds
+bound how alike two texts can be; pairs that the bound rules out are never formed.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +134,28 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, type=pa.bool_())
 
 
+def _labelled_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, found in zip(batch["id"].to_pylist(), batch["shingles"]):
+            values = labelled(np.frombuffer(found.as_py(), np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.full(len(values), doc))], names=["shingle", "id"])
+
+
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """``id``, ``size`` (shingles) and ``common`` (those that another text holds too) of every text that can have a match."""
+    single = texts.select("id", "shingles").mapInArrow(_labelled_shingles, "shingle long, id long").groupBy("shingle")
+    own = single.agg(F.min("id").alias("id"), F.count("*").alias("_n")).where("_n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    size = (F.length("shingles") / 8).cast("long")
+    counted = texts.select("id", size.alias("size")).join(own, "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    return counted.where(F.col("common") >= SIMILARITY * F.col("size"))
+
+
+def _can_match() -> F.Column:
+    """Whether the shingles that both texts share with others are enough for a match."""
+    most = F.least("common", "leader_common")
+    return most * (1 + SIMILARITY) >= SIMILARITY * (F.col("size") + F.col("leader_size")) - 1e-6
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (member, leader) whose texts are alike."""
     left = texts.select(F.col("id").alias("member"), F.col("shingles").alias("_a"))
@@ -143,27 +167,29 @@ def similar_pairs(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between different texts, given (id, sketches) and a table of (id, text)."""
     rows = sketched.select("id", F.posexplode("sketches").alias("band", "key"))
     sizes = rows.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
-    rows = materialize(rows.join(sizes, ["band", "key"]))
+    rows = materialize(rows.join(sizes, ["band", "key"]).withColumnRenamed("size", "members"))
     # Central members share many sketches with many others.
-    centrality = rows.groupBy("id").agg(F.sum("size").alias("weight"))
+    centrality = rows.groupBy("id").agg(F.sum("members").alias("weight"))
     shingled = materialize(
         texts.join(centrality.select("id"), "id", "left_semi").select("id", _shingle_bytes("text").alias("shingles"))
     )
-    members = materialize(rows.join(centrality, "id").select("key", "id", F.struct(-F.col("weight"), "id").alias("rank")))
+    able = centrality.join(shared_shingles(shingled), "id")
+    members = materialize(rows.join(able, "id").select("key", "id", "size", "common", F.struct(-F.col("weight"), "id").alias("rank")))
     left, done, leaders, links = members, None, 1, []
     while True:
         # The next leaders of each bucket: the first after those of the round before.
         later = members if done is None else members.join(done, "key").where(F.col("rank") > F.col("last")).drop("last")
         wanted = later.join(left.select("key").distinct(), "key", "left_semi")
+        facts = [F.col("size").alias("leader_size"), F.col("common").alias("leader_common")]
         if leaders == 1:
-            chosen = wanted.groupBy("key").agg(F.min("rank").alias("rank"))
+            chosen = wanted.groupBy("key").agg(F.min_by(F.struct("rank", *facts), "rank").alias("_least")).select("key", "_least.*")
         else:
             chosen = wanted.withColumn("_n", F.row_number().over(Window.partitionBy("key").orderBy("rank"))).where(F.col("_n") <= leaders)
-            chosen = chosen.select("key", "rank")
-        chosen = materialize(chosen.select("key", "rank", F.col("rank.id").alias("leader")))
-        pairs = left.join(chosen.select("key", "leader"), "key").where("id != leader").select(F.col("id").alias("member"), "leader")
-        if pairs.isEmpty():
+            chosen = chosen.select("key", "rank", *facts)
+        chosen = materialize(chosen.withColumn("leader", F.col("rank.id")))
+        if chosen.isEmpty():
             break
+        pairs = left.join(chosen.drop("rank"), "key").where((F.col("id") != F.col("leader")) & _can_match()).select(F.col("id").alias("member"), "leader")
         found = materialize(_aligned(pairs.distinct(), shingled))
         links.append(found)
         settled = found.select("member").union(found.select("leader")).distinct()
