@@ -1,6 +1,6 @@
 """DataFrame operators: exact ranks and quantiles, trims, series, band, box statistics."""
 
-from fuelscope.operators.band import Scenario, band_averages, projection_band, scenarios_from
+from fuelscope.operators.band import band_averages, projection_band
 from fuelscope.operators.boxstats import box_stats
 from fuelscope.operators.compare import compare_to_band, trend_points
 from fuelscope.operators.fit import implied_surcharge_fit
@@ -10,7 +10,6 @@ from fuelscope.operators.series import forward_mean, series_gaps
 from fuelscope.operators.trimming import TrimCutoffs, trim, trim_cutoffs, trim_cutoffs_frame
 
 __all__ = [
-    "Scenario",
     "TrimCutoffs",
     "band_averages",
     "box_stats",
@@ -23,7 +22,6 @@ __all__ = [
     "shared_folder",
     "percent_ranks",
     "projection_band",
-    "scenarios_from",
     "series_gaps",
     "trend_points",
     "trim",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,30 +14,11 @@ from fuelscope.operators.series import forward_mean
 FUEL_COST_MPG = 6.0
 # Number of weekly prices in the forward mean.
 MEAN_WEEKS = 10
-# Parameter tables are a handful of rows; refuse anything that is clearly data.
-MAX_PARAMETER_ROWS = 1000
-
-
-@dataclass(frozen=True)
-class Scenario:
-    """A surcharge scenario: fuel price built into the base rate and miles per gallon."""
-
-    name: str
-    base_price: float
-    mpg: float
-
-
-def scenarios_from(table: DataFrame) -> list[Scenario]:
-    """Read the scenario parameter table (scenario, base_price, mpg)."""
-    rows = table.select("scenario", "base_price", "mpg").limit(MAX_PARAMETER_ROWS + 1).collect()
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError("the scenario table is a parameter table and must stay small")
-    return [Scenario(r["scenario"], float(r["base_price"]), float(r["mpg"])) for r in rows]
 
 
 def projection_band(
     series: DataFrame,
-    scenarios: Sequence[Scenario],
+    scenarios: DataFrame,
     partition: Sequence[str] = (),
     fuel_cost_mpg: float = FUEL_COST_MPG,
     mean_weeks: int = MEAN_WEEKS,
@@ -48,28 +28,24 @@ def projection_band(
     ``series`` holds (``partition``..., ds, y).  doe_avg is the mean of y on the
     row and the next ``mean_weeks - 1`` rows in date order; dates without enough
     following rows are dropped.  doe_rpm = doe_avg / ``fuel_cost_mpg``.  Each
-    remaining date gives one row per scenario with rate = scenario name and
-    value = (doe_avg - base_price) / mpg, not floored at zero.
+    remaining date gives one row per row of ``scenarios`` (scenario, base_price,
+    mpg: the fuel price built into the base rate and miles per gallon) with
+    rate = scenario name and value = (doe_avg - base_price) / mpg, not floored at zero.
     """
     with_avg = forward_mean(series, "y", "ds", partition, mean_weeks, "doe_avg").where(
         F.col("doe_avg").isNotNull()
     )
-    per_scenario = F.array(
-        *[
-            F.struct(
-                F.lit(s.name).alias("rate"),
-                scenario_surcharge(F.col("doe_avg"), s.base_price, s.mpg).alias("value"),
-            )
-            for s in scenarios
-        ]
+    parameters = scenarios.select(
+        F.col("scenario").alias("rate"), F.col("base_price").cast("double").alias("_base"), F.col("mpg").cast("double").alias("_mpg")
     )
-    return with_avg.select(
+    return with_avg.crossJoin(parameters).select(
         *partition,
         "ds",
         "y",
         "doe_avg",
         (F.col("doe_avg") / F.lit(float(fuel_cost_mpg))).alias("doe_rpm"),
-        F.inline(per_scenario),
+        "rate",
+        scenario_surcharge(F.col("doe_avg"), F.col("_base"), F.col("_mpg")).alias("value"),
     )
 
 

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from fuelscope.functions.money import schedule_surcharge
 from fuelscope.operators.band import (
-    MAX_PARAMETER_ROWS,
     band_averages as _band_averages,
     projection_band as _projection_band,
-    scenarios_from,
 )
 from fuelscope.operators.series import forward_mean, series_gaps
 from fuelscope.sources.payloads import (
@@ -52,7 +50,7 @@ def band_for(series: DataFrame, scenarios: DataFrame, start: str | None, end: st
     if end is not None:
         cond = cond & (F.col("ds") <= F.lit(end).cast("date"))
     one = series.where(cond).select(*SERIES_KEY, "ds", "y")
-    band = _projection_band(one, scenarios_from(scenarios), partition=SERIES_KEY)
+    band = _projection_band(one, scenarios, partition=SERIES_KEY)
     return band.drop(*SERIES_KEY)
 
 
@@ -67,10 +65,8 @@ class Schedule:
 
 
 def schedules_from(table: DataFrame) -> list[Schedule]:
-    """Read the schedule parameter table, in name order."""
-    rows = table.select(*["schedule_name", "base_price", "mpg", "round_up_cents"]).limit(MAX_PARAMETER_ROWS + 1).collect()
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError("the schedule table is a parameter table and must stay small")
+    """Read the schedule parameter table; each schedule becomes a column."""
+    rows = table.select(*["schedule_name", "base_price", "mpg", "round_up_cents"]).collect()
     return [Schedule(r[0], float(r[1]), float(r[2]), bool(r[3])) for r in rows]
 
 
@@ -129,7 +125,7 @@ def projection_band_all_series(spark: SparkSession, base_dir: str) -> DataFrame:
         & (F.col("ds") >= F.lit(LOAD_START).cast("date"))
         & (F.col("ds") <= F.lit(LOAD_END).cast("date"))
     )
-    scenarios = scenarios_from(read_scenarios(spark, base_dir))
+    scenarios = read_scenarios(spark, base_dir)
     return _projection_band(series.select("geography", "ds", "y"), scenarios, partition=["geography"])
 
 

@@ -92,19 +92,6 @@ def load_weekly_median_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # Rates: a median depends only on its own date and mode, so only touched groups are recomputed.
 
 RATE_LOG = "rate_log"
-# A batch touching more publication dates than this reads the whole log
-# instead of naming each date's folder.
-MAX_TOUCHED_DATES = 10_000
-
-
-def _touched_rate_log(spark: SparkSession, log_root: str, schema, dates: list | None, version: int) -> DataFrame:
-    """Logged publications from batches up to ``version``: of the given dates, or all when ``dates`` is None."""
-    reader = spark.read.schema(schema).option("basePath", log_root)
-    if dates is None:
-        log = reader.parquet(log_root)
-    else:
-        log = reader.parquet(*[f"{log_root}/data_timestamp={d.isoformat()}" for d in dates])
-    return log.where(F.col("batch") <= F.lit(version)).drop("batch")
 
 
 def maintain_rate_medians(
@@ -114,10 +101,8 @@ def maintain_rate_medians(
 
     Each batch's publications are appended to a log partitioned by publication
     date and batch (a replayed batch overwrites only its own folders).  The
-    (date, mode) groups a batch touches are recomputed from the log folders of
-    those dates alone, so the cost of a batch follows the dates it touches, not
-    the length of the history.  The dates of one batch are a calendar's worth
-    at most, so their list is small.
+    (date, mode) groups a batch touches are recomputed by joining the log to
+    them; Spark prunes the log's folders to their dates where the join allows it.
     """
     log_root = f"{state_root.rstrip('/')}/{RATE_LOG}"
 
@@ -128,23 +113,15 @@ def maintain_rate_medians(
             "data_timestamp", "batch"
         ).parquet(log_root)
         touched = rows.select(F.col("data_timestamp").alias("_d"), F.col("mode").alias("_m")).distinct()
-        dates = [r["_d"] for r in touched.select("_d").distinct().limit(MAX_TOUCHED_DATES + 1).collect()]
+        log = spark.read.schema(logged.schema).parquet(log_root).where(F.col("batch") <= F.lit(version)).drop("batch")
+        on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode").eqNullSafe(F.col("_m"))
+        current = latest_rows(log.join(touched, on, "left_semi"), RATE_KEY, RATE_ORDER)
+        fresh = R.segment_medians(R.with_segments(R.prepare_rates(current, after)), ["mode_type"], ordered=False)
         previous = _previous(state, "median_by_mode", version)
-        if dates:
-            named = dates if len(dates) <= MAX_TOUCHED_DATES else None
-            history = _touched_rate_log(spark, log_root, logged.schema, named, version)
-            on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode").eqNullSafe(F.col("_m"))
-            current = latest_rows(history.join(touched, on, "left_semi"), RATE_KEY, RATE_ORDER)
-            fresh = R.segment_medians(R.with_segments(R.prepare_rates(current, after)), ["mode_type"], ordered=False)
-            if previous is not None:
-                shifted = touched.select(F.date_add(F.col("_d"), R.RATE_SHIFT_DAYS).alias("_d"), "_m")
-                keep_on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode_type").eqNullSafe(F.col("_m"))
-                fresh = previous.join(shifted, keep_on, "left_anti").unionByName(fresh)
-        elif previous is not None:
-            fresh = previous
-        else:
-            schema = "data_timestamp date, mode_type string, fuel_rpm double"
-            fresh = spark.createDataFrame([], schema)
+        if previous is not None:
+            shifted = touched.select(F.date_add(F.col("_d"), R.RATE_SHIFT_DAYS).alias("_d"), "_m")
+            keep_on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode_type").eqNullSafe(F.col("_m"))
+            fresh = previous.join(shifted, keep_on, "left_anti").unionByName(fresh)
         state.stage("median_by_mode", fresh, version)
 
     return _run_batches(spark, source, state_root, handle, trigger)

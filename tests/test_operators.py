@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelscope.operators import (
-    Scenario,
     box_stats,
     compare_to_band,
     forward_mean,
@@ -120,12 +119,15 @@ def test_projection_band_rows_and_values(spark):
 
     days = [dt.date(2020, 1, 6) + dt.timedelta(weeks=i) for i in range(12)]
     series = spark.createDataFrame([(d, 3.0) for d in days], "ds date, y double")
-    scen = [Scenario("low_fsc", 2.0, 7.0), Scenario("mid_fsc", 1.5, 6.0), Scenario("high_fsc", 1.0, 5.0)]
+    rows = [("low_fsc", 2.0, 7.0), ("mid_fsc", 1.5, 6.0), ("high_fsc", 1.0, 5.0)]
+    scen = spark.createDataFrame(rows, "scenario string, base_price double, mpg double")
     band = projection_band(series, scen).collect()
     assert len(band) == 3 * (12 - 9)
     vals = {r["rate"]: r["value"] for r in band if r["ds"] == days[0]}
     assert math.isclose(vals["low_fsc"], 1 / 7) and math.isclose(vals["mid_fsc"], 0.25) and math.isclose(vals["high_fsc"], 0.4)
     assert all(math.isclose(r["doe_rpm"], 0.5) for r in band)
+    many = spark.range(1001).select(F.col("id").cast("string").alias("scenario"), F.lit(1.0).alias("base_price"), F.lit(5.0).alias("mpg"))
+    assert projection_band(series, many).count() == 1001 * (12 - 9)
 
 
 def test_box_stats_quartiles_whiskers_and_tripling(spark):
