@@ -6,11 +6,11 @@ text order, so two texts share a sketch only if they share those shingles in the
 same order: the sketch follows edit similarity, not just the set of words.
 
 Texts that share a sketch are candidates, and a banded alignment of their
-shingles decides.  A bucket of candidates is never paired off in full: all its
-members are aligned with its most central member first, and only those that it
-does not match go on to further members, four times as many in each round, until
-each has a match or has met every member.  Shingles that no other candidate holds
-bound how alike two texts can be; pairs that the bound rules out are never formed.
+shingles decides.  First the most central member of each bucket of candidates is
+aligned with the others, then further members in turns, about sixteen times as
+many in each.  A pair is left out only if it cannot change the classes: links found
+before already connect its texts, or the shingles that no other candidate holds
+bound their likeness too low.
 """
 
 from __future__ import annotations
@@ -157,49 +157,52 @@ def _can_match() -> F.Column:
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (member, leader) whose texts are alike."""
-    left = texts.select(F.col("id").alias("member"), F.col("shingles").alias("_a"))
+    """Those of ``pairs`` (id, leader) whose texts are alike, once each, as ``u`` and ``root``."""
+    left = texts.select("id", F.col("shingles").alias("_a"))
     right = texts.select(F.col("id").alias("leader"), F.col("shingles").alias("_b"))
-    return pairs.join(right, "leader").join(left, "member").where(_alike("_a", "_b")).select("member", "leader")
+    once = pairs.select("id", "leader").distinct()
+    return once.join(right, "leader").join(left, "id").where(_alike("_a", "_b")).select(F.col("id").alias("u"), F.col("leader").alias("root"))
 
 
-def similar_pairs(sketched: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between different texts, given (id, sketches) and a table of (id, text)."""
-    rows = sketched.select("id", F.posexplode("sketches").alias("band", "key"))
-    sizes = rows.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
-    rows = materialize(rows.join(sizes, ["band", "key"]).withColumnRenamed("size", "members"))
+def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` with their present ``root``, without the buckets whose members all have the same."""
+    known = roots.select(F.col("u").alias("id"), F.col("root").alias("_root"))
+    rooted = members.drop("root").join(known, "id", "left").withColumn("root", F.coalesce("_root", "id")).drop("_root")
+    several = rooted.groupBy("key").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b").select("key")
+    return materialize(rooted.join(several, "key"))
+
+
+def similar_roots(sketched: DataFrame, texts: DataFrame) -> DataFrame:
+    """``u`` and ``root``, the smallest id that links lead to, of every text linked to a smaller id.
+
+    Takes different texts as (id, sketches) and a table of (id, text).
+    """
+    rows = sketched.select("id", F.posexplode("sketches").alias("band", "sketch"))
+    sizes = rows.groupBy("band", "sketch").agg(F.count("*").alias("members")).where("members > 1")
+    rows = materialize(rows.join(sizes, ["band", "sketch"]).select("id", F.xxhash64("band", "sketch").alias("key"), "members"))
     # Central members share many sketches with many others.
-    centrality = rows.groupBy("id").agg(F.sum("members").alias("weight"))
+    centrality = rows.groupBy("id").agg(F.sum("members").alias("weight"), F.max("members").alias("_most"))
     shingled = materialize(
         texts.join(centrality.select("id"), "id", "left_semi").select("id", _shingle_bytes("text").alias("shingles"))
     )
-    able = centrality.join(shared_shingles(shingled), "id")
-    members = materialize(rows.join(able, "id").select("key", "id", "size", "common", F.struct(-F.col("weight"), "id").alias("rank")))
-    left, done, leaders, links = members, None, 1, []
-    while True:
-        # The next leaders of each bucket: the first after those of the round before.
-        later = members if done is None else members.join(done, "key").where(F.col("rank") > F.col("last")).drop("last")
-        wanted = later.join(left.select("key").distinct(), "key", "left_semi")
-        facts = [F.col("size").alias("leader_size"), F.col("common").alias("leader_common")]
-        if leaders == 1:
-            chosen = wanted.groupBy("key").agg(F.min_by(F.struct("rank", *facts), "rank").alias("_least")).select("key", "_least.*")
-        else:
-            chosen = wanted.withColumn("_n", F.row_number().over(Window.partitionBy("key").orderBy("rank"))).where(F.col("_n") <= leaders)
-            chosen = chosen.select("key", "rank", *facts)
-        chosen = materialize(chosen.withColumn("leader", F.col("rank.id")))
-        if chosen.isEmpty():
-            break
-        pairs = left.join(chosen.drop("rank"), "key").where((F.col("id") != F.col("leader")) & _can_match()).select(F.col("id").alias("member"), "leader")
-        found = materialize(_aligned(pairs.distinct(), shingled))
-        links.append(found)
-        settled = found.select("member").union(found.select("leader")).distinct()
-        left = materialize(left.join(settled, F.col("id") == F.col("member"), "left_anti"))
-        done = chosen.groupBy("key").agg(F.max("rank").alias("last"))
-        leaders *= 4
-    out = sketched.sparkSession.createDataFrame([], "member long, leader long")
-    for found in links:
-        out = out.unionByName(found)
-    return out
+    # A random place in its largest bucket gives a text its turn, so about 16 ** n members of a bucket lead by turn n.
+    place = F.pmod(F.xxhash64("id"), F.col("_most")) + 1
+    able = centrality.join(shared_shingles(shingled), "id").withColumn("turn", F.greatest(F.lit(1), F.ceil(F.log2(place) / 4)))
+    members = materialize(rows.join(able, "id").select("key", "id", "size", "common", "weight", "turn"))
+    facts = [F.col("id").alias("leader"), F.col("size").alias("leader_size"), F.col("common").alias("leader_common")]
+    central = members.groupBy("key").agg(F.min_by(F.struct(*facts), F.struct(-F.col("weight"), "id")).alias("_first")).select("key", "_first.*")
+    pairs = members.join(central, "key").where((F.col("id") != F.col("leader")) & _can_match())
+    roots = components(_aligned(pairs, shingled).withColumnRenamed("root", "v"))
+    members = _open_buckets(members.drop("weight"), roots)
+    while (turn := members.agg(F.min("turn")).first()[0]) is not None:
+        leaders = members.where(F.col("turn") == turn).select("key", *facts, F.col("root").alias("leader_root"))
+        later = (F.col("turn") > turn) | (F.col("id") > F.col("leader"))
+        pairs = members.join(leaders, "key").where(later & (F.col("root") != F.col("leader_root")) & _can_match())
+        found = materialize(_aligned(pairs, shingled))
+        if not found.isEmpty():
+            roots = components(roots.unionByName(found).withColumnRenamed("root", "v"))
+        members = _open_buckets(members.where(F.col("turn") > turn), roots)
+    return roots
 
 
 def duplicate_classes(df: DataFrame) -> DataFrame:
@@ -215,8 +218,7 @@ def duplicate_classes(df: DataFrame) -> DataFrame:
     equal = read.groupBy("digest").agg(F.min("id").alias("first"))
     copies = materialize(read.select("id", "digest").join(equal, "digest").select("id", "first").distinct())
     distinct = read.join(copies.where("id = first"), "id", "left_semi").dropDuplicates(["id"])
-    links = similar_pairs(distinct, rows)
-    roots = components(links.select(F.col("member").alias("u"), F.col("leader").alias("v")))
+    roots = similar_roots(distinct, rows)
     return copies.join(roots, F.col("first") == F.col("u"), "left").select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.nullif(F.coalesce("root", "first"), F.lit(NO_ID)).alias("class_id")
     )

@@ -189,6 +189,17 @@ def test_near_duplicates(docs):
     assert near_duplicates.keep_one_of_each(docs).count() == 7
 
 
+def test_links_between_matched_texts_join_their_classes(spark):
+    words = [f"w{n}" for n in range(140)]
+    chain = [" ".join(words[start : start + 104]) for start in (0, 10, 20, 30)]  # only neighbours are alike
+    mixed = [" ".join(words[start : start + 52] + words[start + 70 : start + 100]) for start in (0, 15, 30)]
+    texts = [chain[0], chain[3], *mixed, chain[1], chain[2]]
+    rows = [(n, text, [7]) for n, text in enumerate(texts, 1)]  # all in one bucket
+    df = spark.createDataFrame(rows, "id long, text string, sketches array<long>")
+    roots = {r["u"]: r["root"] for r in near_duplicates.similar_roots(df.select("id", "sketches"), df.select("id", "text")).collect()}
+    assert roots == {2: 1, 6: 1, 7: 1}
+
+
 def test_page_text():
     page = "<head><title>t</title></head><nav><li><a href='/'>Home</a></nav><article><h1>Head</h1><p>One &amp;  two<br>three<p>Four</article><footer>End</footer>"
     model = html_text.train([page.replace("Head", word) for word in WORDS])
