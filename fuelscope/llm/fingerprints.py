@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fuelscope.llm.texts import documents
 from fuelscope.operators.checkpointing import materialize
 
-SAMPLES = 16
+SAMPLES = 128  # an estimated similarity is off by 0.044 at most, as a standard deviation
 DRAWS_AT_ONCE = 4
 BLOCK_BITS = 8  # ids that differ only in so many low bits share a block
 SUPER_BITS = 12
@@ -65,7 +65,7 @@ def word_terms(text: Column) -> Column:
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys`` and ``samples`` (array of doubles) for each row of ``texts``, unique by ``keys``.
+    """``keys`` and ``samples`` (array of 32-bit hashes) for each row of ``texts``, unique by ``keys``.
 
     If ``texts`` is already partitioned by some of the keys, nothing is shuffled.
     """
@@ -73,8 +73,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     counted = terms.groupBy(*keys, "_term").agg(F.count("*").alias("_weight"))
     draws = range(DRAWS_AT_ONCE)
     least = sample_ranks(counted, "_term", "_weight").groupBy(*keys, "turn").agg(*[F.min(f"rank_{i}").alias(f"m{i}") for i in draws])
-    every = [F.min(F.when(F.col("turn") == turn, F.col(f"m{i}"))) for turn in range(SAMPLES // DRAWS_AT_ONCE) for i in draws]
-    return least.groupBy(*keys).agg(*[m.alias(f"m{i}") for i, m in enumerate(every)]).select(*keys, F.array(*[f"m{i}" for i in range(SAMPLES)]).alias("samples"))
+    turn = F.struct("turn", F.array(*[F.hash(f"m{i}") for i in draws]).alias("hashes"))
+    ordered = F.array_sort(F.collect_list(turn))
+    return least.groupBy(*keys).agg(ordered.alias("_turns")).select(*keys, F.flatten("_turns.hashes").alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -84,7 +85,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def as_text(samples: Column) -> Column:
     """Samples as eight hexadecimal digits each."""
-    return F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(F.xxhash64(x).bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
+    return F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
 
 
 def with_next(rows: DataFrame, value: str) -> DataFrame:

@@ -126,10 +126,21 @@ def test_fingerprints_follow_generalised_jaccard(docs, rows):
         edited = text[: len(text) - half] + after[:half]
         assert found[doc]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         a, b = Counter(text.split() or [""]), Counter(edited.split() or [""])
-        assert abs(found[doc]["near_edited"] - sum((a & b).values()) / sum((a | b).values())) < 0.45
+        assert abs(found[doc]["near_edited"] - sum((a & b).values()) / sum((a | b).values())) < 0.15
     assert found[10]["fingerprint"] == found[11]["fingerprint"] and found[10]["near_next"] == 1
 
 
+def test_fingerprints_are_precise(spark):
+    texts = [_text(n) for n in range(60)]
+    df = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "doc_id long, text string")
+    errors = []
+    for row in fingerprints.edited_fingerprints(df).collect():
+        a, b = Counter(texts[row["doc_id"]].split()), Counter(texts[(row["doc_id"] + 1) % len(texts)].split())
+        errors.append(row["near_next"] - sum((a & b).values()) / sum((a | b).values()))
+        assert len(row["fingerprint"]) == 8 * fingerprints.SAMPLES
+    assert np.sqrt(np.mean(np.square(errors))) < 0.06
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rnd = random.Random(7)
     made = [(n, "w " * rnd.randint(0, 40), None, "hot" if n % 3 else rnd.choice(["a", "b", None]), "", "") for n in range(3000)]
