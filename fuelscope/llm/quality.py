@@ -4,7 +4,7 @@ Repetitive text compresses far better than prose and random characters hardly
 at all.  A text is kept when its zstandard ratio (compressed / original bytes)
 lies inside a band that depends on its length, and the ratio of every full
 chunk of it lies inside the chunk band, so a junk section cannot hide in a long
-text.  Two plain rules come first: too few words, or too many of them in
+text.  The last chunk ends where the text ends and may overlap the one before.  Two plain rules come first: too few words, or too many of them in
 repeated five-word windows.
 """
 
@@ -64,7 +64,8 @@ class CompressionBands:
         if not low <= ratio <= high:
             return False, ratio
         step = self.chunk_bytes
-        for start in range(0, len(text) - step + 1, step):
+        starts = [*range(0, len(text) - step, step), len(text) - step] if len(text) >= step else []
+        for start in starts:
             if not self.chunk_low <= len(size.compress(text[start : start + step])) / step <= self.chunk_high:
                 return False, ratio
         return True, ratio

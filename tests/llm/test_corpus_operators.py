@@ -188,6 +188,14 @@ def test_quality_rules():
     assert quality.repeated_lines("a\n\na\n b\n b\nb") == 2
 
 
+def test_junk_at_the_end_of_a_long_text_is_found():
+    rnd = random.Random(9)
+    prose = " ".join("".join(rnd.choices("abdegiklmnorstuvy", k=rnd.randint(2, 9))) for _ in range(8000))[: 2048 * 15].encode()
+    bands = quality.CompressionBands()
+    assert bands.accept(prose)[0] and bands.accept(prose + prose[:1000])[0]
+    assert not bands.accept(prose + b"-" * 1900)[0]  # made-up junk, shorter than a chunk
+
+
 def test_license_templates():
     found = licenses.scan("Text. Licensed under CC BY-NC 4.0.\nReleased under the MIT License.")
     assert found[1:6] == (2, 3, 11, "cc-by,mit", "cc-by,cc-by-notice,mit,mit-notice")
