@@ -10,9 +10,9 @@ add up to the score of the document and give the offsets of the spans.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -29,9 +29,9 @@ from fuelscope.llm.texts import documents
 TRAINING_DOCUMENTS = 4000
 THRESHOLD = 0.3
 SPAN_PROBABILITY = 0.5
-FEATURES = 1 << 18
+FEATURES = 1 << 20
 STARTS = range(4, 8)  # lengths of the beginnings of words
-GROUP_WORDS = 500_000  # words whose sums are taken together
+GROUP_WORDS = 250_000  # words whose sums are taken together
 KNOWN_WORDS = 300_000  # words whose weight a task remembers
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -112,26 +112,19 @@ def marginals(weights: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tupl
     return both[1] / both.sum(axis=0), pairs[:, :, ~first].sum(axis=2)
 
 
-def telling_pieces(texts: list[set[str]], toxic: np.ndarray) -> set[str]:
-    """Words and beginnings found in toxic texts too often for chance.
+def telling(in_toxic: np.ndarray, in_others: np.ndarray, toxic: int, others: int) -> np.ndarray:
+    """Features held by toxic texts too often for chance, given the texts of both kinds that hold each.
 
-    A piece counts once for each text.  The chance that all its toxic texts are
-    toxic by luck must be below one in the number of pieces tested.
+    The chance that so many of a feature's texts are toxic by luck must be below one in
+    the number of features tested, and toxic texts must hold it six times as often.
     """
-    held = [Counter(), Counter()]
-    for found, label in zip(texts, toxic):
-        held[label].update({piece for word in found for piece in pieces(word)})
-    share = toxic.mean()
-    tested = sum(count > 2 for count in held[1].values())
-    telling = set()
-    for piece, in_toxic in held[1].items():
-        total = in_toxic + held[0][piece]
-        # Six times as common in toxic texts as in others.
-        if in_toxic > 2 and in_toxic / toxic.sum() > 6 * held[0][piece] / (len(toxic) - toxic.sum()):
-            ways = lgamma(total + 1) - lgamma(in_toxic + 1) - lgamma(total - in_toxic + 1)
-            if ways + in_toxic * log(share) + (total - in_toxic) * log1p(-share) < -log(20 * tested):
-                telling.add(piece)
-    return telling
+    tested, share = (in_toxic > 2).sum(), toxic / (toxic + others)
+    found = np.zeros(len(in_toxic), bool)
+    for at in np.flatnonzero((in_toxic > 2) & (in_toxic * others > 6 * in_others * toxic)):
+        t, o = int(in_toxic[at]), int(in_others[at])
+        luck = lgamma(t + o + 1) - lgamma(t + 1) - lgamma(o + 1) + t * log(share) + o * log1p(-share)
+        found[at] = luck < -log(20 * tested)
+    return found
 
 
 class Adam:
@@ -184,42 +177,72 @@ def _joined(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text, np.diff(text, prepend=-1) != 0
 
 
+class Vocabulary:
+    """The different words of some texts, by number, with the features of each."""
+
+    def __init__(self, texts: list[str]):
+        number: dict[str, int] = {}
+        self.texts = [np.fromiter((number.setdefault(w, len(number)) for w in words(text)), np.int32) for text in texts]
+        parts = [features(word) for word in number]
+        self.many = np.array([len(p) for p in parts], np.int64)
+        self.starts = np.cumsum(self.many) - self.many
+        self.features = np.fromiter(chain.from_iterable(parts), np.int32, self.many.sum())
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Of each word, the sum of its features' ``weights``."""
+        return np.add.reduceat(weights[self.features], self.starts)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Of each feature, the sum of its words' ``values``."""
+        return np.bincount(self.features, np.repeat(values, self.many), FEATURES)
+
+    def texts_with(self, chosen: np.ndarray) -> np.ndarray:
+        """Of each feature, how many of the ``chosen`` texts hold it."""
+        held = np.zeros(FEATURES, np.int64)
+        for at in chosen:
+            its = np.unique(self.texts[at])
+            held[np.unique(np.concatenate([self.features[s : s + m] for s, m in zip(self.starts[its], self.many[its])] or [[]])).astype(int)] += 1
+        return held
+
+    def groups(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Whole texts in groups of bounded length: their numbers, their words and a mark on first words."""
+        ends = np.cumsum([len(found) for found in self.texts])
+        for group in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // GROUP_WORDS)) + 1):
+            text, first = _joined(np.array([len(self.texts[at]) for at in group]))
+            if len(text):
+                yield group[text], np.concatenate([self.texts[at] for at in group]), first
+
+
 def train(texts: list[str], labels: list[int], turns: int = 40) -> ToxicityModel:
     """Fit a model to labelled texts.  Without texts of both kinds every score is the share of toxic ones."""
     toxic = np.array(labels, int)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1) if toxic.any() else 0.0
     model = ToxicityModel(np.zeros(FEATURES), -6.0, np.zeros((2, 2)), np.array([log(share / (1 - share)) if share else -30.0, 0, 0]))
-    if not 0 < toxic.sum() < len(toxic):
+    found = Vocabulary(texts)
+    if not 0 < toxic.sum() < len(toxic) or not len(found.many):
         return model
-    split = [words(text) for text in texts]
-    telling = telling_pieces([set(found) for found in split], toxic)
-    if not telling:
+    marks = telling(found.texts_with(np.flatnonzero(toxic)), found.texts_with(np.flatnonzero(toxic == 0)), toxic.sum(), (toxic == 0).sum())
+    if not marks.any():
         return model
-    number = {word: n for n, word in enumerate(dict.fromkeys(word for found in split for word in found))}
-    marked = np.array([any(piece in telling for piece in pieces(word)) for word in number])
-    parts = [features(word) for word in number]
-    owner, feature = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
-    lengths = np.array([len(found) for found in split])
-    word = np.fromiter((number[w] for found in split for w in found), np.int64, lengths.sum())
-    text, first = _joined(lengths)
-    wanted = (marked[word] & (toxic[text] == 1)).astype(float)
-    links = ~first
-    wanted_pairs = np.zeros((2, 2))
-    np.add.at(wanted_pairs, (wanted[:-1][links[1:]].astype(int), wanted[1:][links[1:]].astype(int)), 1)
+    marked = found.sums(marks.astype(int)) > 0
+    groups = [(text, word, first, (marked[word] & (toxic[text] == 1)).astype(np.int8)) for text, word, first in found.groups()]
 
     by_feature, by_rest = Adam(FEATURES, 0.3), Adam(5, 0.1)
     for _ in range(turns):
-        of_word = model.base + np.bincount(owner, model.weights[feature], len(parts))
-        found, pairs = marginals(of_word[word], first, model.moves)
-        missing = np.bincount(word, wanted - found, len(parts))
-        slope = np.bincount(feature, missing[owner], FEATURES) - 0.05 * model.weights
-        model.weights += by_feature.step(slope)
-        step = by_rest.step(np.append((wanted_pairs - pairs).ravel() - 0.05 * model.moves.ravel(), missing.sum()))
+        weights, missing, moved = model.base + found.sums(model.weights), np.zeros(len(found.many)), np.zeros((2, 2))
+        for _, word, first, wanted in groups:
+            likely, pairs = marginals(weights[word], first, model.moves)
+            missing += np.bincount(word, wanted - likely, len(missing))
+            links = np.flatnonzero(~first)
+            moved += np.bincount(2 * wanted[links - 1] + wanted[links], minlength=4).reshape(2, 2) - pairs
+        model.weights += by_feature.step(found.spread(missing) - 0.05 * model.weights)
+        step = by_rest.step(np.append((moved - 0.05 * model.moves).ravel(), missing.sum()))
         model.moves, model.base = model.moves + step[:4].reshape(2, 2), model.base + step[4]
     model.weights = model.weights.astype(np.float32)
-    of_word = model.base + np.bincount(owner, model.weights[feature], len(parts))
-    found, _ = marginals(of_word[word], first, model.moves)
-    model.line = fit_line(measures(np.bincount(text, found, len(texts)), lengths), toxic)
+    weights, expected = model.base + found.sums(model.weights), np.zeros(len(texts))
+    for text, word, first, _ in groups:
+        expected += np.bincount(text, marginals(weights[word], first, model.moves)[0], len(texts))
+    model.line = fit_line(measures(expected, np.array([len(own) for own in found.texts])), toxic)
     return model
 
 
@@ -289,12 +312,17 @@ def toxicity(model: ToxicityModel) -> Column:
 def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """A model of at most ``most`` of the labelled rows, chosen by a hash of their keys.
 
-    Keys are chosen first, so only the texts of the chosen rows reach the driver.
+    Keys are chosen first, and one task then learns from the texts of the chosen rows.
     """
     usable = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     chosen = usable.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).orderBy(F.xxhash64("_key"), "_label").limit(most)
-    rows = df.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key").orderBy("_key").toArrow()
-    return train([t or "" for t in rows["_text"].to_pylist()], rows["_label"].to_pylist())
+    rows = df.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = sorted((k, t or "", y) for batch in batches for k, t, y in zip(*(c.to_pylist() for c in batch.columns)))
+        yield pa.record_batch([pa.array([pickle.dumps(train([t for _, t, _ in held], [y for *_, y in held]))], pa.binary())], ["model"])
+
+    return pickle.loads(rows.select("_key", "_text", "_label").repartition(1).mapInArrow(learn, "model binary").first()["model"])
 
 
 def toxicity_report(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
