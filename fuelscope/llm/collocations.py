@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,7 @@ UNKNOWN = "und"  # stands for a null language
 # The table of bits takes 2**FILTER_BITS / 8 bytes in every task, whatever the size of the corpus.
 FILTER_BITS = 28
 SLICE_CHARS = 4_000_000
+RANGE_WORDS = 4_000_000  # words of the corpus for each range of keys
 RUN = 1 << 20  # positions counted at once; three word numbers of a run fit 63 bits
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -145,13 +147,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return _counted(texts, count)
 
 
-def shard_phrases(texts: DataFrame, frequent: KeyFilter, support: int) -> DataFrame:
+def shard_phrases(texts: DataFrame, frequent: KeyFilter, support: int, words: int) -> DataFrame:
     """Keys of the phrases that reach the lowered support in one of the shards.
 
     A shard holds the input partitions that are dealt to it.  Phrases with a word
-    that is itself rarer than the support are left out.
+    that is itself rarer than the support are left out.  Sorted keys travel as whole
+    arrays, one for each range of keys; the ranges get narrower as ``words`` grows.
     """
-    fields = {"shard": pa.int32(), "key": pa.int64(), "found": pa.int32()}
+    range_bits = max(5, (words // RANGE_WORDS).bit_length())
+    lowered = -(-support // SHARDS)
+    fields = {"range": pa.int64(), "shard": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
@@ -159,13 +164,34 @@ def shard_phrases(texts: DataFrame, frequent: KeyFilter, support: int) -> DataFr
             keys = run.word_keys()
             usable = frequent.has(keys)
             usable[0] = False
-            for size in (2, 3):
-                places, counts = run.phrases(size, usable)
-                found = run.phrase_keys(keys, places, size).view(np.int64)
-                yield _rows(fields, np.full(len(found), shard, np.int32), found, counts.astype(np.int32))
-
-    mined = texts.mapInArrow(mine, "shard int, key long, found int").groupBy("shard", "key").agg(F.sum("found").alias("found"))
-    return mined.where(F.col("found") >= -(-support // SHARDS)).select("key")
+            found = [(run.phrase_keys(keys, places, size), counts) for size in (2, 3) for places, counts in [run.phrases(size, usable)]]
+            phrases, counts = (np.concatenate(parts) for parts in zip(*found))
+            order = np.argsort(phrases)
+            phrases, counts = phrases[order], np.minimum(counts[order], lowered).astype(np.uint16)
+            ranges, starts = np.unique(phrases >> np.uint64(64 - range_bits), return_index=True)
+            ends = np.append(starts[1:], len(phrases))
+            yield _rows(
+                fields,
+                ranges.astype(np.int64),
+                [shard] * len(ranges),
+                [phrases[a:b].tobytes() for a, b in zip(starts, ends)],
+                [counts[a:b].tobytes() for a, b in zip(starts, ends)],
+            )
+
+    def add(table: pa.Table) -> pa.Table:
+        enough = []
+        for shard in set(table["shard"].to_pylist()):
+            own = table.filter(pc.equal(table["shard"], shard))
+            keys = np.frombuffer(b"".join(own["keys"].to_pylist()), np.int64)
+            counts = np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint16)
+            order = np.argsort(keys)
+            keys = keys[order]
+            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            enough.append(keys[starts[np.add.reduceat(counts[order], starts, dtype=np.int64) >= lowered]])
+        return pa.table({"key": np.unique(np.concatenate(enough))})
+
+    mined = texts.mapInArrow(mine, "range long, shard int, keys binary, counts binary")
+    return mined.groupBy("range").applyInArrow(add, "key long")
 
 
 def phrase_counts(texts: DataFrame, candidates: KeyFilter, support: int) -> DataFrame:
@@ -222,8 +248,9 @@ def collocations(df: DataFrame, text: str = "text", lang: str = "lang", support:
     texts = df.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text != ''")
     words = materialize(word_counts(texts))
     frequent = words.where(F.col("f") >= support)
+    many = words.agg(F.sum("f")).first()[0] or 0
     usable = KeyFilter(frequent.select(F.xxhash64("lang", "phrase").alias("key")), "key")
-    candidates = KeyFilter(shard_phrases(texts, usable, support), "key")
+    candidates = KeyFilter(shard_phrases(texts, usable, support, many), "key")
     phrases = materialize(phrase_counts(texts, candidates, support))
     kept = _without_parts(_scored(phrases, frequent.unionByName(phrases)), phrases)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
