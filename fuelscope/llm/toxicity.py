@@ -29,6 +29,7 @@ from fuelscope.llm.texts import documents
 TRAINING_DOCUMENTS = 4000
 THRESHOLD = 0.3
 SPAN_PROBABILITY = 0.5
+NOISE = 0.1  # less likely words don't add to a score, or long texts would all get a high one
 FEATURES = 1 << 20
 STARTS = range(4, 8)  # lengths of the beginnings of words
 GROUP_WORDS = 250_000  # words whose sums are taken together
@@ -167,6 +168,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-measures(toxic, many) @ self.line))
 
 
+def counted(likely: np.ndarray) -> np.ndarray:
+    """What each word adds to the expected number of toxic words."""
+    return np.where(likely >= NOISE, likely, 0)
+
+
 def measures(toxic: np.ndarray, many: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(toxic)), np.log(toxic + 0.05), np.log((toxic + 0.05) / (many + 50))], axis=1)
 
@@ -241,7 +247,7 @@ def train(texts: list[str], labels: list[int], turns: int = 40) -> ToxicityModel
     model.weights = model.weights.astype(np.float32)
     weights, expected = model.base + found.sums(model.weights), np.zeros(len(texts))
     for text, word, first, _ in groups:
-        expected += np.bincount(text, marginals(weights[word], first, model.moves)[0], len(texts))
+        expected += np.bincount(text, counted(marginals(weights[word], first, model.moves)[0]), len(texts))
     model.line = fit_line(measures(expected, np.array([len(own) for own in found.texts])), toxic)
     return model
 
@@ -289,7 +295,7 @@ def judge(model: ToxicityModel, texts: list[str], known: dict[str, float]) -> It
             lengths = np.array([len(w) for _, w in group])
             number, first = _joined(lengths)
             found = marginals(np.concatenate([w for _, w in group]).astype(float), first, model.moves)[0] if held else np.zeros(0)
-            scores = model.score(np.bincount(number, found, len(group)), lengths)
+            scores = model.score(np.bincount(number, counted(found), len(group)), lengths)
             ends = np.cumsum(lengths)
             for (own, _), end, length, score in zip(group, ends, lengths, scores):
                 likely = found[end - length : end] >= SPAN_PROBABILITY
@@ -319,10 +325,11 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
     rows = df.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = sorted((k, t or "", y) for batch in batches for k, t, y in zip(*(c.to_pylist() for c in batch.columns)))
+        held = sorted((k, t or "", y) for batch in batches for k, t, y in zip(*[c.to_pylist() for c in batch.columns]))
         yield pa.record_batch([pa.array([pickle.dumps(train([t for _, t, _ in held], [y for *_, y in held]))], pa.binary())], ["model"])
 
-    return pickle.loads(rows.select("_key", "_text", "_label").repartition(1).mapInArrow(learn, "model binary").first()["model"])
+    learned = rows.select("_key", "_text", "_label").repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(learned["model"]) if learned else train([], [])
 
 
 def toxicity_report(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
