@@ -1,38 +1,37 @@
-"""Exact ranks and quantiles that stay balanced however skewed the data is.
+"""Exact ranks and quantiles by selection, balanced however skewed the data is.
 
-Rows are first counted per group and distinct value, so a hot value costs one row.
 Each value belongs to a bucket that is a fixed, order-keeping function of the value.
-Rows per group and bucket give running totals over a small table, and these tell
-which buckets hold a wanted position; only those are sorted.  No task holds a whole
-large group, and the answer is the same at every size.
+First only the rows per group and bucket are counted, which is combined before any row
+moves.  Running totals over that small table tell which buckets hold a wanted position,
+and only the rows of those buckets are then counted by value and sorted.  No task holds a
+whole large group, and the answer is the same at every size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets for each step of e in the value; double precision bounds their number to a few million.
-BUCKETS_PER_STEP = 4096
+from fuelscope.operators.checkpointing import materialize
 
+# Buckets for each step of e in the value; double precision bounds their number to under a million.
+BUCKETS_PER_STEP = 512
+# Rows of one bucket whose values may be counted one by one on the driver.
+SORTED_VALUES = 200_000
 
-def value_bucket(value: Column) -> Column:
+
+def value_bucket(value: Column, per_step: int = BUCKETS_PER_STEP) -> Column:
     """The bucket of a number: never smaller for a larger value; NaN comes last, as in sorting."""
     number = value.cast("double")
-    scaled = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_STEP)
+    scaled = F.floor(F.signum(number) * F.log1p(F.abs(number)) * per_step)
     return F.when(F.isnan(number), F.lit(2**62)).otherwise(scaled)
 
 
-def _counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    counted = df.groupBy(*keys, value).agg(F.count(value).alias("_rows"))
-    return counted.withColumn("_bucket", value_bucket(F.col(value)))
-
-
-def _bucket_starts(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group and bucket: rows in it, rows of the group before it and in all."""
-    totals = counts.groupBy(*keys, "_bucket").agg(F.sum("_rows").alias("_held"))
+def _bucket_starts(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and bucket of (``keys``, _bucket, _held): rows of the group before it and in all."""
     order = Window.partitionBy(*keys).orderBy("_bucket")
     return totals.select(
         *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
@@ -43,14 +42,18 @@ def _bucket_starts(counts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _positions(counts: DataFrame, starts: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Values in the buckets of ``starts`` with ``_below``, the group's rows with a smaller value."""
+def _in_buckets(rows: DataFrame, starts: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` (with a _bucket) beside the entry of ``starts`` for their group and bucket."""
     same = F.col("_bucket").eqNullSafe(F.col("_at"))
     for i, key in enumerate(keys):
         same = same & F.col(key).eqNullSafe(F.col(f"_key_{i}"))
+    return rows.join(starts, same)
+
+
+def _below(keys: list[str], value: str) -> Column:
+    """Rows of the group with a smaller value, for rows counted by value within buckets."""
     within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("_before") + F.coalesce(F.sum("_rows").over(within), F.lit(0))
-    return counts.join(starts, same).select(*keys, value, "_rows", below.alias("_below"), "_all")
+    return F.col("_before") + F.coalesce(F.sum("_rows").over(within), F.lit(0))
 
 
 def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: dict[str, float]) -> DataFrame:
@@ -60,14 +63,20 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilitie
     (n - 1) * p of the group's sorted non-null values, interpolating between
     neighbours, as ``percentile_cont`` does.  Nulls are ignored; a group whose
     values are all null is kept with null quantiles.  Null keys form groups.
+
+    ``df`` is read twice, so store it first if it is costly.  The wanted buckets are
+    stored, so that the planner knows their size: it sends them to all tasks if they
+    are few and shuffles them otherwise.
     """
     keys = list(keys)
-    counts = _counts(df, keys, value)
+    rows = df.select(*keys, value, value_bucket(F.col(value)).alias("_bucket"))
     places = {name: (F.col("_all") - 1).cast("double") * F.lit(float(p)) for name, p in probabilities.items()}
     wanted = F.col("_all") == 0
     for at in places.values():
         wanted = wanted | ((F.ceil(at) >= F.col("_before")) & (F.floor(at) < F.col("_before") + F.col("_held")))
-    found = _positions(counts, _bucket_starts(counts, keys).where(wanted), keys, value)
+    starts = materialize(_bucket_starts(rows.groupBy(*keys, "_bucket").agg(F.count(value).alias("_held")), keys).where(wanted))
+    counted = _in_buckets(rows, starts, keys).groupBy(*keys, "_bucket", "_before", "_all", value).agg(F.count(value).alias("_rows"))
+    found = counted.withColumn("_below", _below(keys, value))
     picks = []
     for name, at in places.items():
         for side, place in (("low", F.floor(at)), ("high", F.ceil(at))):
@@ -93,8 +102,75 @@ def percent_ranks(df: DataFrame, value: str) -> DataFrame:
     rank = (rows with a strictly smaller value) / (n - 1), 0 when n is 1; ties share
     the rank.  Columns: ``value``, ``rows``, ``rank``, ``n``.
     """
-    counts = _counts(df.where(F.col(value).isNotNull()), [], value)
-    found = _positions(counts, _bucket_starts(counts, []), [], value)
+    counted = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(value).alias("_rows")).withColumn("_bucket", value_bucket(F.col(value)))
+    starts = _bucket_starts(counted.groupBy("_bucket").agg(F.sum("_rows").alias("_held")), [])
+    found = _in_buckets(counted, starts, []).withColumn("_below", _below([], value))
     n = F.col("_all")
     rank = F.when(n > 1, F.col("_below").cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
     return found.select(value, F.col("_rows").alias("rows"), rank.alias("rank"), n.alias("n"))
+
+
+def with_percent_rank(df: DataFrame, value: str, alias: str, common: int = 1000) -> DataFrame:
+    """Rows of ``df`` with a non-null ``value`` and their percent rank as ``alias``.
+
+    A value that more than one row in ``common`` has would crowd one task of a join.
+    There are fewer than ``common`` such values, so they are sent to all tasks, and
+    only rows with other values are shuffled.
+    """
+    ranks = materialize(percent_ranks(df, value))
+    often = F.col("rows") * common > F.col("n")
+    entry = [F.col(value).alias("_value"), F.col("rank").alias(alias)]
+    marked = df.where(F.col(value).isNotNull()).join(F.broadcast(ranks.where(often).select(*entry)), F.col(value) == F.col("_value"), "left")
+    rare = marked.where(F.col("_value").isNull()).drop("_value", alias).join(ranks.where(~often).select(*entry), F.col(value) == F.col("_value"))
+    return marked.where(F.col("_value").isNotNull()).drop("_value").unionByName(rare.drop("_value"))
+
+
+@dataclass(frozen=True)
+class PlacedValue:
+    """The value at one place of the ascending order, with the rows below it and equal to it."""
+
+    value: float
+    below: int
+    equal: int
+
+
+def values_at(df: DataFrame, value: str, places: Callable[[int], Sequence[int]]) -> tuple[int, list[PlacedValue]]:
+    """The number of non-null values and those at the ``places`` chosen for that number, from 0.
+
+    Each turn counts the rows of every bucket, then looks only at the buckets that hold a
+    wanted place, divided more finely, until they hold at most ``SORTED_VALUES`` rows.
+    Only such counts reach the driver.
+    """
+    held = df.where(F.col(value).isNotNull())
+    first = _histogram(held, value_bucket(F.col(value)))
+    total = sum(first.values())
+    found = []
+    for place in places(total):
+        rows, counts, per_step, below = held, first, BUCKETS_PER_STEP, 0
+        while True:
+            bucket, before = _holding(counts, place - below)
+            below += before
+            rows = rows.where(value_bucket(F.col(value), per_step) == bucket)
+            if counts[bucket] <= SORTED_VALUES or per_step >= 2**50:
+                break
+            per_step <<= 16
+            counts = _histogram(rows, value_bucket(F.col(value), per_step))
+        exact = _histogram(rows, F.col(value))
+        number, before = _holding(exact, place - below)
+        found.append(PlacedValue(number, below + before, exact[number]))
+    return total, found
+
+
+def _histogram(rows: DataFrame, by: Column) -> dict:
+    counted = rows.groupBy(by.alias("at")).agg(F.count("*").alias("rows")).orderBy("at").toArrow()
+    return dict(zip(counted["at"].to_pylist(), counted["rows"].to_pylist()))
+
+
+def _holding(counts: dict, place: int) -> tuple[float, int]:
+    """The entry of ascending ``counts`` that holds ``place``, and the rows before it."""
+    before = 0
+    for at, rows in counts.items():
+        if place < before + rows:
+            return at, before
+        before += rows
+    raise IndexError(place)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelscope.operators.quantiles import percent_ranks
+from fuelscope.operators.quantiles import values_at
 
 
 @dataclass(frozen=True)
@@ -26,35 +26,43 @@ class TrimCutoffs:
         return (v > F.lit(self.low_cut)) & (v <= F.lit(self.high_cut))
 
 
-def trim_cutoffs_frame(df: DataFrame, value: str, low: float = 0.05, high: float = 0.95) -> DataFrame:
-    """One row: n_valid, low_cut, high_cut, n_kept of the percent-rank trim of ``value``.
+def _last_place(rows: int, rank: float, reached: bool) -> int:
+    """The last place, from 0, whose percent rank is below ``rank``, or equal to it if ``reached``; -1 if none is."""
+    place = min(rows - 1, int(rank * (rows - 1)) + 1)
+    while place >= 0 and not (place / (rows - 1) < rank or (reached and place / (rows - 1) == rank)):
+        place -= 1
+    return place
+
+
+def trim_cutoffs(df: DataFrame, value: str, low: float = 0.05, high: float = 0.95) -> TrimCutoffs:
+    """The bounds of the percent-rank trim of ``value``, for 0 <= low < high.
 
     Ranks are global, ascending and shared by ties; a row is kept when
     low < rank < high.  low_cut is the largest value ranked at or below ``low``
     and high_cut the largest kept value.  With fewer than two rows, or nothing
-    kept, both cuts are null and n_kept is 0.
+    kept, both cuts are null and n_kept is 0.  The two values are found by
+    selection; no other value leaves its task.
     """
-    r = percent_ranks(df, value)
-    rank, v = F.col("rank"), F.col(value)
-    kept = (rank > F.lit(low)) & (rank < F.lit(high))
-    agg = r.agg(
-        F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n_valid"),
-        F.max(F.when(rank <= F.lit(low), v)).alias("_low"),
-        F.max(F.when(kept, v)).alias("high_cut"),
-        F.coalesce(F.sum(F.when(kept, F.col("rows"))), F.lit(0)).cast("long").alias("n_kept"),
-    )
-    return agg.select(
-        "n_valid",
-        F.when(F.col("high_cut").isNotNull(), F.col("_low")).alias("low_cut"),
-        "high_cut",
-        "n_kept",
-    )
 
+    def places(rows: int) -> list[int]:
+        return [_last_place(rows, low, True), _last_place(rows, high, False)] if rows > 1 else []
 
-def trim_cutoffs(df: DataFrame, value: str, low: float = 0.05, high: float = 0.95) -> TrimCutoffs:
-    """Compute the trim bounds with one distributed job and return them as numbers."""
-    row = trim_cutoffs_frame(df, value, low, high).first()
-    return TrimCutoffs(int(row["n_valid"]), row["low_cut"], row["high_cut"], int(row["n_kept"]))
+    rows, found = values_at(df, value, places)
+    if not found or found[0].value == found[1].value:
+        return TrimCutoffs(rows, None, None, 0)
+    lowest, highest = found
+    return TrimCutoffs(rows, lowest.value, highest.value, highest.below + highest.equal - lowest.below - lowest.equal)
+
+
+def trim_cutoffs_frame(df: DataFrame, value: str, low: float = 0.05, high: float = 0.95) -> DataFrame:
+    """One row: n_valid, low_cut, high_cut, n_kept as :func:`trim_cutoffs` finds them."""
+    cut = trim_cutoffs(df, value, low, high)
+    return df.sparkSession.range(1).select(
+        F.lit(cut.n_valid).cast("long").alias("n_valid"),
+        F.lit(cut.low_cut).cast("double").alias("low_cut"),
+        F.lit(cut.high_cut).cast("double").alias("high_cut"),
+        F.lit(cut.n_kept).cast("long").alias("n_kept"),
+    )
 
 
 def trim(df: DataFrame, value: str, cutoffs: TrimCutoffs) -> DataFrame:

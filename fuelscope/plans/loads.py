@@ -26,7 +26,7 @@ from fuelscope.functions.money import per_mile
 from fuelscope.functions.segments import haul_class, lane_region, mode_label, padd_class, zip_region
 from fuelscope.functions.zips import zip1_text, zip3_code
 from fuelscope.operators.checkpointing import materialize
-from fuelscope.operators.quantiles import group_median, percent_ranks
+from fuelscope.operators.quantiles import group_median, with_percent_rank
 from fuelscope.operators.trimming import TrimCutoffs, trim, trim_cutoffs, trim_cutoffs_frame
 from fuelscope.sources.tables import read_loads
 from fuelscope.sources.versions import current_load_versions as _current_versions
@@ -40,7 +40,6 @@ STUDY_MODES = ("TRUCKLOAD (DRY VAN)", "TRUCKLOAD (TEMP-CONTROLLED)")
 TRIM_LOW, TRIM_HIGH = 0.05, 0.95
 # Days from the latest ship date of a week to its report date (a Monday price date).
 LABEL_SHIFT_DAYS = 2
-# Above this many weeks the label table is no longer treated as small.
 
 PREPARED_COLUMNS = [
     "load_id",
@@ -69,8 +68,6 @@ class LoadWindow:
     modes: tuple[str, ...] = STUDY_MODES
 
 
-
-
 def _positive(c: F.Column) -> F.Column:
     return c.isNotNull() & ~F.isnan(c) & (c > 0)
 
@@ -303,21 +300,17 @@ def load_week_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_percent_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Global ascending percent rank of fuel_rpm over every valid load, and whether the trim keeps it."""
     study = LoadStudy.from_path(spark, base_dir)
-    valid = materialize(valid_loads(study.current, study.window))
-    ranks = percent_ranks(valid, "fuel_rpm").select("fuel_rpm", F.col("rank").alias("rpm_rank"))
+    valid = materialize(valid_loads(study.current, study.window).select("load_id", "fuel_rpm"))
+    ranked = with_percent_rank(valid, "fuel_rpm", "rpm_rank")
     rank = F.col("rpm_rank")
-    return valid.select("load_id", "fuel_rpm").join(ranks, "fuel_rpm").select(
-        "load_id",
-        "fuel_rpm",
-        "rpm_rank",
-        ((rank > F.lit(TRIM_LOW)) & (rank < F.lit(TRIM_HIGH))).alias("kept"),
-    )
+    return ranked.select("load_id", "fuel_rpm", "rpm_rank", ((rank > F.lit(TRIM_LOW)) & (rank < F.lit(TRIM_HIGH))).alias("kept"))
 
 
 def load_trim_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two fuel_rpm values bounding the global 5-95 % trim, with valid and kept counts."""
     study = LoadStudy.from_path(spark, base_dir)
-    return trim_cutoffs_frame(valid_loads(study.current, study.window), "fuel_rpm", TRIM_LOW, TRIM_HIGH)
+    valid = materialize(valid_loads(study.current, study.window).select("fuel_rpm"))
+    return trim_cutoffs_frame(valid, "fuel_rpm", TRIM_LOW, TRIM_HIGH)
 
 
 # Load validation.

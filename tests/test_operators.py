@@ -19,6 +19,7 @@ from fuelscope.operators import (
     trim,
     trim_cutoffs,
 )
+from fuelscope.operators import quantiles
 from fuelscope.operators.quantiles import group_quantiles
 from fuelscope.plans.approx import log_histogram_quantiles
 from fuelscope.sources.versions import latest_rows
@@ -182,3 +183,24 @@ def test_log_histogram_median_within_one_percent(spark):
         xs = [float(v) for i, v in enumerate(vals) if (g == "g") == bool(i % 4)]
         exact = _quantile(xs, 0.5)
         assert abs(got[g] - exact) <= 0.01 * exact
+
+
+def test_values_are_found_in_ever_finer_buckets(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", 3)
+    rnd = random.Random(13)
+    vals = [rnd.choice([-1.0, 0.0, 1e-9, 0.31, 0.31 + rnd.random() * 1e-7, 0.31 + rnd.random() * 1e-14, 4e9]) for _ in range(800)] + [math.nan]
+    df = spark.createDataFrame([(v,) for v in [*vals, None]], "v double")
+    places = [0, 150, 400, 500, 799, 800]
+    total, found = quantiles.values_at(df, "v", lambda rows: places)
+    ordered = sorted(vals, key=lambda v: (math.isnan(v), v))
+    assert total == 801
+    for place, got in zip(places, found):
+        same = [at for at, v in enumerate(ordered) if v == ordered[place] or at == place]
+        assert (got.below, got.equal) == (same[0], len(same)) and str(got.value) == str(ordered[place])
+
+
+def test_common_values_are_ranked_without_a_shuffle(spark):
+    vals = [1.5] * 700 + [float(v) for v in range(300)]
+    df = spark.createDataFrame([(n, v) for n, v in enumerate([*vals, None])], "id long, v double")
+    got = {r["id"]: r["rank"] for r in quantiles.with_percent_rank(df, "v", "rank", common=10).collect()}
+    assert got == {n: sum(x < v for x in vals) / 999 for n, v in enumerate(vals)}
