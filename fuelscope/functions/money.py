@@ -36,7 +36,7 @@ def scenario_surcharge(price: Column, base_price: float | Column, mpg: float | C
     return (price - base) / per_gallon
 
 
-def schedule_surcharge(price: Column, base_price: float, mpg: float, round_up_cents: bool) -> Column:
+def schedule_surcharge(price: Column, base_price: float | Column, mpg: float | Column, round_up_cents: bool) -> Column:
     """A shipper schedule: (price - base) / mpg, optionally rounded up to the next cent.
 
     The ceiling acts on the double result, so price 2.06 with (1.22, 6) gives 0.15.

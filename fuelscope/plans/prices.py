@@ -75,6 +75,19 @@ def with_schedule_columns(df: DataFrame, schedules: list[Schedule], price: str =
     return df.select("*", *[s.surcharge(F.col(price)).alias(s.name) for s in schedules])
 
 
+def schedule_charges(df: DataFrame, schedules: DataFrame, price: str = "y") -> DataFrame:
+    """Each row of ``df`` once per schedule, with schedule_name and fsc, the surcharge per mile on its ``price``.
+
+    ``schedules`` is a short parameter table; without schedules there are no rows.
+    """
+    terms = schedules.select(
+        "schedule_name", F.col("base_price").cast("double").alias("_base"), F.col("mpg").cast("double").alias("_mpg"), "round_up_cents"
+    )
+    plain, rounded = (schedule_surcharge(F.col(price), F.col("_base"), F.col("_mpg"), up) for up in (False, True))
+    fsc = F.when(F.col("round_up_cents"), rounded).otherwise(plain)
+    return df.crossJoin(terms).withColumn("fsc", fsc).drop("_base", "_mpg", "round_up_cents")
+
+
 def price_series_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One clean value per ticker, geography and date; the latest fetch holding a usable record wins."""
     return price_series(read_payloads(spark, base_dir))
@@ -169,6 +182,4 @@ def price_series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def surcharge_schedules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surcharge per mile of each shipper schedule on each weekly national diesel price."""
     prices = diesel_series(price_series(read_payloads(spark, base_dir)), LOAD_START, LOAD_END)
-    schedules = schedules_from(read_schedules(spark, base_dir))
-    per = F.array(*[F.struct(F.lit(s.name).alias("schedule_name"), s.surcharge(F.col("y")).alias("fsc")) for s in schedules])
-    return prices.select("ds", "y", F.inline(per)).select("ds", "schedule_name", "y", "fsc")
+    return schedule_charges(prices, read_schedules(spark, base_dir)).select("ds", "schedule_name", "y", "fsc")

@@ -16,6 +16,7 @@ from fuelscope.functions.dates import shift_days
 from fuelscope.functions.money import per_mile_cents
 from fuelscope.functions.segments import haul_class, lane_region, padd_class, zip_region
 from fuelscope.functions.zips import lane_parts
+from fuelscope.operators.checkpointing import materialize
 from fuelscope.operators.quantiles import group_median
 from fuelscope.sources.tables import read_rates
 from fuelscope.sources.versions import current_rate_publications as _current_publications
@@ -107,7 +108,8 @@ class RateStudy:
     @property
     def segmented(self) -> DataFrame:
         if self._segmented is None:
-            self._segmented = with_segments(self.prepared)
+            # Stored, since medians read their rows twice.
+            self._segmented = with_segments(materialize(self.prepared))
         return self._segmented
 
     def medians(self, kind: str, ordered: bool = True) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,19 @@ from fuelscope.operators.fit import implied_surcharge_fit
 from fuelscope.operators.quantiles import group_median
 from fuelscope.plans import loads as L
 from fuelscope.plans import rates as R
-from fuelscope.plans.prices import LOAD_END, LOAD_START, RATE_START, band_for, schedules_from, with_schedule_columns
+from fuelscope.plans.prices import (
+    LOAD_END,
+    LOAD_START,
+    NATIONAL,
+    RATE_START,
+    band_for,
+    projection_band_all_series,
+    schedule_charges,
+    schedules_from,
+    with_schedule_columns,
+)
 from fuelscope.sources.payloads import price_series
-from fuelscope.sources.tables import read_loads, read_payloads, read_rates, read_scenarios, read_schedules
+from fuelscope.sources.tables import read_districts, read_loads, read_payloads, read_rates, read_scenarios, read_schedules
 
 KINDS = ["mode", "padd", "region", "haul"]
 SCENARIO_NAMES = ["low_fsc", "mid_fsc", "high_fsc"]
@@ -102,19 +114,17 @@ class Comparisons:
         )
 
 
-def long_segment_medians(segmented: DataFrame, columns: dict[str, str]) -> DataFrame:
+def long_segment_medians(segmented: DataFrame, columns: dict[str, str], within: Sequence[str] = ()) -> DataFrame:
     """Exact weekly medians of several segment kinds at once, in long form.
 
     Each row is repeated once per kind with its class as ``segment``, and one
-    exact median runs over (segment_kind, data_timestamp, segment).  A group
-    holds rows of one kind and one date only, so a bound on the rows of any
-    date of ``segmented`` bounds every group.
+    exact median runs over (``within``..., segment_kind, data_timestamp, segment).
     """
     kinds = F.array(
         *[F.struct(F.lit(k).alias("segment_kind"), F.col(c).cast("string").alias("segment")) for k, c in columns.items()]
     )
-    rows = segmented.select("data_timestamp", "fuel_rpm", F.inline(kinds))
-    return group_median(rows, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm")
+    rows = segmented.select(*within, "data_timestamp", "fuel_rpm", F.inline(kinds))
+    return group_median(rows, [*within, "segment_kind", "data_timestamp", "segment"], "fuel_rpm")
 
 
 def load_comparisons(spark: SparkSession, base_dir: str, study: L.LoadStudy | None = None) -> Comparisons:
@@ -218,17 +228,38 @@ def load_fuel_study_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     One stored comparison per segment kind: every band row with each median of its
     date, or with none.
     """
-    study = L.LoadStudy.from_path(spark, base_dir)
-    band = materialize(load_comparisons(spark, base_dir, study).band.select(*BAND_COLUMNS))
-    tables = []
-    for kind in ("padd", "region", "haul"):
-        column = L.SEGMENT_COLUMNS[kind]
-        medians = study.mode_and_medians(column).select(
-            F.col("data_timestamp").alias("_date"), "mode_type", F.col(column).cast("string").alias("segment"), "fuel_rpm"
-        )
-        joined = band.join(medians, F.col("ds") == F.col("_date"), "left").drop("_date")
-        tables.append(materialize(joined.select(F.lit(kind).alias("segment_kind"), *BAND_COLUMNS, "mode_type", "segment", "fuel_rpm")))
-    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+    return study_by_mode(load_comparisons(spark, base_dir)).select("segment_kind", *BAND_COLUMNS, "mode_type", "segment", "fuel_rpm")
+
+
+def study_by_mode(comparisons: Comparisons) -> DataFrame:
+    """The band of ``comparisons`` set against medians by mode within each segment class."""
+    columns = {kind: L.SEGMENT_COLUMNS[kind] for kind in ("padd", "region", "haul")}
+    relabelled = comparisons.study.segmented.withColumn("mode_type", F.col("mode_short"))
+    return band_beside(comparisons.band, long_segment_medians(relabelled, columns, ["mode_type"]), columns)
+
+
+def band_beside(band: DataFrame, medians: DataFrame, kinds: Iterable[str], on: Sequence[str] = ()) -> DataFrame:
+    """Every row of ``band`` once per kind, with each median of its kind, date and ``on`` columns, or with none."""
+    repeated = band.withColumn("segment_kind", F.explode(F.array(*[F.lit(kind) for kind in kinds])))
+    return repeated.join(medians.withColumnRenamed("data_timestamp", "ds"), [*on, "segment_kind", "ds"], "left")
+
+
+def with_geography(segmented: DataFrame, districts: DataFrame) -> DataFrame:
+    """Loads with the fuel district both of their ends share; ``USA`` if they differ or one has none."""
+    out = segmented
+    for end in ("origin", "dest"):
+        out = out.join(districts.select(F.col("zip3").alias(f"{end}_zip3"), F.col("geography").alias(f"_{end}")), f"{end}_zip3", "left")
+    shared = F.when(F.col("_origin") == F.col("_dest"), F.col("_origin")).otherwise(NATIONAL)
+    return out.withColumn("geography", shared).drop("_origin", "_dest")
+
+
+def load_study_by_geography(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The load study with each load set against the diesel price band of its own fuel district."""
+    segmented = with_geography(L.LoadStudy.from_path(spark, base_dir).segmented, read_districts(spark, base_dir))
+    columns = {**L.SEGMENT_COLUMNS, "mode": "mode_short"}
+    medians = long_segment_medians(segmented, columns, ["geography"])
+    rows = band_beside(projection_band_all_series(spark, base_dir), medians, columns, ["geography"])
+    return rows.select("geography", "segment_kind", *BAND_COLUMNS, "segment", "fuel_rpm")
 
 
 def load_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,9 +367,7 @@ def schedule_gap_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed weekly load fuel cost per mile minus each shipper schedule, per date and mode."""
     cmp = load_comparisons(spark, base_dir).comparison("mode").where(F.col("mode_type").isNotNull())
     per_date = cmp.groupBy("ds", "mode_type").agg(F.first("fuel_rpm").alias("fuel_rpm"), F.first("y").alias("y"))
-    schedules = schedules_from(read_schedules(spark, base_dir))
-    per = F.array(*[F.struct(F.lit(s.name).alias("schedule_name"), s.surcharge(F.col("y")).alias("fsc")) for s in schedules])
-    rows = per_date.select("ds", "mode_type", "fuel_rpm", F.inline(per))
+    rows = schedule_charges(per_date, read_schedules(spark, base_dir))
     return rows.select("ds", "mode_type", "schedule_name", "fuel_rpm", "fsc", (F.col("fuel_rpm") - F.col("fsc")).alias("gap"))
 
 
@@ -375,7 +404,7 @@ def lane_load_vs_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     load_rows = prepared.where(F.col("origin_zip3").isNotNull() & F.col("dest_zip3").isNotNull()).select(
         F.col("mode_short").alias("mode_type"), "origin_zip3", "dest_zip3", "fuel_rpm"
     )
-    rate_rows = R.RateStudy.from_path(spark, base_dir).prepared.where(
+    rate_rows = materialize(R.RateStudy.from_path(spark, base_dir).prepared).where(
         F.col("origin_zip3").isNotNull()
         & F.col("dest_zip3").isNotNull()
         & F.col("mode_type").isin("VAN", "REEFER")

@@ -100,7 +100,7 @@ def write_rate_study(
     schedules: DataFrame | None = None,
 ) -> DataFrame:
     """Run the rate study; writes the four median and comparison tables, trends and rate_fuel_study."""
-    segmented = R.with_segments(R.prepare_rates(current_rates, after))
+    segmented = R.with_segments(materialize(R.prepare_rates(current_rates, after)))
     medians = {
         k: sink(f"rate_median_{k}", R.segment_medians(segmented, [R.SEGMENT_COLUMNS[k]], ordered=False)) for k in KINDS
     }

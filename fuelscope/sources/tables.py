@@ -22,6 +22,7 @@ LOAD_COLUMNS = [
 RATE_COLUMNS = ["rate_id", "data_timestamp", "mode", "od_pair", "miles", "effective_fuel_charge", "published_at"]
 PAYLOAD_COLUMNS = ["payload_id", "ticker", "geography", "fetched_at", "payload"]
 SCENARIO_COLUMNS = ["scenario", "base_price", "mpg"]
+DISTRICT_COLUMNS = ["zip3", "geography"]
 SCHEDULE_COLUMNS = ["schedule_name", "base_price", "mpg", "round_up_cents"]
 
 
@@ -56,3 +57,8 @@ def read_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_schedules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipper surcharge schedules (``fsc_schedules``)."""
     return read_table(spark, base_dir, "fsc_schedules").select(*SCHEDULE_COLUMNS)
+
+
+def read_districts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fuel district of each ZIP3 (``fuel_districts``)."""
+    return read_table(spark, base_dir, "fuel_districts").select(*DISTRICT_COLUMNS)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fuelscope.operators.checkpointing import materialize
 from fuelscope.plans import loads as L
 from fuelscope.plans import rates as R
 from fuelscope.sources.payloads import invalid_payloads, usable_records
@@ -115,7 +116,7 @@ def maintain_rate_medians(
         touched = rows.select(F.col("data_timestamp").alias("_d"), F.col("mode").alias("_m")).distinct()
         log = spark.read.schema(logged.schema).parquet(log_root).where(F.col("batch") <= F.lit(version)).drop("batch")
         on = (F.col("data_timestamp") == F.col("_d")) & F.col("mode").eqNullSafe(F.col("_m"))
-        current = latest_rows(log.join(touched, on, "left_semi"), RATE_KEY, RATE_ORDER)
+        current = materialize(latest_rows(log.join(touched, on, "left_semi"), RATE_KEY, RATE_ORDER))
         fresh = R.segment_medians(R.with_segments(R.prepare_rates(current, after)), ["mode_type"], ordered=False)
         previous = _previous(state, "median_by_mode", version)
         if previous is not None:
