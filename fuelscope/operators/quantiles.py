@@ -56,7 +56,15 @@ def _below(keys: list[str], value: str) -> Column:
     return F.col("_before") + F.coalesce(F.sum("_rows").over(within), F.lit(0))
 
 
-def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: dict[str, float]) -> DataFrame:
+def bucket_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(``keys``..., _bucket, _held): the rows with a ``value`` in each bucket of each group."""
+    rows = df.select(*keys, value, value_bucket(F.col(value)).alias("_bucket"))
+    return rows.groupBy(*keys, "_bucket").agg(F.count(value).alias("_held"))
+
+
+def group_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probabilities: dict[str, float], totals: DataFrame | None = None
+) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     For each name and probability p the result holds the value at position
@@ -64,7 +72,8 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilitie
     neighbours, as ``percentile_cont`` does.  Nulls are ignored; a group whose
     values are all null is kept with null quantiles.  Null keys form groups.
 
-    ``df`` is read twice, so store it first if it is costly.  The wanted buckets are
+    ``totals`` may give the :func:`bucket_counts` of ``df`` where they are kept already.
+    Otherwise ``df`` is read twice, so store it first if it is costly.  The wanted buckets are
     stored, so that the planner knows their size: it sends them to all tasks if they
     are few and shuffles them otherwise.
     """
@@ -74,7 +83,8 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilitie
     wanted = F.col("_all") == 0
     for at in places.values():
         wanted = wanted | ((F.ceil(at) >= F.col("_before")) & (F.floor(at) < F.col("_before") + F.col("_held")))
-    starts = materialize(_bucket_starts(rows.groupBy(*keys, "_bucket").agg(F.count(value).alias("_held")), keys).where(wanted))
+    totals = bucket_counts(df, keys, value) if totals is None else totals
+    starts = materialize(_bucket_starts(totals, keys).where(wanted))
     counted = _in_buckets(rows, starts, keys).groupBy(*keys, "_bucket", "_before", "_all", value).agg(F.count(value).alias("_rows"))
     found = counted.withColumn("_below", _below(keys, value))
     picks = []
@@ -134,15 +144,18 @@ class PlacedValue:
     equal: int
 
 
-def values_at(df: DataFrame, value: str, places: Callable[[int], Sequence[int]]) -> tuple[int, list[PlacedValue]]:
+def values_at(
+    df: DataFrame, value: str, places: Callable[[int], Sequence[int]], totals: DataFrame | None = None
+) -> tuple[int, list[PlacedValue]]:
     """The number of non-null values and those at the ``places`` chosen for that number, from 0.
 
     Each turn counts the rows of every bucket, then looks only at the buckets that hold a
     wanted place, divided more finely, until they hold at most ``SORTED_VALUES`` rows.
-    Only such counts reach the driver.
+    Only such counts reach the driver.  ``totals`` may give the :func:`bucket_counts` of
+    ``df`` where they are kept already.
     """
     held = df.where(F.col(value).isNotNull())
-    first = _histogram(held, value_bucket(F.col(value)))
+    first = _counted(bucket_counts(held, [], value) if totals is None else totals)
     total = sum(first.values())
     found = []
     for place in places(total):
@@ -162,8 +175,13 @@ def values_at(df: DataFrame, value: str, places: Callable[[int], Sequence[int]])
 
 
 def _histogram(rows: DataFrame, by: Column) -> dict:
-    counted = rows.groupBy(by.alias("at")).agg(F.count("*").alias("rows")).orderBy("at").toArrow()
-    return dict(zip(counted["at"].to_pylist(), counted["rows"].to_pylist()))
+    return _counted(rows.groupBy(by.alias("_bucket")).agg(F.count("*").alias("_held")))
+
+
+def _counted(totals: DataFrame) -> dict:
+    """Ascending entries with their rows."""
+    found = totals.select("_bucket", "_held").orderBy("_bucket").toArrow()
+    return dict(zip(found["_bucket"].to_pylist(), found["_held"].to_pylist()))
 
 
 def _holding(counts: dict, place: int) -> tuple[float, int]:

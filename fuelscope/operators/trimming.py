@@ -34,20 +34,21 @@ def _last_place(rows: int, rank: float, reached: bool) -> int:
     return place
 
 
-def trim_cutoffs(df: DataFrame, value: str, low: float = 0.05, high: float = 0.95) -> TrimCutoffs:
+def trim_cutoffs(df: DataFrame, value: str, low: float = 0.05, high: float = 0.95, totals: DataFrame | None = None) -> TrimCutoffs:
     """The bounds of the percent-rank trim of ``value``, for 0 <= low < high.
 
     Ranks are global, ascending and shared by ties; a row is kept when
     low < rank < high.  low_cut is the largest value ranked at or below ``low``
     and high_cut the largest kept value.  With fewer than two rows, or nothing
     kept, both cuts are null and n_kept is 0.  The two values are found by
-    selection; no other value leaves its task.
+    selection; no other value leaves its task.  ``totals`` may give the bucket counts of
+    ``df`` where they are kept already.
     """
 
     def places(rows: int) -> list[int]:
         return [_last_place(rows, low, True), _last_place(rows, high, False)] if rows > 1 else []
 
-    rows, found = values_at(df, value, places)
+    rows, found = values_at(df, value, places, totals)
     if not found or found[0].value == found[1].value:
         return TrimCutoffs(rows, None, None, 0)
     lowest, highest = found

@@ -213,11 +213,6 @@ class LoadStudy:
 # Queries over a folder of stored tables.
 
 
-def load_current_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current version of every load: latest recorded_at per load_id, values as received."""
-    return _current_versions(read_loads(spark, base_dir))
-
-
 def load_prepare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid, week-labelled, trimmed current loads with fuel cost per mile."""
     return LoadStudy.from_path(spark, base_dir).prepared

@@ -116,11 +116,6 @@ class RateStudy:
         return segment_medians(self.segmented, [SEGMENT_COLUMNS[kind]], ordered)
 
 
-def rate_current_publications(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current publication of every (date, mode, lane): latest published_at, then larger rate_id."""
-    return _current_publications(read_rates(spark, base_dir))
-
-
 def rate_prepare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current publications with shifted date, lane ZIPs and fuel cost per mile in cents."""
     return RateStudy.from_path(spark, base_dir).prepared.select(*PREPARED_COLUMNS)

@@ -11,17 +11,21 @@ batch counts exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fuelscope.operators.checkpointing import materialize
+from fuelscope.operators.quantiles import bucket_counts, group_quantiles, value_bucket
+from fuelscope.operators.trimming import TrimCutoffs, trim, trim_cutoffs
 from fuelscope.plans import loads as L
 from fuelscope.plans import rates as R
 from fuelscope.sources.payloads import invalid_payloads, usable_records
 from fuelscope.sources.tables import read_table
-from fuelscope.sources.versions import LOAD_KEY, LOAD_ORDER, RATE_KEY, RATE_ORDER, latest_rows
+from fuelscope.sources.versions import RATE_KEY, RATE_ORDER, latest_rows
+from fuelscope.streaming.keyed import current_loads
 from fuelscope.streaming.state import VersionedState, new_state_root
 
 
@@ -60,24 +64,67 @@ def _previous(state: VersionedState, table: str, version: int) -> DataFrame | No
     return state.read(table, version - 1) if version > 1 else None
 
 
-def _merge(previous: DataFrame | None, batch: DataFrame, keys, order) -> DataFrame:
-    rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-    return latest_rows(rows, keys, order)
+# Loads: the trim spans all loads, so any batch may move any week's median.
 
 
-# Loads: the trim spans all loads, so any batch may move any week's median.
+# Loads and counts of their values, by day so that the date of a week can be told from what is left.
+CURRENT_LOADS = "current_loads"
+VALUE_COUNTS = "value_counts"
+COUNT_KEYS = ["week", "ship_date", "mode_type"]
+
+
+def _value_counts(loads: DataFrame | None, window: L.LoadWindow, sign: int) -> list[DataFrame]:
+    if loads is None:
+        return []
+    counts = bucket_counts(L.valid_loads(loads, window), COUNT_KEYS, "fuel_rpm")
+    return [counts.withColumn("_held", F.col("_held") * sign)]
+
+
+def _trimmed_counts(counts: DataFrame, valid: DataFrame, cutoffs: TrimCutoffs) -> DataFrame:
+    """Counts of the loads that the trim keeps; only the buckets of the two cut-offs are counted anew."""
+    ends = [value_bucket(F.lit(cut).cast("double")) for cut in (cutoffs.low_cut, cutoffs.high_cut)]
+    at_ends = value_bucket(F.col("fuel_rpm")).isin(ends)
+    inner = counts.where((F.col("_bucket") > ends[0]) & (F.col("_bucket") < ends[1]))
+    recounted = bucket_counts(trim(valid.where(at_ends), "fuel_rpm", cutoffs), COUNT_KEYS, "fuel_rpm")
+    return inner.unionByName(recounted)
+
+
+def medians_from_counts(current: DataFrame, counts: DataFrame, window: L.LoadWindow) -> DataFrame:
+    """Weekly medians by mode of the trimmed loads, given the counts of all valid loads' values.
+
+    The counts tell which buckets hold the cut-offs and medians, and only loads in these
+    buckets are looked at one by one.
+    """
+    valid = L.valid_loads(current, window)
+    labels = L.week_labels(counts.select("week", "ship_date"))
+    cutoffs = trim_cutoffs(valid, "fuel_rpm", L.TRIM_LOW, L.TRIM_HIGH, counts.groupBy("_bucket").agg(F.sum("_held").alias("_held")))
+    keys = ["data_timestamp", "mode_type"]
+    totals = L.attach_labels(_trimmed_counts(counts, valid, cutoffs), labels).groupBy(*keys, "_bucket").agg(F.sum("_held").alias("_held"))
+    kept = L.attach_labels(trim(valid, "fuel_rpm", cutoffs), labels)
+    return group_quantiles(kept, keys, "fuel_rpm", {"fuel_rpm": 0.5}, totals)
 
 
 def maintain_load_medians(
     spark: SparkSession, source: DataFrame, state_root: str, window: L.LoadWindow = L.LoadWindow(), trigger=None
 ) -> StreamingQuery:
-    """Keep ``current_loads`` and ``weekly_median_by_mode`` current from a stream of load versions."""
+    """Keep the current loads, the counts of their values and ``weekly_median_by_mode`` from a stream of load versions.
+
+    A batch is merged into the buckets of the loads it touches.  What these held
+    before is taken from the counts, and what they hold now is added.
+    """
+    current = current_loads(spark, f"{state_root.rstrip('/')}/{CURRENT_LOADS}")
 
     def handle(state: VersionedState, batch: DataFrame, version: int) -> None:
-        merged = _merge(_previous(state, "current_loads", version), batch, LOAD_KEY, LOAD_ORDER)
-        current = state.stage("current_loads", merged, version)
-        medians = L.LoadStudy(current, window, current=current).medians("mode", ordered=False)
-        state.stage("weekly_median_by_mode", medians, version)
+        current.merge(batch, version)
+        before, after = current.changes(version)
+        kept = _previous(state, VALUE_COUNTS, version)
+        parts = [*([kept] if kept is not None else []), *_value_counts(before, window, -1), *_value_counts(after, window, 1)]
+        if not parts:
+            parts = _value_counts(batch, window, 1)
+        summed = reduce(DataFrame.unionByName, parts).groupBy(*COUNT_KEYS, "_bucket").agg(F.sum("_held").alias("_held"))
+        counts = state.stage(VALUE_COUNTS, summed.where("_held > 0"), version)
+        loads = current.read(version)
+        state.stage("weekly_median_by_mode", medians_from_counts(batch if loads is None else loads, counts, window), version)
 
     return _run_batches(spark, source, state_root, handle, trigger)
 
