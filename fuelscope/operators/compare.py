@@ -21,8 +21,8 @@ def compare_to_band(band: DataFrame, medians: DataFrame, segment: str) -> DataFr
     return joined.select(*BAND_COLUMNS, segment, "fuel_rpm")
 
 
-def trend_points(comparison: DataFrame, segment: str) -> DataFrame:
-    """Line-chart points of a comparison: (ds, kind, series, value).
+def trend_points(comparison: DataFrame, segment: str, *keys: str) -> DataFrame:
+    """Line-chart points of a comparison: (``keys``..., ds, kind, series, value).
 
     Each row gives a `projected` point (series = scenario, value) and an
     `observed` point (series = segment value, value = fuel_rpm).  Points without
@@ -30,10 +30,6 @@ def trend_points(comparison: DataFrame, segment: str) -> DataFrame:
     """
     points = F.array(
         F.struct(F.lit("projected").alias("kind"), F.col("rate").alias("series"), F.col("value").alias("value")),
-        F.struct(
-            F.lit("observed").alias("kind"),
-            F.col(segment).cast("string").alias("series"),
-            F.col("fuel_rpm").alias("value"),
-        ),
+        F.struct(F.lit("observed").alias("kind"), F.col(segment).cast("string").alias("series"), F.col("fuel_rpm").alias("value")),
     )
-    return comparison.select("ds", F.inline(points)).where(F.col("value").isNotNull()).distinct()
+    return comparison.select(*keys, "ds", F.inline(points)).where(F.col("value").isNotNull()).distinct()

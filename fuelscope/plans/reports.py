@@ -12,7 +12,7 @@ from fuelscope.functions.segments import haul_order, mode_label
 from fuelscope.operators.band import band_average_values
 from fuelscope.operators.boxstats import box_stats
 from fuelscope.operators.checkpointing import materialize
-from fuelscope.operators.compare import BAND_COLUMNS, compare_to_band
+from fuelscope.operators.compare import BAND_COLUMNS, compare_to_band, trend_points
 from fuelscope.operators.fit import implied_surcharge_fit
 from fuelscope.operators.quantiles import group_median
 from fuelscope.plans import loads as L
@@ -102,16 +102,7 @@ class Comparisons:
 
     def trends(self) -> DataFrame:
         """Chart points of all kinds from the long-form comparison."""
-        rows = self.long_form()
-        points = F.array(
-            F.struct(F.lit("projected").alias("kind"), F.col("rate").alias("series"), F.col("value").alias("value")),
-            F.struct(F.lit("observed").alias("kind"), F.col("segment").alias("series"), F.col("fuel_rpm").alias("value")),
-        )
-        return (
-            rows.select("segment_kind", "ds", F.inline(points))
-            .where(F.col("value").isNotNull())
-            .distinct()
-        )
+        return trend_points(self.long_form(), "segment", "segment_kind")
 
 
 def long_segment_medians(segmented: DataFrame, columns: dict[str, str], within: Sequence[str] = ()) -> DataFrame:
@@ -222,20 +213,12 @@ def load_distributions(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.select("*", *band_average_columns(cmp.band))
 
 
-def load_fuel_study_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly load medians per short mode name within each segment class, against the band.
-
-    One stored comparison per segment kind: every band row with each median of its
-    date, or with none.
-    """
-    return study_by_mode(load_comparisons(spark, base_dir)).select("segment_kind", *BAND_COLUMNS, "mode_type", "segment", "fuel_rpm")
-
-
 def study_by_mode(comparisons: Comparisons) -> DataFrame:
     """The band of ``comparisons`` set against medians by mode within each segment class."""
     columns = {kind: L.SEGMENT_COLUMNS[kind] for kind in ("padd", "region", "haul")}
     relabelled = comparisons.study.segmented.withColumn("mode_type", F.col("mode_short"))
-    return band_beside(comparisons.band, long_segment_medians(relabelled, columns, ["mode_type"]), columns)
+    rows = band_beside(comparisons.band, long_segment_medians(relabelled, columns, ["mode_type"]), columns)
+    return rows.select("segment_kind", *BAND_COLUMNS, "mode_type", "segment", "fuel_rpm")
 
 
 def band_beside(band: DataFrame, medians: DataFrame, kinds: Iterable[str], on: Sequence[str] = ()) -> DataFrame:
@@ -264,7 +247,7 @@ def load_study_by_geography(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_distributions_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box statistics of weekly load medians per short mode name within each segment class."""
-    return box_stats(load_fuel_study_by_mode(spark, base_dir), ["segment_kind", "segment", "mode_type"], "fuel_rpm")
+    return box_stats(study_by_mode(load_comparisons(spark, base_dir)), ["segment_kind", "segment", "mode_type"], "fuel_rpm")
 
 
 def rate_distributions_within(spark: SparkSession, base_dir: str, segment: str) -> DataFrame:

@@ -7,16 +7,19 @@ executor never forces earlier steps to be recomputed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fuelscope.operators.boxstats import box_stats
-from fuelscope.operators.checkpointing import materialize
+from fuelscope.operators.checkpointing import materialize, shared_folder
 from fuelscope.plans import loads as L
 from fuelscope.plans import rates as R
 from fuelscope.plans.prices import LOAD_END, LOAD_START, RATE_START, band_for, schedules_from, with_schedule_columns
-from fuelscope.plans.reports import KINDS, Comparisons, band_average_columns
+from fuelscope.plans.reports import KINDS, Comparisons, band_average_columns, load_comparisons, study_by_mode
 from fuelscope.sources.payloads import price_series
 from fuelscope.sources.tables import read_loads, read_payloads, read_rates, read_scenarios, read_schedules
 from fuelscope.sources.versions import current_load_versions, current_rate_publications
@@ -138,3 +141,20 @@ def run_rate_study(
     current = current_rate_publications(read_rates(spark, base_dir))
     series = materialize(price_series(read_payloads(spark, base_dir)))
     return write_rate_study(current, series, read_scenarios(spark, base_dir), folder_sink(spark, out_dir), after, start, end, read_schedules(spark, base_dir))
+
+
+def write_study_by_mode(comparisons: Comparisons, sink: Sink) -> DataFrame:
+    """Write load_compare_<kind>_by_mode for fuel district, region and haul, and return all their rows."""
+    rows = materialize(study_by_mode(comparisons))
+    tables = [sink(f"load_compare_{kind}_by_mode", rows.where(F.col("segment_kind") == kind)) for kind in ("padd", "region", "haul")]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def load_fuel_study_by_mode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly load medians by mode within each segment class, against the band.
+
+    One comparison table per segment kind is written to ``out_dir``, by default a new
+    folder named after the study in the shared folder.
+    """
+    out_dir = out_dir or f"{shared_folder(spark)}/load_fuel_study_by_mode/{uuid.uuid4().hex}"
+    return write_study_by_mode(load_comparisons(spark, base_dir), folder_sink(spark, out_dir))

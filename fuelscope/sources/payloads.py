@@ -21,10 +21,15 @@ SERIES_KEY = ["ticker", "geography"]
 
 
 def _elements(text: Column) -> Column:
-    """The elements of a JSON array, each as its own JSON text."""
+    """The elements of a JSON array, each as its own JSON text; a string has lost its quotes."""
     return F.from_json(text, T.ArrayType(T.StringType()))
 
 
+def _is_string(text: Column) -> Column:
+    """Of each element of a JSON array, whether it is a string; null if the array repeats a field name."""
+    return F.transform(F.try_parse_json(text).cast("array<variant>"), lambda element: F.schema_of_variant(element) == "STRING")
+
+
 def is_json_array(payload: Column) -> Column:
     """True when the whole text is one well-formed JSON array, with nothing after it."""
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
@@ -47,8 +52,13 @@ def price_json_records(
     keep = [c for c in ("payload_id", "ticker", "geography", "fetched_at") if c in payloads.columns]
     # Each element is parsed by itself, so one that is not an object loses only itself.
     record = T.StructType([T.StructField(field, T.StringType()) for field in fields])
-    elements = payloads.where(is_json_array(F.col("payload"))).select(*keep, F.explode(_elements(F.col("payload"))).alias("_element"))
-    parsed = elements.where(F.ltrim("_element").startswith("{")).select(*keep, F.from_json("_element", record).alias("_record"))
+    pairs = F.arrays_zip(_elements(F.col("payload")).alias("_element"), _is_string(F.col("payload")).alias("_string"))
+    elements = payloads.where(is_json_array(F.col("payload"))).select(
+        *keep,
+        F.inline(F.coalesce(pairs, F.transform(_elements(F.col("payload")), lambda e: F.struct(e.alias("_element"), F.lit(False).alias("_string"))))),
+    )
+    objects = F.ltrim("_element").startswith("{") & ~F.coalesce("_string", F.lit(False))
+    parsed = elements.where(objects).select(*keep, F.from_json("_element", record).alias("_record"))
     return parsed.select(*keep, *[F.col("_record").getField(field).alias(field) for field in fields])
 
 

@@ -77,7 +77,7 @@ class KeyedTable:
         if touched:
             previous = self.read(number - 1, touched)
             rows = batch if previous is None else previous.unionByName(batch, allowMissingColumns=True)
-            merged = self.combine(rows).withColumn("_bucket", bucket).repartition("_bucket")
+            merged = self.combine(rows).withColumn("_bucket", bucket).hint("rebalance", "_bucket")
             merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/merge={number:012d}")
         self.spark.createDataFrame([(number, touched)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return number

@@ -157,7 +157,8 @@ def maintain_rate_medians(
     def handle(state: VersionedState, batch: DataFrame, version: int) -> None:
         rows = batch.where(F.col("data_timestamp") > F.lit(after).cast("date"))
         logged = rows.withColumn("batch", F.lit(version).cast("long"))
-        logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        # Few files for each date, and a busy date over several tasks.
+        logged.hint("rebalance", "data_timestamp").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "data_timestamp", "batch"
         ).parquet(log_root)
         touched = rows.select(F.col("data_timestamp").alias("_d"), F.col("mode").alias("_m")).distinct()

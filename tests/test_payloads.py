@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from fuelscope.sources import payloads
-from fuelscope.sources.payloads import invalid_payloads, price_series, select_series
+from fuelscope.sources.payloads import invalid_payloads, price_json_records, price_series, select_series
 from fuelscope.sources.tables import read_payloads
 
 FETCH_1 = dt.datetime(2021, 3, 1, 14, 0)
@@ -73,3 +74,12 @@ def test_stray_elements_and_trailing_text(spark):
     assert [r["payload_id"] for r in payloads.invalid_payloads(df).collect()] == [2]
     numbers = spark.createDataFrame([("3.5d",), ("3.5",), ("-1e3",), ("NaN",)], "t string").select(payloads.numeric_value(F.col("t")).alias("v"))
     assert [r["v"] for r in numbers.collect()] == [None, 3.5, -1000.0, None]
+
+
+def test_a_string_that_spells_a_record_is_not_one(spark):
+    record = '{"data_Timestamp": "2021-01-04", "data_Value": 2.5}'
+    payload = "[" + record + ", " + json.dumps(record.replace("2.5", "9.5")) + ', 7, null]'
+    repeated = '[{"data_Timestamp": "2021-01-11", "data_Value": 1, "data_Value": 3.5}]'
+    df = spark.createDataFrame([(1, payload), (2, repeated)], "payload_id long, payload string")
+    assert {(r["payload_id"], r["data_Timestamp"]) for r in price_json_records(df).collect()} == {(1, "2021-01-04"), (2, "2021-01-11")}
+    assert price_json_records(df).count() == 2
