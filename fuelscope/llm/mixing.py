@@ -166,9 +166,9 @@ def mix(df: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGE
 
 def take_mix(df: DataFrame, **settings) -> DataFrame:
     """The mix itself: each row of ``df``, all columns as they are, as often as the mix takes it."""
-    taken = mix(df, **settings).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    taken = mix(df, **settings).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
     joined = df.join(taken, df["doc_id"].eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[df[c] for c in df.columns])
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[df[c] for c in df.columns])
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

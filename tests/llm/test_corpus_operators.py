@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fuelscope.llm import (
@@ -154,7 +155,9 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         target[source[row["doc_id"]]] = row["target"]
     assert all(abs(taken[s] - target[s]) <= 80 for s in target)
     assert {(r["doc_id"], r["taken"]) for r in mixed} == {(r["doc_id"], r["taken"]) for r in mixing.mix(df.repartition(5)).collect()}
-    assert mixing.take_mix(df).columns == df.columns
+    named = df.withColumn("copies", F.lit("c"))
+    assert mixing.take_mix(named).columns == named.columns
+    assert mixing.take_mix(named).count() == sum(r["copies"] for r in mixed)
 
 
 def test_personal_data_spans():
