@@ -11,7 +11,7 @@ from statistics import median
 
 import pytest
 
-from fuelscope.plans import costs, loads, prices, rates, reports, studies
+from fuelscope.plans import costs, formulas, loads, prices, rates, reports, studies
 
 LOADS = (
     "load_id long, ship_date date, transportation_mode_description string, origin_zip3 string, dest_zip3 string, "
@@ -254,6 +254,70 @@ def test_schedule_costs(spark, study, folder):
         assert found[key] == pytest.approx((many, charged, due, charged - due))
 
 
+def _line(points):
+    """Slope, intercept and r2 of (x, y) points, by deviations from their means."""
+    if len(points) < 3 or len({x for x, _ in points}) == 1:
+        return None, None, None
+    mean_x, mean_y = (sum(values) / len(points) for values in zip(*points))
+    spread_x, spread_y = sum((x - mean_x) ** 2 for x, _ in points), sum((y - mean_y) ** 2 for _, y in points)
+    slope = sum((x - mean_x) * (y - mean_y) for x, y in points) / spread_x
+    return slope, mean_y - slope * mean_x, slope**2 * spread_x / spread_y if len({y for _, y in points}) > 1 else None
+
+
+def _segments(study):
+    for row, _, cost in study.trimmed():
+        classes, _ = study.classes(*row[3:6])
+        for kind, segment in {"mode": MODES[row[2]], **classes}.items():
+            yield kind, segment, row, cost
+
+
+def _price(study, day):
+    return next((y for ds, y in reversed(study.series["DOE", "USA"]) if ds <= day), None)
+
+
+def _close(found, expected):
+    assert found.keys() == expected.keys()
+    for key, values in expected.items():
+        for got, value in zip(found[key], values, strict=True):
+            assert got is value if value is None else math.isclose(got, value, rel_tol=1e-6, abs_tol=1e-8), (key, found[key], values)
+
+
+def test_lagged_prices(spark, study, folder):
+    points = defaultdict(list)
+    for kind, segment, row, cost in _segments(study):
+        for lag in range(-9, 10):
+            price = _price(study, row[1] - dt.timedelta(weeks=lag))
+            if price is not None:
+                points[kind, segment, lag].append((price, cost))
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in formulas.price_lag_study(spark, folder).collect()}
+    _close(found, {key: (len(its), *_line(its)) for key, its in points.items()})
+
+
+def test_formulas_from_earlier_months(spark, study, folder):
+    groups, everywhere = defaultdict(list), {}
+    for kind, segment, row, cost in _segments(study):
+        price = _price(study, row[1])
+        if price is not None:
+            groups[kind, segment].append((row[1].replace(day=1), price, cost, row[5], row[6]))
+            everywhere[row[0]] = (row[1].replace(day=1), price, cost)
+
+    def formula(rows, month):
+        slope, start, _ = _line([(price, cost) for its, price, cost, *_ in rows if its < month])
+        return None if slope is None else lambda price: start + slope * price
+
+    expected = {}
+    for key, rows in groups.items():
+        for month in {row[0] for row in rows}:
+            own = [row[1:] for row in rows if row[0] == month]
+            charged, errors = [], []
+            for rule in (formula(list(everywhere.values()), month), formula(rows, month)):
+                charged.append(rule and sum(rule(price) * miles for price, _, miles, _ in own))
+                errors.append(rule and sum(abs(rule(price) - cost) for price, cost, *_ in own) / len(own))
+            expected[(month, *key)] = (len(own), sum(row[3] for row in own), *charged, *errors)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in formulas.surcharge_formula_backtest(spark, folder).collect()}
+    _close(found, expected)
+
+
 def test_series_from_named_fields(spark, study, folder):
     _same(prices.custom_series(spark, folder), study.series["DOEG", "USA"])
 
