@@ -1,4 +1,4 @@
-"""How fuel cost per mile follows the diesel price: lags, and formulas tested on later loads.
+"""How fuel cost per mile follows the diesel price: lags, formulas tested on later loads, and other drivers.
 
 A straight line needs only a few sums, so loads are summed by day or month and segment
 before any line is fitted, and each load still counts once.
@@ -6,6 +6,7 @@ before any line is fitted, and each load still counts once.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,3 +118,50 @@ def price_lag_study(spark: SparkSession, base_dir: str) -> DataFrame:
 def surcharge_formula_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether one national surcharge formula would have met later fuel charges as well as segment formulas."""
     return backtest(*_inputs(spark, base_dir))
+
+
+def separate_effects(prices: np.ndarray, classes: list[np.ndarray], loads: np.ndarray, mean_cost: np.ndarray) -> tuple[float, float, list[np.ndarray]] | None:
+    """Constant, slope on the price and the effects of each kind's classes; None if they are not unique.
+
+    Rows are groups of ``loads`` loads that share a price and, for each kind, a class
+    number.  Of each kind, the effects weighted by loads sum to zero.
+    """
+    levels = [int(c.max()) + 1 for c in classes]
+    design = np.column_stack([np.ones(len(loads)), prices - np.average(prices, weights=loads), *[np.eye(n)[c][:, 1:] for c, n in zip(classes, levels)]])
+    weighted = design * np.sqrt(loads)[:, None]
+    if np.linalg.matrix_rank(weighted / np.maximum(np.linalg.norm(weighted, axis=0), 1e-300)) < design.shape[1]:
+        return None
+    found = np.linalg.lstsq(weighted, mean_cost * np.sqrt(loads), rcond=None)[0]
+    constant, slope, effects = found[0] - found[1] * np.average(prices, weights=loads), found[1], []
+    for own, part in zip(classes, np.split(found[2:], np.cumsum([n - 1 for n in levels])[:-1])):
+        effect = np.append(0.0, part)
+        middle = np.average(effect[own], weights=loads)
+        effects.append(effect - middle)
+        constant += middle
+    return float(constant), float(slope), effects
+
+
+def rate_drivers(segmented: DataFrame, prices: DataFrame) -> DataFrame:
+    """What price, mode, fuel district, region and length of haul each add to fuel cost per mile, the others held equal.
+
+    Loads are summed by price and classes.  The calendar and the classes bound the number
+    of these sums, so the small system of equations is solved on the driver.
+    """
+    known = segmented.where(F.col("origin_zip3").isNotNull() & F.col("dest_zip3").isNotNull())
+    names = list(MODE_COLUMNS.values())
+    sums = priced_loads(known, prices).groupBy("y", *names).agg(F.count("*").alias("loads"), F.avg("fuel_rpm").alias("cost")).toArrow()
+    loads = sums["loads"].to_numpy()
+    total = int(loads.sum())
+    coded = [np.unique(np.array(sums[name].to_pylist(), dtype=str), return_inverse=True) for name in names]
+    found = separate_effects(sums["y"].to_numpy(), [codes for _, codes in coded], loads, sums["cost"].to_numpy()) if total else None
+    constant, slope, effects = found or (None, None, None)
+    rows = [("constant", None, total, constant), ("price", None, total, slope)]
+    for at, (kind, (classes, codes)) in enumerate(zip(MODE_COLUMNS, coded)):
+        held = np.bincount(codes, loads, len(classes)) if total else []
+        rows += [(kind, str(c), int(n), float(effects[at][i]) if effects else None) for i, (c, n) in enumerate(zip(classes, held))]
+    return segmented.sparkSession.createDataFrame(rows, "factor string, level string, loads long, effect double")
+
+
+def fuel_rate_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each driver adds to the fuel cost per mile of the trimmed loads."""
+    return rate_drivers(*_inputs(spark, base_dir))

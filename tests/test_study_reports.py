@@ -9,6 +9,7 @@ import random
 from collections import defaultdict
 from statistics import median
 
+import numpy as np
 import pytest
 
 from fuelscope.plans import costs, formulas, loads, prices, rates, reports, studies
@@ -19,7 +20,7 @@ LOADS = (
 )
 RATES = "rate_id long, data_timestamp date, mode string, od_pair string, miles double, effective_fuel_charge double, published_at timestamp"
 MODES = {"TRUCKLOAD (DRY VAN)": "VAN", "TRUCKLOAD (TEMP-CONTROLLED)": "REEFER"}
-ZIPS = ["900", "945", "606", "100", "070", "K1A", None]
+ZIPS = ["900", "945", "606", "100", "070", "850", "K1A", None]
 MILES = [50.0, 100.0, 240.0, 250.0, 600.0, 749.0, 900.0, 1500.0]
 SUNDAY, NOW = dt.date(2020, 1, 5), dt.datetime(2020, 9, 1)
 SCENARIOS = [("low_fsc", 1.5, 7.0), ("mid_fsc", 1.25, 6.0), ("high_fsc", 1.0, 5.0)]
@@ -34,11 +35,11 @@ class Study:
         rnd = random.Random(21)
         self.loads = [
             (n, SUNDAY + dt.timedelta(days=rnd.randint(0, 55)), rnd.choice(list(MODES)), rnd.choice(ZIPS), rnd.choice(ZIPS), rnd.choice(MILES), rnd.randint(10, 900) / 1.0, NOW)
-            for n in range(300)
+            for n in range(400)
         ]
         self.rates = [
-            (n, SUNDAY + dt.timedelta(weeks=n % 8), rnd.choice(["VAN", "REEFER", "van"]), f"{rnd.choice(ZIPS[:5])}-{rnd.choice(ZIPS[:5])}", rnd.choice(MILES) + n, rnd.randint(10, 900) / 1.0, NOW)
-            for n in range(200)
+            (n, SUNDAY + dt.timedelta(weeks=n % 8), rnd.choice(["VAN", "REEFER", "van"]), f"{rnd.choice(ZIPS[:6])}-{rnd.choice(ZIPS[:6])}", rnd.choice(MILES) + n, rnd.randint(10, 900) / 1.0, NOW)
+            for n in range(400)
         ]
         self.series = {
             (ticker, place): [(SUNDAY + dt.timedelta(days=1 + 7 * week), round(rnd.uniform(2, 4), 3)) for week in range(20)]
@@ -66,7 +67,7 @@ class Study:
         ends = [int(z) if z and z.isdigit() else None for z in (origin, dest)]
         west = [z is not None and z > 888 for z in ends]
         padd = "full PADD5" if all(west) else "half PADD5" if any(west) else None if None in ends else "not PADD5"
-        areas = {"0": "atlantic", "1": "atlantic", "6": "midwest", "9": "west"}
+        areas = {"0": "atlantic", "1": "atlantic", "6": "midwest", "8": "west", "9": "west"}
         region = None if None in ends else "-".join(sorted((areas[origin[0]], areas[dest[0]]), reverse=True))
         haul = next((name for top, name in [(100, "city"), (250, "short"), (500, "mid"), (750, "tweener"), (1000, "long")] if miles < top), "extra-long")
         places = [DISTRICTS.get(z) for z in ends]
@@ -318,6 +319,33 @@ def test_formulas_from_earlier_months(spark, study, folder):
     _close(found, expected)
 
 
+def test_drivers_of_cost(spark, study, folder):
+    rows = defaultdict(dict)
+    for kind, segment, row, cost in _segments(study):
+        price = _price(study, row[1])
+        if price is not None and row[3] and row[4] and "K1A" not in row[3:5]:
+            rows[row[0]] |= {kind: segment, "price": price, "cost": cost}
+    terms = sorted({(kind, row[kind]) for row in rows.values() for kind in KINDS})
+    design = np.array([[1.0, row["price"], *[float(row[kind] == level) for kind, level in terms]] for row in rows.values()])
+    solved = np.linalg.lstsq(design, np.array([row["cost"] for row in rows.values()]), rcond=None)[0]
+    held, expected = design[:, 2:].sum(axis=0), {("price", None): (len(rows), solved[1])}
+    constant = solved[0]
+    for kind in KINDS:
+        own = [at for at, term in enumerate(terms) if term[0] == kind]
+        middle = sum(held[at] * solved[2 + at] for at in own) / len(rows)
+        constant += middle
+        expected |= {terms[at]: (held[at], solved[2 + at] - middle) for at in own}
+    expected["constant", None] = (len(rows), constant)
+    _close({tuple(r)[:2]: tuple(r)[2:] for r in formulas.fuel_rate_drivers(spark, folder).collect()}, expected)
+
+
+def test_drivers_that_always_go_together_have_no_effects():
+    same = np.array([0, 1, 0, 1])
+    args = np.array([2.0, 2.5, 3.0, 3.5]), np.array([5, 6, 7, 8]), np.array([0.1, 0.2, 0.3, 0.5])
+    assert formulas.separate_effects(args[0], [same, same], *args[1:]) is None
+    assert formulas.separate_effects(args[0], [same], *args[1:]) is not None
+
+
 def test_series_from_named_fields(spark, study, folder):
     _same(prices.custom_series(spark, folder), study.series["DOEG", "USA"])
 
