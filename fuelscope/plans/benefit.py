@@ -39,7 +39,6 @@ def national_rate_benefit(spark: SparkSession, base_dir: str) -> DataFrame:
     segmented = study.segmented.withColumn("mode_type", F.col("mode_short"))
     national = group_median(segmented, ["data_timestamp"], "fuel_rpm", "national_rpm")
     long_form = segment_long_form(segmented, ["data_timestamp", "fuel_rpm", "effective_miles"])
-    # Each (kind, week, class) group holds loads of one week, so the weekly bound holds for it.
     seg_rates = group_median(
         long_form, ["segment_kind", "data_timestamp", "segment"], "fuel_rpm", "segment_rpm"
     )

@@ -18,7 +18,6 @@ from fuelscope.sources.payloads import (
     SERIES_KEY,
     VALUE_FIELD,
     invalid_payloads,
-    latest_values,
     price_series,
     select_series,
     usable_records,

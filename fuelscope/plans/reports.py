@@ -29,7 +29,7 @@ from fuelscope.plans.prices import (
     with_schedule_columns,
 )
 from fuelscope.sources.payloads import price_series
-from fuelscope.sources.tables import read_districts, read_loads, read_payloads, read_rates, read_scenarios, read_schedules
+from fuelscope.sources.tables import read_districts, read_payloads, read_scenarios, read_schedules
 
 KINDS = ["mode", "padd", "region", "haul"]
 SCENARIO_NAMES = ["low_fsc", "mid_fsc", "high_fsc"]
