@@ -9,8 +9,10 @@ Texts that share a sketch are candidates, and a banded alignment of their
 shingles decides.  First the most central member of each bucket of candidates is
 aligned with the others, then further members in turns, about sixteen times as
 many in each.  A pair is left out only if it cannot change the classes: links found
-before already connect its texts, or the shingles that no other candidate holds
-bound their likeness too low.
+before already connect its texts, or a bound shows them too unlike: the shingles that no
+other candidate holds, or the parities.  A text's parities tell for each of 512 slots
+whether it has an odd number of shingles there.  Where two texts' parities differ, one
+has a shingle that the other lacks, so many differences rule a pair out for certain.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 4
+PARITY_BITS = 9  # of a hash choose one of 512 slots
 NO_ID = -(2**63)  # stands for a null id
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -93,6 +98,12 @@ def sketch(text: str) -> list[int]:
     return np.concatenate(out).view(np.int64).tolist()
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Whether each slot holds an odd number of the labelled shingles, 64 slots in a number."""
+    slots = (labelled(values) >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=1 << PARITY_BITS) % 2 == 1).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that a banded alignment keeps in place, over all shingles of either text.
 
@@ -127,6 +138,11 @@ def _shingle_bytes(texts: pa.Array) -> pa.Array:
     return pa.array([shingles(text or "").tobytes() for text in texts.to_pylist()], type=pa.binary())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _parities(found: pa.Array) -> pa.Array:
+    return pa.array([parities(np.frombuffer(x.as_py(), np.uint64)) for x in found], type=pa.list_(pa.int64()))
+
+
 @F.arrow_udf(T.BooleanType())
 def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     pairs = zip(left, right)
@@ -156,11 +172,17 @@ def _can_match() -> F.Column:
     return most * (1 + SIMILARITY) >= SIMILARITY * (F.col("size") + F.col("leader_size")) - 1e-6
 
 
+def _near_parities() -> F.Column:
+    """Whether the parities differ in no more slots than the shingles of a match can."""
+    differing = [F.bit_count(F.col("parities")[n].bitwiseXOR(F.col("leader_parities")[n])) for n in range((1 << PARITY_BITS) // 64)]
+    return reduce(add, differing) * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.col("size") + F.col("leader_size")) + 1e-6
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (id, leader) whose texts are alike, once each, as ``u`` and ``root``."""
     left = texts.select("id", F.col("shingles").alias("_a"))
     right = texts.select(F.col("id").alias("leader"), F.col("shingles").alias("_b"))
-    once = pairs.select("id", "leader").distinct()
+    once = materialize(pairs.select("id", "leader").distinct())  # if few, they are sent to the texts
     return once.join(right, "leader").join(left, "id").where(_alike("_a", "_b")).select(F.col("id").alias("u"), F.col("leader").alias("root"))
 
 
@@ -181,7 +203,7 @@ def similar_roots(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     sizes = rows.groupBy("band", "sketch").agg(F.count("*").alias("members")).where("members > 1")
     rows = materialize(rows.join(sizes, ["band", "sketch"]).select("id", F.xxhash64("band", "sketch").alias("key"), "members"))
     # Central members share many sketches with many others.
-    centrality = rows.groupBy("id").agg(F.sum("members").alias("weight"), F.max("members").alias("_most"))
+    centrality = materialize(rows.groupBy("id").agg(F.sum("members").alias("weight"), F.max("members").alias("_most")))
     shingled = materialize(
         texts.join(centrality.select("id"), "id", "left_semi").select("id", _shingle_bytes("text").alias("shingles"))
     )
@@ -194,10 +216,13 @@ def similar_roots(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = members.join(central, "key").where((F.col("id") != F.col("leader")) & _can_match())
     roots = components(_aligned(pairs, shingled).withColumnRenamed("root", "v"))
     members = _open_buckets(members.drop("weight"), roots)
+    undecided = shingled.join(members.select("id").distinct(), "id", "left_semi")
+    members = materialize(members.join(undecided.select("id", _parities("shingles").alias("parities")), "id"))
+    facts.append(F.col("parities").alias("leader_parities"))
     while (turn := members.agg(F.min("turn")).first()[0]) is not None:
         leaders = members.where(F.col("turn") == turn).select("key", *facts, F.col("root").alias("leader_root"))
         later = (F.col("turn") > turn) | (F.col("id") > F.col("leader"))
-        pairs = members.join(leaders, "key").where(later & (F.col("root") != F.col("leader_root")) & _can_match())
+        pairs = members.join(leaders, "key").where(later & (F.col("root") != F.col("leader_root")) & _can_match() & _near_parities())
         found = materialize(_aligned(pairs, shingled))
         if not found.isEmpty():
             roots = components(roots.unionByName(found).withColumnRenamed("root", "v"))
