@@ -1,14 +1,16 @@
 """Main text of web pages by a recurrent block labeller.
 
 A page is cut into its leaf blocks.  Each block is a vector of its hashed tag
-path (element names, classes and ids), a few hashed words and its link share.  A
+path (element names, classes and ids), its hashed words and its link share.  A
 small bidirectional LSTM reads the blocks of a page in both directions and
 labels every one as content or not, with the whole page as context.
 
 The labeller is trained on a bounded sample of the pages themselves.  Blocks are
-labelled by the element they stand in, and each sampled page is also shown with
-other containers around its content and with menus, notices, forms and
-comments set between its blocks, so that it learns layouts the sample lacks.
+labelled by the element they stand in; on a page that names no article, all running
+text outside menus and the like counts as content.  Each sampled page is also shown with
+other containers around its content, some under names never seen, and with menus,
+notices, forms and comments set between its blocks, so that the labeller learns layouts
+the sample lacks.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TRAINING_PAGES = 150
-PATH_SLOTS, WORD_SLOTS, HIDDEN = 128, 16, 12
-INPUTS = PATH_SLOTS + WORD_SLOTS + 2
+TRAINING_BLOCKS = 120  # a longer page is learned in pieces of so many blocks
+NAME_SLOTS, WORD_SLOTS, HIDDEN = 64, 32, 12
 BATCH_BLOCKS = 20_000
 
 # Elements whose text never belongs to a page's text, and those that do not end a block.
@@ -44,6 +46,11 @@ FURNITURE = (
 ).split()
 CONTENT = "article main content post entry story article-body post-content entry-content main-content text".split()
 
+# Names listed above have a slot of their own; all others share hashed ones.
+_KNOWN = {name: slot for slot, name in enumerate(dict.fromkeys(FURNITURE + CONTENT))}
+PATH_SLOTS = len(_KNOWN) + NAME_SLOTS
+INPUTS = PATH_SLOTS + WORD_SLOTS + 2
+
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
@@ -108,8 +115,8 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _slot(word: str, slots: int) -> int:
-    return zlib.crc32(word.encode()) % slots
+def _name_slot(name: str) -> int:
+    return _KNOWN[name] if name in _KNOWN else len(_KNOWN) + zlib.crc32(name.encode()) % NAME_SLOTS
 
 
 def vectors(blocks: list[Block]) -> np.ndarray:
@@ -118,9 +125,10 @@ def vectors(blocks: list[Block]) -> np.ndarray:
         for name in block.path:
             if name not in INLINE and name not in ("html", "body"):
                 for part in {name, *re.split(r"[-_]", name)}:
-                    row[_slot(part, PATH_SLOTS)] = 1
-        for word in block.text[:200].lower().split()[:8]:
-            row[PATH_SLOTS + _slot(word, WORD_SLOTS)] = 0.2
+                    row[_name_slot(part)] = 1
+        words = block.text.lower().encode().split()
+        slots = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORD_SLOTS
+        row[PATH_SLOTS:-2] = np.bincount(slots, minlength=WORD_SLOTS) / max(1, len(words))
         row[-2:] = min(1.0, len(block.text) / 500), block.linked
     return out
 
@@ -190,33 +198,53 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
+def content_labels(blocks: list[Block]) -> list[bool]:
+    """Whether each block stands in an article; without a named one, whether it is running text outside page furniture."""
+    furniture = [any(part in FURNITURE for name in b.path for part in (name, *re.split(r"[-_]", name))) for b in blocks]
+    named = [bool(set(CONTENT) & set(b.path)) and not set(FURNITURE) & set(b.path) for b in blocks]
+    return named if any(named) else [not outside and b.linked < 0.5 for b, outside in zip(blocks, furniture)]
+
+
+def _container(rng: np.random.Generator) -> tuple[str, ...]:
+    """The path of an element that could hold an article: a telling one, a telling name, a name never seen or none."""
+    kind = rng.integers(4)
+    if kind == 0:
+        return (str(rng.choice(["article", "main"])),)
+    if kind == 1:
+        return ("div", str(rng.choice(CONTENT)))
+    names = [f"n{n}" for n in rng.integers(1_000_000, size=rng.integers(1, 4))]
+    return (str(rng.choice(["div", "section", "td"])), *(names if kind == 2 else ()))
+
+
 def examples(pages: list[str], seed: int = 1, versions: int = 6) -> list[tuple[np.ndarray, np.ndarray]]:
     """Training pages: as they are, and with other containers and furniture."""
     rng = np.random.default_rng(seed)
     out = []
     for page in pages:
-        blocks = [b for b in page_blocks(page)[:60]]
-        labels = [bool(set(CONTENT) & set(b.path)) and not set(FURNITURE) & set(b.path) for b in blocks]
+        blocks = page_blocks(page)
+        labels = content_labels(blocks)
         if not any(labels):
             continue
         for version in range(versions):
             shown: list[tuple[Block, bool]] = []
-            box = ("div", *rng.choice(CONTENT, 1)) if rng.random() < 0.5 else (str(rng.choice(["article", "main"])),)
+            box = _container(rng)
             for block, label in zip(blocks, labels):
                 if version and label:
-                    block = block._replace(path=("html", "body", *map(str, box), block.path[-1]))
+                    block = block._replace(path=("html", "body", *box, block.path[-1] if block.path else "div"))
                 while version and rng.random() < 0.35:
                     kind = str(rng.choice(FURNITURE))
-                    outer = tuple(map(str, box)) if rng.random() < 0.5 else ()
+                    outer = box if rng.random() < 0.5 else ()
                     inner = str(rng.choice(["p", "li", "div", "h3", "span"]))
-                    words = str(blocks[rng.integers(len(blocks))].text)[: int(rng.integers(10, 400))]
+                    words = blocks[rng.integers(len(blocks))].text[: int(rng.integers(10, 400))]
                     shown.append((Block((*outer, "div", kind, inner), words, float(rng.random() < 0.3)), False))
                 shown.append((block, label))
-            out.append((vectors([b for b, _ in shown]), np.array([label for _, label in shown], np.float32)))
+            for start in range(0, len(shown), TRAINING_BLOCKS):
+                piece = shown[start : start + TRAINING_BLOCKS]
+                out.append((vectors([b for b, _ in piece]), np.array([label for _, label in piece], np.float32)))
     return out
 
 
-def train(pages: list[str], epochs: int = 12, rate: float = 0.02, batch: int = 32) -> BlockLabeller:
+def train(pages: list[str], epochs: int = 8, rate: float = 0.02, batch: int = 32) -> BlockLabeller:
     """Fit a labeller by Adam steps over batches of example pages."""
     model, known, rng = BlockLabeller(), examples(pages), np.random.default_rng(2)
     moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in model.weights.items()}
@@ -256,13 +284,20 @@ def main_texts(model: BlockLabeller, pages: list[str]) -> list[str]:
     return out
 
 
+def sampled_pages(df: DataFrame) -> list[str]:
+    """The html of ``TRAINING_PAGES`` pages at most: ids are drawn first, so that only their pages leave the tasks."""
+    pages = df.where("html is not null").select(F.xxhash64("page_id").alias("drawn"), "html")
+    drawn = [row["drawn"] for row in pages.select("drawn").distinct().orderBy("drawn").limit(TRAINING_PAGES).collect()]
+    chosen = pages.where(F.col("drawn").isin(drawn)).groupBy("drawn").agg(F.min("html").alias("html"))
+    return [row["html"] for row in chosen.orderBy("drawn").collect()]
+
+
 def extract(df: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and ``n_chars`` of every row of ``df`` (page_id, url, html).
 
     A null or empty page has no text.  Other columns are left out.
     """
-    sample = df.where("html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
-    model = train([row["html"] for row in sample.collect()])
+    model = train(sampled_pages(df))
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

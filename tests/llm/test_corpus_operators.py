@@ -222,12 +222,77 @@ def test_links_between_matched_texts_join_their_classes(spark):
     assert roots == {2: 1, 6: 1, 7: 1}
 
 
+def test_classes_equal_aligning_all_pairs(spark):
+    """Copies of one made-up text with a few changed words each, so that many pairs lie near the limit."""
+    rnd = random.Random(11)
+    base, texts = _text(12, 150).split(), []
+    for n in range(150):
+        words = list(base)
+        for at in rnd.sample(range(150), rnd.randint(1, 5)):
+            words[at] = f"new{rnd.randint(0, 400)}"
+        texts.append(" ".join(words))
+    read = [near_duplicates.shingles(text) for text in texts]
+    wanted = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if near_duplicates.aligned_similarity(read[a], read[b]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((wanted[a], wanted[b]))
+                wanted = [low if root == high else root for root in wanted]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(df).collect()}
+    assert 1 < len(set(wanted)) < len(texts)
+    assert [found[n] for n in range(len(texts))] == wanted
+
+
+def test_parities_never_differ_in_more_slots_than_texts_in_shingles():
+    rnd = random.Random(13)
+    for _ in range(200):
+        a, b = (near_duplicates.shingles(" ".join(rnd.choices(WORDS[: rnd.choice([2, 9])], k=rnd.randint(0, 900)))) for _ in range(2))
+        differing = sum(bin(int(x) & (2**64 - 1)).count("1") for x in near_duplicates.parities(a) ^ near_duplicates.parities(b))
+        assert differing <= len(np.setxor1d(near_duplicates.labelled(a), near_duplicates.labelled(b)))
+
+
 def test_page_text():
     page = "<head><title>t</title></head><nav><li><a href='/'>Home</a></nav><article><h1>Head</h1><p>One &amp;  two<br>three<p>Four</article><footer>End</footer>"
     model = html_text.train([page.replace("Head", word) for word in WORDS])
     assert html_text.main_texts(model, [page, "", page.replace("article", "main")]) == ["Head\n\nOne & two three\n\nFour", "", "Head\n\nOne & two three\n\nFour"]
 
 
+PAGE = """<head><title>t</title></head><body><nav><ul><li><a href='/'>Home {n}</a></ul></nav><{box}><h1>{head}</h1><p>{first}</p>
+<div class='advert'><p>Buy {n} now</p></div><p>{second}</p></{end}><div class='comments'><p>{comment}</p></div><footer>Ends {n}</footer></body>"""
+
+
+def _pages(many, box):
+    """Made-up pages, and the main text of each."""
+    pages, texts = [], []
+    for n in range(many):
+        parts = [_text(f"{n}{part}", words) for part, words in (("h", 4), ("f", 60), ("s", 30), ("c", 12))]
+        head, first, second, comment = parts
+        pages.append(PAGE.format(n=n, box=box, end=box.split()[0], head=head, first=first, second=second, comment=comment))
+        texts.append("\n\n".join(parts[:3]))
+    return pages, texts
+
+
+@pytest.mark.parametrize("learned", ["article", "div"])
+def test_articles_are_found_in_any_container(learned):
+    model = html_text.train(_pages(60, learned)[0])
+    for box in ("article", "section", "div", "div id='c1'", "div class='page-body'", "td class='wide x9'"):
+        pages, texts = _pages(20, box)
+        assert html_text.main_texts(model, pages) == texts
+
+
+def test_odd_pages(spark):
+    """Null and empty pages have no text; repeated rows and null ids stay."""
+    schema = "page_id long, url string, html string, text string, drawn string"
+    assert html_text.extract(spark.createDataFrame([], schema)).count() == 0
+    pages, texts = _pages(40, "div class='page-body'")
+    rows = [(n, "u", page, "t", "d") for n, page in enumerate(pages)] + [(0, "u", pages[0], "t", "d"), (None, None, pages[1], None, None)]
+    rows += [(50, "u", None, "t", "d"), (51, "u", "", "t", "d")]
+    found = [(r["page_id"], r["text"], r["n_chars"]) for r in html_text.extract(spark.createDataFrame(rows, schema)).collect()]
+    wanted = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (50, ""), (51, "")]
+    assert Counter(found) == Counter((page, text, len(text)) for page, text in wanted)
+
+
 def test_gradients_match_differences():
     model, rng = html_text.BlockLabeller(), np.random.default_rng(1)
     model.weights = {k: w.astype(np.float64) for k, w in model.weights.items()}
