@@ -22,7 +22,7 @@ from fuelscope.operators.checkpointing import materialize
 
 SAMPLES = 128  # an estimated similarity is off by 0.044 at most, as a standard deviation
 DRAWS_AT_ONCE = 4
-BLOCK_BITS = 8  # ids that differ only in so many low bits share a block
+BLOCK_BITS = 10  # ids that differ only in so many low bits share a block
 SUPER_BITS = 12
 NO_ID = -(2**63)  # stands for a null id
 
@@ -64,18 +64,23 @@ def word_terms(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(_WHITE_SPACE)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
 
 
-def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys`` and ``samples`` (array of 32-bit hashes) for each row of ``texts``, unique by ``keys``.
+def fingerprints(texts: DataFrame, block: str, key: str, text: str) -> DataFrame:
+    """``block``, ``key`` and ``samples`` (array of 32-bit hashes) for each row of ``texts``, unique by both.
 
-    If ``texts`` is already partitioned by some of the keys, nothing is shuffled.
+    A word's ranks depend only on the word and its count, so they are drawn once for all
+    texts of a block that hold it equally often.  If ``texts`` is already partitioned by
+    block, nothing is shuffled.
     """
-    terms = texts.select(*keys, F.explode(word_terms(F.col(text))).alias("_term"))
-    counted = terms.groupBy(*keys, "_term").agg(F.count("*").alias("_weight"))
+    terms = texts.select(block, key, F.explode(word_terms(F.col(text))).alias("_term"))
+    counted = terms.groupBy(block, key, "_term").agg(F.count("*").alias("_weight"))
+    held = counted.groupBy(block, "_term", "_weight").agg(F.collect_list(key).alias("_holders"))
     draws = range(DRAWS_AT_ONCE)
-    least = sample_ranks(counted, "_term", "_weight").groupBy(*keys, "turn").agg(*[F.min(f"rank_{i}").alias(f"m{i}") for i in draws])
-    turn = F.struct("turn", F.array(*[F.hash(f"m{i}") for i in draws]).alias("hashes"))
+    ranks = [f"rank_{i}" for i in draws]
+    ranked = sample_ranks(held, "_term", "_weight").select(block, F.explode("_holders").alias(key), "turn", *ranks)
+    least = ranked.groupBy(block, key, "turn").agg(*[F.min(rank).alias(rank) for rank in ranks])
+    turn = F.struct("turn", F.array(*[F.hash(rank) for rank in ranks]).alias("hashes"))
     ordered = F.array_sort(F.collect_list(turn))
-    return least.groupBy(*keys).agg(ordered.alias("_turns")).select(*keys, F.flatten("_turns.hashes").alias("samples"))
+    return least.groupBy(block, key).agg(ordered.alias("_turns")).select(block, key, F.flatten("_turns.hashes").alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -121,12 +126,17 @@ def edited_fingerprints(df: DataFrame) -> DataFrame:
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next", F.lit(1), half))
     rows = with_next(placed, "text").select("block", "nth", "id", "text", edited.alias("edited"))
-    both = F.array(F.struct(F.lit(0).alias("v"), "text"), F.struct(F.lit(1).alias("v"), F.col("edited").alias("text")))
-    versions = rows.select("block", "nth", F.explode(both).alias("_v")).select("block", "nth", "_v.v", "_v.text")
-    prints = materialize(fingerprints(versions, ["block", "nth", "v"], "text"))
-    own = with_next(prints.where("v = 0").drop("v"), "samples")
-    changed = prints.where("v = 1").select("block", "nth", F.col("samples").alias("changed"))
+    both = F.array(F.struct((2 * F.col("nth")).alias("version"), "text"), F.struct((2 * F.col("nth") + 1).alias("version"), F.col("edited").alias("text")))
+    versions = rows.select("block", F.explode(both).alias("_v")).select("block", "_v.version", "_v.text")
     facts = rows.select("block", "nth", "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    prints = fingerprints(versions, "block", "version", "text").select(
+        "block", F.shiftright("version", 1).alias("nth"), (F.col("version") % 2).alias("edited"), "samples"
+    )
+    # Stored together, so that the texts are shuffled once for both.
+    stored = materialize(facts.unionByName(prints, allowMissingColumns=True))
+    facts = stored.where("samples is null").drop("edited", "samples")
+    own = with_next(stored.where("edited = 0").select("block", "nth", "samples"), "samples")
+    changed = stored.where("edited = 1").select("block", "nth", F.col("samples").alias("changed"))
     return facts.join(own, ["block", "nth"]).join(changed, ["block", "nth"]).select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         "n_chars",
