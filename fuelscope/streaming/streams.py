@@ -39,6 +39,13 @@ def stream_table(
     return reader.parquet(folder)
 
 
+def stream_stored_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A file stream of the table ``name``, stored as one Parquet file or as a folder of them."""
+    schema = read_table(spark, base_dir, name).schema
+    # Spark streams a single file only if a pattern names it; this pattern matches nothing else.
+    return spark.readStream.schema(schema).parquet(f"{base_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
 def _run_batches(
     spark: SparkSession,
     source: DataFrame,
@@ -132,8 +139,7 @@ def maintain_load_medians(
 def load_weekly_median_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly median by mode maintained by a stream over every shipment version."""
     root = new_state_root(spark, "load-median-stream")
-    schema = read_table(spark, base_dir, "freight_loads").schema
-    maintain_load_medians(spark, stream_table(spark, base_dir, "freight_loads.parquet", schema), root).awaitTermination()
+    maintain_load_medians(spark, stream_stored_table(spark, base_dir, "freight_loads"), root).awaitTermination()
     return VersionedState(spark, root).read("weekly_median_by_mode").orderBy("data_timestamp", "mode_type")
 
 

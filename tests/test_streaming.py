@@ -119,6 +119,17 @@ def test_price_stream_later_fetch_wins_in_any_arrival_order(spark, sf0001, scrat
     assert bad.count() == P.price_payload_quarantine(spark, sf0001).count()
 
 
+def _as_folder(spark, base, name, folder):
+    """Store a table of ``base`` in ``folder`` as several Parquet files."""
+    spark.read.parquet(os.path.join(base, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_load_stream_reads_a_table_of_several_files(spark, sf0001, scratch_dir):
+    base = _as_folder(spark, sf0001, "freight_loads", scratch_dir)
+    _same(streams.load_weekly_median_stream(spark, base), L.load_median_by_mode(spark, sf0001), 2)
+
+
 def _study(spark, loads_df, base):
     band = P.band_for(price_series(read_payloads(spark, base)), read_scenarios(spark, base), P.LOAD_START, P.LOAD_END)
     return Comparisons(L.LoadStudy(loads_df), band, relabel_modes=True).long_form()
