@@ -185,8 +185,7 @@ def maintain_rate_medians(
 def rate_median_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median per date and mode maintained by a stream over every rate publication."""
     root = new_state_root(spark, "rate-median-stream")
-    schema = read_table(spark, base_dir, "lane_rates").schema
-    maintain_rate_medians(spark, stream_table(spark, base_dir, "lane_rates.parquet", schema), root).awaitTermination()
+    maintain_rate_medians(spark, stream_stored_table(spark, base_dir, "lane_rates"), root).awaitTermination()
     return VersionedState(spark, root).read("median_by_mode").orderBy("data_timestamp", "mode_type")
 
 
