@@ -222,6 +222,5 @@ def maintain_price_series(spark: SparkSession, source: DataFrame, state_root: st
 def price_payload_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean price series maintained by a stream over every stored payload."""
     root = new_state_root(spark, "price-stream")
-    schema = read_table(spark, base_dir, "price_payloads").schema
-    maintain_price_series(spark, stream_table(spark, base_dir, "price_payloads.parquet", schema), root).awaitTermination()
+    maintain_price_series(spark, stream_stored_table(spark, base_dir, "price_payloads"), root).awaitTermination()
     return VersionedState(spark, root).read("price_series").select("ticker", "geography", "ds", "y", "fetched_at")

@@ -135,6 +135,11 @@ def test_rate_stream_reads_a_table_of_several_files(spark, sf0001, scratch_dir):
     _same(streams.rate_median_stream(spark, base), R.rate_median_by_mode(spark, sf0001), 2)
 
 
+def test_price_stream_reads_a_table_of_several_files(spark, sf0001, scratch_dir):
+    base = _as_folder(spark, sf0001, "price_payloads", scratch_dir)
+    _same(streams.price_payload_stream(spark, base), P.price_series_ingest(spark, sf0001), 3)
+
+
 def _study(spark, loads_df, base):
     band = P.band_for(price_series(read_payloads(spark, base)), read_scenarios(spark, base), P.LOAD_START, P.LOAD_END)
     return Comparisons(L.LoadStudy(loads_df), band, relabel_modes=True).long_form()
