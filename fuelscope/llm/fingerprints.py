@@ -8,55 +8,134 @@ probability equal to their generalised Jaccard similarity, the sum of smaller
 over the sum of larger weights.
 
 The rank is a continuous function of word and level, so the lowest rank alone
-identifies the sample, and the whole computation is a minimum per text that
-Spark's own expressions evaluate.
+identifies the sample.  Spark splits and hashes the words; the ranks of a batch of
+texts are drawn together, once for all texts that hold a word equally often.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fuelscope.llm.texts import documents
-from fuelscope.operators.checkpointing import materialize
 
 SAMPLES = 128  # an estimated similarity is off by 0.044 at most, as a standard deviation
-DRAWS_AT_ONCE = 4
+DRAWS_IN_TURN = 4  # a draw is named by its turn and its place there
 BLOCK_BITS = 10  # ids that differ only in so many low bits share a block
 SUPER_BITS = 12
 NO_ID = -(2**63)  # stands for a null id
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
+AT_ONCE = 8192  # words whose ranks are drawn together, few enough for a processor's cache
+CLOSE = 1e-9  # far above the rounding errors of a rank
 _UNIT = 1.0 / (1 << 24)
+_P1, _P2, _P3, _P4, _P5 = (
+    np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+)
 
 
-def _uniform(bits: Column, part: int) -> Column:
-    """A number between 0 and 1 from 24 of the 64 ``bits``."""
-    return (F.shiftrightunsigned(bits, 20 * part).bitwiseAND(F.lit((1 << 24) - 1)) + F.lit(0.5)) * F.lit(_UNIT)
+def _turned(bits: np.ndarray, by: int) -> np.ndarray:
+    return (bits << np.uint64(by)) | (bits >> np.uint64(64 - by))
 
 
-def sample_ranks(terms: DataFrame, term: str, weight: str) -> DataFrame:
-    """``terms`` once for each ``turn``, with ``rank_0`` to ``rank_n``, the term's log ranks in the draws of the turn.
+def _finished(bits: np.ndarray) -> np.ndarray:
+    bits = (bits ^ (bits >> np.uint64(33))) * _P2
+    bits = (bits ^ (bits >> np.uint64(29))) * _P3
+    return bits ^ (bits >> np.uint64(32))
 
-    A turn takes few draws at once, so that Spark compiles their expressions to machine code.
-    """
-    draws = range(DRAWS_AT_ONCE)
-    turns = F.explode(F.array(*[F.lit(i) for i in range(SAMPLES // DRAWS_AT_ONCE)])).alias("turn")
-    log_weight = F.log(F.col(weight).cast("double")).alias("_log")
-    hashed = terms.select("*", log_weight, turns).select(
-        "*", *[F.xxhash64(F.col(term), F.col("turn"), F.lit(i)).alias(f"_a{i}") for i in draws]
-    )
-    rehashed = hashed.select("*", *[F.xxhash64(f"_a{i}").alias(f"_b{i}") for i in draws])
-    # The product of two uniform numbers gives a gamma variate of shape 2.
-    drawn = rehashed.select("*", *[(-F.log(_uniform(F.col(f"_a{i}"), 0) * _uniform(F.col(f"_a{i}"), 2))).alias(f"_r{i}") for i in draws])
 
-    def rank(i: int) -> Column:
-        r, bits = F.col(f"_r{i}"), F.col(f"_b{i}")
-        shift = _uniform(F.xxhash64(bits), 1)
-        level = F.floor(F.col("_log") / r + shift)
-        return F.log(-F.log(_uniform(bits, 0) * _uniform(bits, 2))) - r * (level - shift + 1)
+def hash_long(value: np.ndarray, seed: int = 42) -> np.ndarray:
+    """64-bit xxHash of 64-bit numbers, as ``xxhash64`` of a long column."""
+    mixed = (np.uint64(seed) + _P5 + np.uint64(8)) ^ (_turned(value * _P2, 31) * _P1)
+    return _finished(_turned(mixed, 27) * _P1 + _P4)
 
-    return drawn.select(*terms.columns, "turn", *[rank(i).alias(f"rank_{i}") for i in draws])
+
+def hash_int(value: int, seed: np.ndarray) -> np.ndarray:
+    """64-bit xxHash of a 32-bit number that continues the hashes ``seed``, as in ``xxhash64`` of several columns."""
+    return _finished(_turned((seed + _P5 + np.uint64(4)) ^ (np.array([value], np.uint64) * _P1), 23) * _P2 + _P3)
+
+
+def portable_log(x: np.ndarray) -> np.ndarray:
+    """Natural logarithm of positive normal numbers by a fixed series, as Spark's ``log``.
+
+    Its last bit is the same on every processor, so fingerprints made anywhere can be compared.
+    """
+    bits = x.view(np.int64)
+    high = (bits >> 32) & 0xFFFFF
+    up = (high + 0x95F64) & 0x100000  # halve numbers above the root of two
+    power = ((bits >> 52) - 1023 + (up >> 20)).astype(float)
+    f = ((bits & 0xFFFFFFFFFFFFF) | ((up ^ 0x3FF00000) << 32)).view(float) - 1.0
+    s = f / (2.0 + f)
+    z = s * s
+    w = z * z
+    odd = z * (0.6666666666666735130 + w * (0.2857142874366239149 + w * (0.1818357216161805012 + w * 0.1479819860511658591)))
+    rest = w * (0.3999999999940941908 + w * (0.2222219843214978396 + w * 0.1531383769920937332)) + odd
+    half = np.where(((high - 0x6147A) | (0x6B851 - high)) > 0, 0.5 * f * f, np.nan)
+    low = power * 1.90821492927058770002e-10
+    far = half - (s * (half + rest) + low)
+    near = s * (f - rest) - low
+    out = power * 6.93147180369123816490e-01 - (np.where(np.isnan(half), near, far) - f)
+    tiny = ((high + 2) & 0xFFFFF) < 3
+    if tiny.any():
+        g = f[tiny]
+        out[tiny] = power[tiny] * 6.93147180369123816490e-01 - ((g * g * (0.5 - 0.33333333333333333 * g) - low[tiny]) - g)
+    return out
+
+
+def _uniform(bits: np.ndarray, part: int) -> np.ndarray:
+    """Numbers between 0 and 1 from 24 of the 64 ``bits``."""
+    return (((bits >> np.uint64(20 * part)) & np.uint64((1 << 24) - 1)).astype(float) + 0.5) * _UNIT
+
+
+def draw_ranks(hashes: np.ndarray, log_weights: np.ndarray, log: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Log ranks in one draw of words with these ``hashes``, which differ from draw to draw."""
+    others = hash_long(hashes)
+    # The product of two uniform numbers gives a gamma variate of shape 2.
+    r = -log(_uniform(hashes, 0) * _uniform(hashes, 2))
+    shift = _uniform(hash_long(others), 1)
+    level = np.floor(log_weights / r + shift)
+    return log(-log(_uniform(others, 0) * _uniform(others, 2))) - r * (level - shift + 1)
+
+
+def least_ranks(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The lowest rank in every draw (text, draw), given the hashed ``terms`` of all texts, one text after the other."""
+    words, word = np.unique(terms, return_inverse=True)
+    held, weights = np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(words) + word, return_counts=True)
+    text, word = np.divmod(held, len(words))
+    kinds, kind = np.unique(word * (weights.max() + 1) + weights, return_inverse=True)  # a word and how often it is held
+    word, weight = np.divmod(kinds, weights.max() + 1)
+    hashes, log_weights = hash_long(words[word].view(np.uint64)), portable_log(weight.astype(float))
+    every = np.arange(len(sizes))
+    starts = np.searchsorted(text, every)
+    out, ranks = np.empty((len(sizes), SAMPLES)), np.empty(len(kinds))
+    for draw in range(SAMPLES):
+        turn, place = divmod(draw, DRAWS_IN_TURN)
+        for at in range(0, len(kinds), AT_ONCE):
+            part = slice(at, at + AT_ONCE)
+            ranks[part] = draw_ranks(hash_int(place, hash_int(turn, hashes[part])), log_weights[part], np.log)
+        found = ranks[kind]
+        # The fast logarithm leaves the lowest, nearly always one for each text; the portable one settles their ranks.
+        left = np.flatnonzero(found <= (np.minimum.reduceat(found, starts) + CLOSE)[text])
+        lowest = kind[left]
+        exact = draw_ranks(hash_int(place, hash_int(turn, hashes[lowest])), log_weights[lowest], portable_log)
+        out[:, draw] = np.minimum.reduceat(exact, np.searchsorted(text[left], every))
+    return out
+
+
+@F.arrow_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+def _least_ranks(rows: pa.Array) -> pa.Array:
+    """Lowest ranks of every text of a row, given the hashes of their words."""
+    texts = rows.flatten()
+    sizes = texts.value_lengths().to_numpy(zero_copy_only=False)
+    ranks = least_ranks(texts.flatten().to_numpy(), sizes) if len(texts) else np.empty(0)
+    drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * SAMPLES, pa.int32()), pa.array(ranks.ravel()))
+    ends = np.cumsum(rows.value_lengths().to_numpy(zero_copy_only=False))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), drawn)
 
 
 def word_terms(text: Column) -> Column:
@@ -64,23 +143,9 @@ def word_terms(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(_WHITE_SPACE)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
 
 
-def fingerprints(texts: DataFrame, block: str, key: str, text: str) -> DataFrame:
-    """``block``, ``key`` and ``samples`` (array of 32-bit hashes) for each row of ``texts``, unique by both.
-
-    A word's ranks depend only on the word and its count, so they are drawn once for all
-    texts of a block that hold it equally often.  If ``texts`` is already partitioned by
-    block, nothing is shuffled.
-    """
-    terms = texts.select(block, key, F.explode(word_terms(F.col(text))).alias("_term"))
-    counted = terms.groupBy(block, key, "_term").agg(F.count("*").alias("_weight"))
-    held = counted.groupBy(block, "_term", "_weight").agg(F.collect_list(key).alias("_holders"))
-    draws = range(DRAWS_AT_ONCE)
-    ranks = [f"rank_{i}" for i in draws]
-    ranked = sample_ranks(held, "_term", "_weight").select(block, F.explode("_holders").alias(key), "turn", *ranks)
-    least = ranked.groupBy(block, key, "turn").agg(*[F.min(rank).alias(rank) for rank in ranks])
-    turn = F.struct("turn", F.array(*[F.hash(rank) for rank in ranks]).alias("hashes"))
-    ordered = F.array_sort(F.collect_list(turn))
-    return least.groupBy(block, key).agg(ordered.alias("_turns")).select(block, key, F.flatten("_turns.hashes").alias("samples"))
+def samples(texts: Column) -> Column:
+    """The fingerprints of an array of ``texts``, each an array of 32-bit hashes."""
+    return F.transform(_least_ranks(F.transform(texts, word_terms)), lambda ranks: F.transform(ranks, lambda rank: F.hash(rank)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -96,6 +161,8 @@ def as_text(samples: Column) -> Column:
 def with_next(rows: DataFrame, value: str) -> DataFrame:
     """``rows`` (block, nth, ...) with ``next``, the ``value`` of the row that follows; the first follows the last.
 
+    ``guest`` is that value where the row that follows is in another block, else null.
+
     Inside a block a window looks ahead.  Only the first row of each block travels, to
     the block before it, which is found in two steps so that no task orders all blocks.
     """
@@ -109,7 +176,9 @@ def with_next(rows: DataFrame, value: str) -> DataFrame:
     chain = blocks.join(after, "_super").select(F.col("block").alias("_from"), following.alias("block"))
     guests = chain.join(firsts, "block").select(F.col("_from").alias("block"), "_value")
     ahead = rows.withColumn("_ahead", F.lead(value).over(Window.partitionBy("block").orderBy("nth")))
-    return ahead.join(guests, "block").withColumn("next", F.coalesce("_ahead", "_value")).drop("_ahead", "_value")
+    return ahead.join(guests, "block").withColumn("next", F.coalesce("_ahead", "_value")).withColumn(
+        "guest", F.when(F.col("_ahead").isNull(), F.col("_value"))
+    ).drop("_ahead", "_value")
 
 
 def edited_fingerprints(df: DataFrame) -> DataFrame:
@@ -125,20 +194,20 @@ def edited_fingerprints(df: DataFrame) -> DataFrame:
     placed = docs.repartition("block").withColumn("nth", F.row_number().over(in_block))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next", F.lit(1), half))
-    rows = with_next(placed, "text").select("block", "nth", "id", "text", edited.alias("edited"))
-    both = F.array(F.struct((2 * F.col("nth")).alias("version"), "text"), F.struct((2 * F.col("nth") + 1).alias("version"), F.col("edited").alias("text")))
-    versions = rows.select("block", F.explode(both).alias("_v")).select("block", "_v.version", "_v.text")
-    facts = rows.select("block", "nth", "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    prints = fingerprints(versions, "block", "version", "text").select(
-        "block", F.shiftright("version", 1).alias("nth"), (F.col("version") % 2).alias("edited"), "samples"
-    )
-    # Stored together, so that the texts are shuffled once for both.
-    stored = materialize(facts.unionByName(prints, allowMissingColumns=True))
-    facts = stored.where("samples is null").drop("edited", "samples")
-    own = with_next(stored.where("edited = 0").select("block", "nth", "samples"), "samples")
-    changed = stored.where("edited = 1").select("block", "nth", F.col("samples").alias("changed"))
-    return facts.join(own, ["block", "nth"]).join(changed, ["block", "nth"]).select(
+    rows = with_next(placed, "text").withColumn("edited", edited)
+    prints = rows.select(
+        "block",
+        "nth",
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        samples(F.array_compact(F.array("text", "edited", "guest"))).alias("_drawn"),
+    )
+    prints = prints.select("*", *[F.get("_drawn", F.lit(n)).alias(name) for n, name in enumerate(("samples", "changed", "guest"))])
+    # Texts stay in their blocks, so only the last of a block needs the next text's fingerprint drawn again.
+    following = F.coalesce(F.lead("samples").over(Window.partitionBy("block").orderBy("nth")), F.col("guest"))
+    return prints.withColumn("next", following).select(
+        "doc_id",
         "n_chars",
         "edited_sha256",
         as_text(F.col("samples")).alias("fingerprint"),

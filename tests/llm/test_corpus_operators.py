@@ -142,6 +142,22 @@ def test_fingerprints_are_precise(spark):
     assert np.sqrt(np.mean(np.square(errors))) < 0.06
 
 
+def test_ranks_are_those_of_spark_functions(spark):
+    terms = np.array([3, -8, 5, 3, 2**62 + 1, -8, -8, 9, 5])
+    found = fingerprints.least_ranks(terms, np.array([4, 5]))
+    df = spark.createDataFrame([(text, int(term)) for text, term in zip([0] * 4 + [1] * 5, terms)], "text int, term long")
+
+    def uniform(bits, part):
+        return f"((shiftrightunsigned({bits}, {20 * part}) & 16777215) + 0.5D) / 16777216"
+
+    for draw in (0, 6, 127):
+        drawn = df.groupBy("text", "term").count().selectExpr("*", f"xxhash64(term, {draw // 4}, {draw % 4}) a").selectExpr("*", "xxhash64(a) b")
+        drawn = drawn.selectExpr("*", f"-ln({uniform('a', 0)} * {uniform('a', 2)}) r", f"{uniform('xxhash64(b)', 1)} shift")
+        rank = f"ln(-ln({uniform('b', 0)} * {uniform('b', 2)})) - r * (floor(ln(count) / r + shift) - shift + 1)"
+        least = drawn.groupBy("text").agg(F.expr(f"min({rank})").alias("least")).orderBy("text")
+        assert [row["least"] for row in least.collect()] == found[:, draw].tolist()
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rnd = random.Random(7)
     made = [(n, "w " * rnd.randint(0, 40), None, "hot" if n % 3 else rnd.choice(["a", "b", None]), "", "") for n in range(3000)]
