@@ -8,7 +8,8 @@ position and by how well the word so far is known, and learns online: each batch
 moves the weights.  A last table maps the mixed chance to what was seen.
 
 The contexts of a word lie within it, so every distinct word is scored once.
-Counts come from all training texts; the model itself stays of fixed size.
+Counts and weights come from all words of the training texts; the model itself stays of
+fixed size.  The weights are learned in parts of the vocabulary at a time and averaged.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ FOLDS, HELD_OUT = 7, 2
 ORDERS = (0, 1, 2, 3, 255)  # bytes of context; the last takes the whole word so far
 TABLE_BITS = (16, 18, 19, 20, 21)
 STARTS = np.concatenate([[0], np.cumsum([1 << bits for bits in TABLE_BITS])])
-MIXER_WORDS = 40_000
+PART_WORDS = 40_000  # distinct words that one mixer learns from, on average
 SURE = (0.5, 2.5, 10.5, 100.5)  # how often the word so far was seen, in steps
 GATES = 8 * (len(SURE) + 1) * 2
 STEPS = 24
@@ -100,8 +101,12 @@ def _mix(model: Model, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray,
     return mixed, ((mixed + 12) * (STEPS / 24)).astype(np.int64)
 
 
-def learn_mixer(model: Model, words: list[str], counts: np.ndarray, rate: float = 0.1, batch: int = 200) -> Model:
-    """Pass once over ``words``, predicting every batch before learning from it."""
+def learn_mixer(model: Model, words: list[str], counts: np.ndarray, rate: float = 0.1, batch: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Pass once over ``words``, predicting every batch before learning from it.
+
+    Returns the weights, and how much a zero and a one were seen by gate and step of the mixed log odds.
+    """
+    model = model._replace(weights=model.weights.copy())
     hits = np.zeros((GATES, STEPS, 2))
     # A word's own counts are in the tables; taking it out once shows the mixer how new words look.
     for start in range(0, len(words), batch):
@@ -119,11 +124,15 @@ def learn_mixer(model: Model, words: list[str], counts: np.ndarray, rate: float
         np.add.at(slope, gate, (error * odds).T)
         total = np.bincount(gate, weight, GATES)[:, None]
         model.weights[:] += rate * slope / np.maximum(total, 1)
+    return model.weights, hits
+
+
+def refine(hits: np.ndarray) -> np.ndarray:
+    """Log odds of a one by gate and step."""
     centre = (np.arange(STEPS) + 0.5) * (24 / STEPS) - 12
     prior = 20 / (1 + np.exp(-centre))
     chance = (hits[:, :, 1] + prior) / (hits.sum(axis=2) + 20)
-    model.refined[:] = np.log(chance / (1 - chance))
-    return model
+    return np.log(chance / (1 - chance))
 
 
 def word_scores(model: Model, words: list[str]) -> np.ndarray:
@@ -184,16 +193,45 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(ones[used]), pa.array(seen[used])], names=["slot", "ones", "seen"])
 
 
+def mix_all(vocabulary: DataFrame, model: Model, size: int = PART_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and hits, as of :func:`learn_mixer`, from all words of ``vocabulary`` (word, c).
+
+    Every part of about ``size`` words has a mixer of its own.  Their weights are averaged,
+    each gate's by how much a part has seen of it, and their hits are added up.
+    """
+    shared = vocabulary.sparkSession.sparkContext.broadcast(model)
+
+    def learn(words: pa.Table) -> pa.Table:
+        words = words.sort_by("hash")
+        weights, hits = learn_mixer(shared.value, words["word"].to_pylist(), words["c"].to_numpy())
+        sums = np.concatenate([(weights * hits.sum(axis=(1, 2))[:, None]).ravel(), hits.ravel()])
+        return pa.table({"place": np.arange(len(sums)), "value": sums})
+
+    parts = max(1, -(-vocabulary.count() // size))
+    hashed = vocabulary.select("word", "c", F.xxhash64("word").alias("hash"))
+    learned = hashed.groupBy(F.pmod("hash", F.lit(parts)).alias("part")).applyInArrow(learn, "place long, value double")
+    found = learned.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(model.weights.size + GATES * STEPS * 2)
+    sums[found["place"].to_numpy()] = found["value"].to_numpy()
+    hits = sums[model.weights.size :].reshape(GATES, STEPS, 2)
+    total = hits.sum(axis=(1, 2))[:, None]
+    weights = sums[: model.weights.size].reshape(model.weights.shape) / np.maximum(total, 1)
+    return np.where(total > 0, weights, model.weights), hits
+
+
 def train(vocabulary: DataFrame) -> Model:
-    """Fit the model to (word, c).  Only the tables, of fixed size, and a bounded word sample reach the driver."""
-    sums = vocabulary.where("c > 0").mapInArrow(_slot_counts, "slot long, ones double, seen double").groupBy("slot")
+    """Fit the model to all words of (word, c).  Only tables and sums of fixed size reach the driver."""
+    known = vocabulary.where("c > 0")
+    sums = known.mapInArrow(_slot_counts, "slot long, ones double, seen double").groupBy("slot")
     slots = sums.agg(F.sum("ones").cast("float").alias("ones"), F.sum("seen").cast("float").alias("seen")).toArrow()
     tables = np.zeros((2, STARTS[-1]), np.float32)
     for table, name in zip(tables, ("ones", "seen")):
         table[slots["slot"].to_numpy()] = slots[name].to_numpy()
     model = Model(*tables, np.full((GATES, len(ORDERS)), 0.2), np.zeros((GATES, STEPS)))
-    sample = vocabulary.where("c > 0").orderBy(F.xxhash64("word")).limit(MIXER_WORDS).toArrow()
-    return learn_mixer(model, sample["word"].to_pylist(), sample["c"].to_numpy()) if len(sample) else model
+    if not len(slots):
+        return model
+    weights, hits = mix_all(known, model)
+    return model._replace(weights=weights, refined=refine(hits))
 
 
 def score_documents(df: DataFrame) -> DataFrame:

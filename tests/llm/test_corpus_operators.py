@@ -199,6 +199,16 @@ def test_language_model_learns(spark):
     assert len({r["train_tokens"] for r in found.values()}) == 1
 
 
+def test_mixer_learns_from_every_word(spark):
+    counts = {f"{_text(n).split()[0]}{n}": n % 300 + 1 for n in range(500)}
+    vocabulary = spark.createDataFrame(list(counts.items()), "word string, c long")
+    model = language_model.train(vocabulary)
+    weights, hits = language_model.mix_all(vocabulary, model, 100)
+    assert hits.sum() == sum(8 * (len(word) + 1) * min(c, 200) for word, c in counts.items())
+    alone, all_hits = language_model.mix_all(vocabulary, model, 1000)
+    assert all_hits.sum() == hits.sum() and 0 < np.abs(weights - alone).max() < 0.5
+
+
 def test_quality_rules():
     rnd = random.Random(8)
     assert quality.judge(" ".join("".join(rnd.choices("abdegiklmnorstuvy", k=rnd.randint(2, 9))) for _ in range(150)))[6]
