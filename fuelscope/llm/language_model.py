@@ -14,6 +14,7 @@ fixed size.  The weights are learned in parts of the vocabulary at a time and av
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -32,6 +33,7 @@ FOLDS, HELD_OUT = 7, 2
 ORDERS = (0, 1, 2, 3, 255)  # bytes of context; the last takes the whole word so far
 TABLE_BITS = (16, 18, 19, 20, 21)
 STARTS = np.concatenate([[0], np.cumsum([1 << bits for bits in TABLE_BITS])])
+SLICE = 1 << 16  # slots whose counts travel together
 PART_WORDS = 40_000  # distinct words that one mixer learns from, on average
 SURE = (0.5, 2.5, 10.5, 100.5)  # how often the word so far was seen, in steps
 GATES = 8 * (len(SURE) + 1) * 2
@@ -107,24 +109,28 @@ def learn_mixer(model: Model, words: list[str], counts: np.ndarray, rate: float
     Returns the weights, and how much a zero and a one were seen by gate and step of the mixed log odds.
     """
     model = model._replace(weights=model.weights.copy())
-    hits = np.zeros((GATES, STEPS, 2))
-    # A word's own counts are in the tables; taking it out once shows the mixer how new words look.
-    for start in range(0, len(words), batch):
-        owner, value, bit, slots = word_bits(words[start : start + batch])
-        known = counts[start : start + batch][owner]
+    hits = np.zeros(GATES * STEPS * 2)
+    together = 10 * batch  # words whose contexts are looked up at once
+    for first in range(0, len(words), together):
+        part = words[first : first + together]
+        owner, value, bit, slots = word_bits(part)
+        known = counts[first : first + together][owner]
         ones, seen = model.ones[slots], model.seen[slots]
+        # A word's own counts are in the tables; taking it out once shows the mixer how new words look.
         taken = np.minimum(seen, np.minimum(known, 1))
         ones, seen = np.maximum(ones - taken * value, 0), seen - taken
-        odds, gate = _odds(ones, seen), _gates(bit, seen)
-        mixed, step = _mix(model, odds, gate)
-        weight = np.minimum(known, 200.0)
-        error = (value - 1 / (1 + np.exp(-mixed))) * weight
-        np.add.at(hits, (gate, step, value.astype(np.int64)), weight)
-        slope = np.zeros_like(model.weights)
-        np.add.at(slope, gate, (error * odds).T)
-        total = np.bincount(gate, weight, GATES)[:, None]
-        model.weights[:] += rate * slope / np.maximum(total, 1)
-    return model.weights, hits
+        odds, gates = _odds(ones, seen), _gates(bit, seen)
+        weights, steps = np.minimum(known, 200.0), np.empty(len(owner), np.int64)
+        edges = np.searchsorted(owner, range(0, len(part) + batch, batch))
+        for start, end in zip(edges, edges[1:]):
+            at = slice(start, end)
+            gate, weight, inputs = gates[at], weights[at], odds[:, at]
+            mixed, steps[at] = _mix(model, inputs, gate)
+            error = (value[at] - 1 / (1 + np.exp(-mixed))) * weight
+            slope = np.stack([np.bincount(gate, error * row, GATES) for row in inputs], axis=1)
+            model.weights[:] += rate * slope / np.maximum(np.bincount(gate, weight, GATES), 1)[:, None]
+        hits += np.bincount((gates * STEPS + steps) * 2 + value, weights, len(hits))
+    return model.weights, hits.reshape(GATES, STEPS, 2)
 
 
 def refine(hits: np.ndarray) -> np.ndarray:
@@ -189,8 +195,24 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, low, high in zip(slots, STARTS, STARTS[1:]):
                 seen[low:high] += np.bincount(row - low, many, high - low)
                 ones[low:high] += np.bincount(row - low, many * value, high - low)
-    used = np.flatnonzero(seen)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(ones[used]), pa.array(seen[used])], names=["slot", "ones", "seen"])
+    places = range(0, STARTS[-1], SLICE)
+    packed = [_packed(np.stack([ones[at : at + SLICE], seen[at : at + SLICE]])) for at in places]
+    yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(packed, pa.binary())], names=["start", "counts"])
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: most are small, so their equal high bytes are put together."""
+    return zlib.compress(counts.astype("<i8").reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(2, -1)
+
+
+def _added_counts(rows: pa.Table) -> pa.Table:
+    """The sum of what all tasks add to one slice of the tables."""
+    total = sum(_unpacked(packed.as_py()) for packed in rows["counts"])
+    return pa.table({"start": rows["start"][:1], "counts": pa.array([_packed(total)], pa.binary())})
 
 
 def mix_all(vocabulary: DataFrame, model: Model, size: int = PART_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -222,13 +244,13 @@ def mix_all(vocabulary: DataFrame, model: Model, size: int = PART_WORDS) -> tupl
 def train(vocabulary: DataFrame) -> Model:
     """Fit the model to all words of (word, c).  Only tables and sums of fixed size reach the driver."""
     known = vocabulary.where("c > 0")
-    sums = known.mapInArrow(_slot_counts, "slot long, ones double, seen double").groupBy("slot")
-    slots = sums.agg(F.sum("ones").cast("float").alias("ones"), F.sum("seen").cast("float").alias("seen")).toArrow()
+    fields = "start long, counts binary"
+    slices = known.mapInArrow(_slot_counts, fields).groupBy("start").applyInArrow(_added_counts, fields).toArrow()
     tables = np.zeros((2, STARTS[-1]), np.float32)
-    for table, name in zip(tables, ("ones", "seen")):
-        table[slots["slot"].to_numpy()] = slots[name].to_numpy()
+    for start, packed in zip(slices["start"].to_pylist(), slices["counts"].to_pylist()):
+        tables[:, start : start + SLICE] = _unpacked(packed)
     model = Model(*tables, np.full((GATES, len(ORDERS)), 0.2), np.zeros((GATES, STEPS)))
-    if not len(slots):
+    if not tables.any():
         return model
     weights, hits = mix_all(known, model)
     return model._replace(weights=weights, refined=refine(hits))

@@ -8,6 +8,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -209,6 +210,17 @@ def test_mixer_learns_from_every_word(spark):
     assert all_hits.sum() == hits.sum() and 0 < np.abs(weights - alone).max() < 0.5
 
 
+def test_bit_counts_of_tasks_travel_in_few_bytes(spark):
+    words, counts = [f"{_text(n).split()[0]}{n}" for n in range(20_000)], np.arange(20_000) % 300 + 1
+    owner, value, _, slots = language_model.word_bits(words)
+    ones, seen = (sum(np.bincount(row, counts[owner] * by, language_model.STARTS[-1]) for row in slots) for by in (value, 1))
+    sent = list(language_model._slot_counts(iter([pa.RecordBatch.from_pydict({"word": words, "c": counts})])))
+    assert sum(batch.nbytes for batch in sent) < 8 * np.count_nonzero(seen)
+    halves = spark.createDataFrame(list(zip(words, counts.tolist())), "word string, c long").repartition(2)
+    model = language_model.train(halves)
+    assert (model.ones == ones.astype(np.float32)).all() and (model.seen == seen.astype(np.float32)).all()
+
+
 def test_quality_rules():
     rnd = random.Random(8)
     assert quality.judge(" ".join("".join(rnd.choices("abdegiklmnorstuvy", k=rnd.randint(2, 9))) for _ in range(150)))[6]
